@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.comorbidity import code_sets, holders, shared_patients
 from chartlake.operators.joins import broadcast_if_small, broadcast_limit
-from chartlake.operators.running import Running, with_running
+from chartlake.operators.running import with_rank
 from chartlake.session import checkpoint, measured_checkpoint
 
 # Shares are whole numbers of this unit, so that a score does not depend on the order of summing.
@@ -87,17 +87,13 @@ def _rank_with_joins(
     sets: DataFrame, totals: DataFrame, shares: DataFrame, count: int
 ) -> DataFrame:
     """The same ranking for a vocabulary whose matrix is too large to broadcast."""
-    places = with_running(
-        totals.selectExpr("0 AS vocabulary", "code AS candidate", "-patients AS rarity"),
-        ["vocabulary"],
-        ["rarity", "candidate"],
-        place=Running("sum", F.lit(1)),
-    ).selectExpr("candidate", "coalesce(place, 0) AS place")
-    places = broadcast_if_small(places)
+    rarities = totals.selectExpr("code AS candidate", "-patients AS rarity")
+    ranked = with_rank(rarities, [], ["rarity", "candidate"], "place")
+    places = broadcast_if_small(ranked.drop("rarity"))
 
     # So many of the commonest codes always include `count` that the patient does not have.
     fillers = sets.selectExpr(
-        "patient_id", f"explode(sequence(0, size(codes) + {count - 1})) AS place", "0L AS share"
+        "patient_id", f"explode(sequence(1, size(codes) + {count})) AS place", "0L AS share"
     ).join(places, "place")
     known = sets.select("patient_id", F.explode("codes").alias("code"))
     votes = known.join(broadcast_if_small(shares.join(places, "candidate")), "code").drop("code")

@@ -3,14 +3,16 @@
 A file is parsed and judged within its own row, so nothing here shuffles file contents.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.json_values import JsonDocument, JsonValue
 from chartlake.functions.resource_fields import RESOURCE_TYPES
 from chartlake.functions.resource_shapes import shape_problem
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.operators.running import Running, with_running
+from chartlake.operators.running import with_rank
 
 BUNDLE_SUFFIX = ".json"
 
@@ -23,13 +25,23 @@ def listed(files: DataFrame) -> DataFrame:
     return files.where(f"endswith(object_name, '{BUNDLE_SUFFIX}')")
 
 
-def first_files(listing: DataFrame, max_files: int | None) -> DataFrame:
-    """The first `max_files` files by name. A cap of 0 or None keeps all."""
-    if not max_files:
-        return listing
-    if max_files < 0:
+def rank_files(files: DataFrame, within: Sequence[str], max_files: int | None) -> DataFrame:
+    """The first `max_files` listed files by name of each group, with their `file_rank`.
+
+    A cap of 0 or None keeps all. Only names are sorted, never contents.
+    """
+    if max_files is not None and max_files < 0:
         raise ValueError(f"max_files must not be negative, got {max_files}")
-    return listing.orderBy("object_name").limit(max_files)
+    names = listed(files).select(*within, "object_name")
+    if max_files:
+        # With a limit on the rank, each task sends on only its own first names.
+        by_name = Window.partitionBy(*within).orderBy("object_name")
+        ranks = names.withColumn("file_rank", F.row_number().over(by_name))
+        ranks = ranks.where(F.col("file_rank") <= max_files)
+    else:
+        ranks = with_rank(names, within, ["object_name"], "file_rank")
+    ranks = ranks.selectExpr("object_name", "int(file_rank) AS file_rank")
+    return files.join(broadcast_if_small(ranks), "object_name")
 
 
 def describe_documents(files: DataFrame) -> DataFrame:
@@ -110,14 +122,7 @@ def route_resources(files: DataFrame) -> DataFrame:
 
 def trial_parse(files: DataFrame, max_files: int | None) -> DataFrame:
     """Parse only the first `max_files` files of the listing and count what each would give."""
-    names = first_files(listed(files).select("object_name"), max_files)
-    ranked = with_running(
-        names.withColumn("listing", F.lit(0)),
-        ["listing"],
-        ["object_name"],
-        earlier=Running("sum", F.lit(1)),
-    ).selectExpr("object_name", "int(coalesce(earlier, 0) + 1) AS file_rank")
-    return parse_bundles(files.join(broadcast_if_small(ranked), "object_name")).selectExpr(
+    return parse_bundles(rank_files(files, [], max_files)).selectExpr(
         "object_name",
         "file_rank",
         "reason IS NOT NULL AS failed",

@@ -22,7 +22,7 @@ from chartlake.functions.clinical import (
     is_recent,
 )
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.operators.running import Running, with_running
+from chartlake.operators.running import with_rank
 from chartlake.operators.selections import (
     active_conditions,
     living_patients,
@@ -230,9 +230,7 @@ def matched_controls(
         )
         .where("tier <> 'MEDIUM'")
     )
-    queued = with_running(
-        people, [*stratum, "tier"], ["patient_id"], place=Running("sum", F.lit(1))
-    ).fillna(0, ["place"])
+    queued = with_rank(people, [*stratum, "tier"], ["patient_id"], "place")
     cases = queued.where("tier = 'HIGH'").selectExpr("patient_id AS case_id", *stratum, "place")
     controls = queued.where("tier = 'LOW'").selectExpr(
         "patient_id AS control_id", *stratum, "place"

@@ -51,6 +51,13 @@ def with_running(
     return result.unionByName(_running_in_slices(hot, keys, order, columns))
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1. Without `keys`, the whole table is one group."""
+    whole = rows.withColumn("_table", F.lit(0))
+    counted = with_running(whole, keys or ["_table"], order, **{name: Running("sum", F.lit(1))})
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1")).drop("_table")
+
+
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

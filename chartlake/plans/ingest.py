@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import runs
-from chartlake.operators.bundles import first_files
+from chartlake.operators.bundles import rank_files
 from chartlake.operators.flatten import load_totals, records_by_file
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import stamp_lineage
@@ -29,13 +29,16 @@ class RunFailedError(RuntimeError):
     """A run loaded nothing because one of its records does not fit the tables."""
 
 
-def ingest_deliveries(warehouse: Warehouse, files: DataFrame, source: str) -> DataFrame:
+def ingest_deliveries(
+    warehouse: Warehouse, files: DataFrame, source: str, max_files: int | None = None
+) -> DataFrame:
     """Ingest a table of files (`object_name`, `source_prefix`, `content`), a run per prefix.
 
     Returns each run's outcome as recorded, including the `error_message` of those that failed.
     """
-    with ledger.tracked_runs(warehouse, files, source) as started:
-        _load(warehouse, files, started)
+    with ledger.tracked_runs(warehouse, files, source, max_files) as started:
+        chosen = rank_files(files, ["source_prefix"], max_files) if max_files else files
+        _load(warehouse, chosen, started)
     return _outcomes(warehouse, started)
 
 
@@ -49,12 +52,17 @@ def ingest_folder(
     source_prefix = F.lit(prefix).alias("source_prefix")
     delivery = warehouse.spark.range(1).select(source_prefix)
     with ledger.tracked_runs(warehouse, delivery, source, max_files) as started:
-        listing = first_files(list_bundles(warehouse.spark, source, prefix), max_files)
-        _load(warehouse, read_bundles(listing, source).select("*", source_prefix), started)
-    outcome = _outcomes(warehouse, started).first()
-    if outcome.status == runs.FAILED:
-        raise RunFailedError(f"Run {outcome.run_id} failed: {outcome.error_message}")
-    return outcome
+        listing = list_bundles(warehouse.spark, source, prefix)
+        chosen = rank_files(listing, [], max_files) if max_files else listing
+        _load(warehouse, read_bundles(chosen, source).select("*", source_prefix), started)
+    outcomes = _outcomes(warehouse, started)
+    raise_on_failure(outcomes)
+    return outcomes.first()
+
+
+def raise_on_failure(outcomes: DataFrame) -> None:
+    if failed := outcomes.where(F.col("status") == runs.FAILED).first():
+        raise RunFailedError(f"Run {failed.run_id} failed: {failed.error_message}")
 
 
 def recover(warehouse: Warehouse, source: str) -> DataFrame:
@@ -68,14 +76,16 @@ def recover(warehouse: Warehouse, source: str) -> DataFrame:
     return succeeded.where(F.col("source_bucket") == source).select("source_prefix")
 
 
-def resume_deliveries(warehouse: Warehouse, files: DataFrame, source: str) -> DataFrame:
+def resume_deliveries(
+    warehouse: Warehouse, files: DataFrame, source: str, max_files: int | None = None
+) -> DataFrame:
     """Restart a stopped ingestion, so that every delivery ends up stored exactly once.
 
     All that is needed comes from the ledger, so this can itself be stopped and called again.
     No other load may be in progress. Returns the outcomes of the new runs.
     """
-    done = broadcast_if_small(recover(warehouse, source))
-    return ingest_deliveries(warehouse, files.join(done, "source_prefix", "anti"), source)
+    pending = files.join(broadcast_if_small(recover(warehouse, source)), "source_prefix", "anti")
+    return ingest_deliveries(warehouse, pending, source, max_files)
 
 
 @contextmanager
@@ -113,5 +123,5 @@ def _load(warehouse: Warehouse, files: DataFrame, started: DataFrame) -> None:
 
 
 def _outcomes(warehouse: Warehouse, started: DataFrame) -> DataFrame:
-    recorded = ledger.read_ledger(warehouse).join(started.select("run_id"), "run_id", "semi")
+    recorded = warehouse.ledger().join(started.select("run_id"), "run_id", "semi")
     return runs.run_outcomes(recorded, warehouse["qc_summary"])

@@ -20,13 +20,8 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def read_ledger(warehouse: Warehouse) -> DataFrame:
-    """One row per run, with its current status and counts."""
-    return runs.apply_completions(warehouse["load_runs"], warehouse["run_completions"])
-
-
 def runs_with_status(warehouse: Warehouse, status: str) -> DataFrame:
-    return read_ledger(warehouse).where(F.col("status") == status)
+    return warehouse.ledger().where(F.col("status") == status)
 
 
 def start_runs(

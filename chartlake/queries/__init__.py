@@ -1,11 +1,12 @@
-"""Ready-made jobs over a snapshot: a folder with one `<table>.parquet` per input table.
+"""Ready-made jobs over a data folder: a warehouse, or a snapshot of `<table>.parquet` files.
 
-Every public function in the modules of this package takes a session and that folder, and returns
-a DataFrame. The snapshot is never changed: jobs that write do so in a fresh scratch warehouse and
+Every public function in the subject modules takes a session and that folder, and returns a
+DataFrame. The folder is never changed: jobs that write do so in a fresh scratch warehouse and
 return what they read back from it.
 """
 
 from datetime import datetime, timezone
 
-# The moment that the snapshot describes. Ages and "the past year" are counted from it.
+# Ages and "the past year" are counted from this moment unless `as_of` says otherwise. It is
+# fixed so that the same data always gives the same result.
 AS_OF = datetime(2025, 1, 14, tzinfo=timezone.utc)

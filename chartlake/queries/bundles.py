@@ -1,5 +1,7 @@
 """Parsing and ingesting bundle files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import bundles, flatten
@@ -23,11 +25,11 @@ def ingest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.drop("error_message")
 
 
-def bundles_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundles_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ingest all deliveries, publish the five reports, and show the stored risk cohort."""
     warehouse = Warehouse.scratch(spark)
     ingest_deliveries(warehouse, _files(spark, data_dir), str(data_dir))
-    return most_burdened(publish_reports(warehouse, AS_OF)["patient_risk_cohort"])
+    return most_burdened(publish_reports(warehouse, as_of)["patient_risk_cohort"])
 
 
 def bundle_sample(spark: SparkSession, data_dir: str, max_files: int | None = 100) -> DataFrame:

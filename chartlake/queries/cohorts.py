@@ -1,5 +1,7 @@
 """Risk tiers and cohorts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import cohorts, selections
@@ -9,14 +11,14 @@ from chartlake.sources.dataset import Dataset
 from chartlake.sources.warehouse import Warehouse
 
 
-def patient_risk_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_risk_cohort(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Report: the 100 living patients with most active conditions, with vitals and risk tier."""
-    return cohorts.risk_cohort(**Dataset(spark, data_dir).clinical(), as_of=AS_OF)
+    return cohorts.risk_cohort(**Dataset(spark, data_dir).clinical(), as_of=as_of)
 
 
-def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tiers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every living patient with condition burden, recent vitals and risk tier."""
-    return cohorts.risk_tiers(**Dataset(spark, data_dir).clinical(), as_of=AS_OF)
+    return cohorts.risk_tiers(**Dataset(spark, data_dir).clinical(), as_of=as_of)
 
 
 def condition_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,40 +26,40 @@ def condition_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.condition_burden(Dataset(spark, data_dir)["conditions"])
 
 
-def vitals_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitals_pivot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each patient's highest temperature, heart rate and systolic pressure of the past year."""
-    return cohorts.vitals_pivot(Dataset(spark, data_dir)["observations"], AS_OF)
+    return cohorts.vitals_pivot(Dataset(spark, data_dir)["observations"], as_of)
 
 
-def patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every patient row, living or not, with condition burden and recent vitals."""
     data = Dataset(spark, data_dir)
-    everyone = cohorts.risk_candidates(data["patients"], data["conditions"], AS_OF)
-    return cohorts.with_chart_summary(everyone, data["conditions"], data["observations"], AS_OF)
+    everyone = cohorts.risk_candidates(data["patients"], data["conditions"], as_of)
+    return cohorts.with_chart_summary(everyone, data["conditions"], data["observations"], as_of)
 
 
-def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_patients(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 100 living patients with most active conditions, without reading any observations."""
     data = Dataset(spark, data_dir)
     living = selections.living_patients(data["patients"])
-    return cohorts.most_burdened(cohorts.risk_candidates(living, data["conditions"], AS_OF))
+    return cohorts.most_burdened(cohorts.risk_candidates(living, data["conditions"], as_of))
 
 
-def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_funnel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store a cohort of monitored high-risk patients, and count whom each criterion removes."""
     tables = Dataset(spark, data_dir).clinical()
-    progress = checkpoint(cohorts.funnel_progress(**tables, as_of=AS_OF))
+    progress = checkpoint(cohorts.funnel_progress(**tables, as_of=as_of))
     members = progress.where(progress["last_step"] == len(cohorts.FUNNEL_STEPS))
     Warehouse.scratch(spark).publish("study_cohort", members.select("patient_id"))
     return cohorts.funnel_counts(progress)
 
 
-def care_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def care_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The vital signs that patients of medium or high risk have not had taken in the past year."""
-    return cohorts.care_gaps(**Dataset(spark, data_dir).clinical(), as_of=AS_OF)
+    return cohorts.care_gaps(**Dataset(spark, data_dir).clinical(), as_of=as_of)
 
 
-def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_controls(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A low-risk control of the same gender and birth year for each high-risk patient."""
     data = Dataset(spark, data_dir)
-    return cohorts.matched_controls(data["patients"], data["conditions"], AS_OF)
+    return cohorts.matched_controls(data["patients"], data["conditions"], as_of)

@@ -1,5 +1,7 @@
 """Epidemiology, comorbidity and patient matching."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import communities, comorbidity, epidemiology, linkage, similarity
@@ -16,21 +18,21 @@ def condition_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemiology.episodes(_conditions(spark, data_dir))
 
 
-def monthly_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_prevalence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The patients who had each condition on the first day of every month."""
-    return epidemiology.monthly_prevalence(_conditions(spark, data_dir), AS_OF)
+    return epidemiology.monthly_prevalence(_conditions(spark, data_dir), as_of)
 
 
-def condition_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_incidence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Yearly first diagnoses per thousand patients at risk, for every condition."""
     data = Dataset(spark, data_dir)
-    return epidemiology.incidence(data["patients"], data["conditions"], AS_OF)
+    return epidemiology.incidence(data["patients"], data["conditions"], as_of)
 
 
-def survival_after_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_after_onset(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The survival curve after the first diagnosis of each condition."""
     data = Dataset(spark, data_dir)
-    return epidemiology.survival_after_onset(data["patients"], data["conditions"], AS_OF)
+    return epidemiology.survival_after_onset(data["patients"], data["conditions"], as_of)
 
 
 def prevalence_by_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:

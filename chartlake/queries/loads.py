@@ -1,5 +1,7 @@
 """Validating, loading, merging, compacting and exporting flat records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,36 +45,36 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.schema_problems(_staged(spark, data_dir))
 
 
-def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_lineage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The run id and load time that the records of valid batches would be stored with."""
-    return _lineage(load.stamped_batches(_staged(spark, data_dir), AS_OF))
+    return _lineage(load.stamped_batches(_staged(spark, data_dir), as_of))
 
 
-def merge_record_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_record_sets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stored records and those of valid staged batches together, repeats included."""
-    staged = load.stamped_batches(_staged(spark, data_dir), AS_OF)
+    staged = load.stamped_batches(_staged(spark, data_dir), as_of)
     return _lineage(record_sets.merge_record_sets([Dataset(spark, data_dir).clinical(), staged]))
 
 
-def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_append(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Append the valid staged batches to the clinical tables, and count what each run holds."""
     warehouse = Warehouse.scratch(spark, **Dataset(spark, data_dir).clinical())
-    load.load_tables(warehouse, load.stamped_batches(_staged(spark, data_dir), AS_OF))
+    load.load_tables(warehouse, load.stamped_batches(_staged(spark, data_dir), as_of))
     return _stored_runs(warehouse)
 
 
-def sink_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_truncate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Replace all tables with the valid staged batches, then only the patients once more."""
     warehouse = Warehouse.scratch(spark, **Dataset(spark, data_dir).clinical())
     records = conform.clean_batches(_staged(spark, data_dir))
     reloads = {"reload_all": records, "reload_patients": {"patients": records["patients"]}}
     for run_id, reload in reloads.items():
-        stamped = record_sets.stamp_lineage(reload, run_id, AS_OF)
+        stamped = record_sets.stamp_lineage(reload, run_id, as_of)
         load.load_tables(warehouse, stamped, WriteMode.TRUNCATE)
     return _stored_runs(warehouse).drop("last_loaded_at")
 
 
-def sink_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_if_empty(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Attempt a first load twice on a warehouse that has only patients, and show the refusals."""
     warehouse = Warehouse.scratch(spark, patients=Dataset(spark, data_dir)["patients"])
     for table in schemas.CLINICAL:
@@ -80,7 +82,7 @@ def sink_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     records = conform.clean_batches(_staged(spark, data_dir))
 
     def attempt(number: int) -> DataFrame:
-        stamped = record_sets.stamp_lineage(records, f"first_load_{number}", AS_OF)
+        stamped = record_sets.stamp_lineage(records, f"first_load_{number}", as_of)
         try:
             loads = load.load_tables(warehouse, stamped, WriteMode.IF_EMPTY)
         except TableNotEmptyError as refusal:
@@ -98,11 +100,11 @@ def sink_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempt(1).union(attempt(2))
 
 
-def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_observations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge the valid staged observations into the stored ones by id, and show the table."""
     warehouse = Warehouse.scratch(spark, observations=Dataset(spark, data_dir)["observations"])
     records = conform.clean_batches(_staged(spark, data_dir))["observations"]
-    load.upsert(warehouse, "observations", records, "merge", AS_OF)
+    load.upsert(warehouse, "observations", records, "merge", as_of)
     return warehouse["observations"]
 
 

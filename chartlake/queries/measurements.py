@@ -1,5 +1,7 @@
 """Vital signs and lab results."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.functions.clinical import LABORATORY, VITAL_SIGNS
@@ -29,9 +31,9 @@ def numeric_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.numeric_observations(_observations(spark, data_dir), VITAL_SIGNS, LABORATORY)
 
 
-def recent_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_vitals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The vital signs taken in the past 365 days or later."""
-    return selections.recent_vitals(_observations(spark, data_dir), AS_OF)
+    return selections.recent_vitals(_observations(spark, data_dir), as_of)
 
 
 def measurement_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Models learned from the clinical tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +14,15 @@ from chartlake.queries import AS_OF
 from chartlake.sources.dataset import Dataset
 
 
-def mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A mortality score from age, gender and condition burden, as an alternative to fixed tiers."""
     data = Dataset(spark, data_dir)
-    return mortality_scores(data["patients"], data["conditions"], AS_OF)
+    return mortality_scores(data["patients"], data["conditions"], as_of)
 
 
-def impute_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_vitals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A predicted systolic pressure for every living patient, so that cohorts have no holes."""
-    return imputed_pressure(**Dataset(spark, data_dir).clinical(), as_of=AS_OF)
+    return imputed_pressure(**Dataset(spark, data_dir).clinical(), as_of=as_of)
 
 
 def adjusted_lab_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def patient_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return phenotypes(Dataset(spark, data_dir)["conditions"])
 
 
-def next_condition_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_condition_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five conditions that each patient is likeliest to develop, holding out the past year."""
-    known_before = (AS_OF - timedelta(days=RECENT_DAYS)).date()
+    known_before = (as_of - timedelta(days=RECENT_DAYS)).date()
     return suggest_conditions(Dataset(spark, data_dir)["conditions"], known_before)
 
 

@@ -1,5 +1,7 @@
 """The population and the prevalence of its conditions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.functions.clinical import age_at
@@ -8,21 +10,21 @@ from chartlake.queries import AS_OF
 from chartlake.sources.dataset import Dataset
 
 
-def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_demographics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Report: patients by gender, race, ethnicity and state, with share, deaths and mean age."""
-    return population.demographics(Dataset(spark, data_dir)["patients"], AS_OF)
+    return population.demographics(Dataset(spark, data_dir)["patients"], as_of)
 
 
-def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_prevalence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Report: the 25 most common active conditions, with prevalence, mean age and genders."""
     data = Dataset(spark, data_dir)
-    return population.condition_prevalence(data["patients"], data["conditions"], AS_OF)
+    return population.condition_prevalence(data["patients"], data["conditions"], as_of)
 
 
-def prevalence_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+def prevalence_by_stratum(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every active code's prevalence among the living, by group, undistorted by reloads."""
     data = Dataset(spark, data_dir)
-    return population.prevalence_by_stratum(data["patients"], data["conditions"], AS_OF)
+    return population.prevalence_by_stratum(data["patients"], data["conditions"], as_of)
 
 
 def living_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,41 +37,41 @@ def active_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.active_conditions(Dataset(spark, data_dir)["conditions"])
 
 
-def patient_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_age(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The age on each patient row, in calendar years."""
     patients = Dataset(spark, data_dir)["patients"]
-    return patients.select("patient_id", "birth_date", age_at(AS_OF).alias("age"))
+    return patients.select("patient_id", "birth_date", age_at(as_of).alias("age"))
 
 
-def demographic_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_strata(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rows, deaths and unrounded mean age per demographic stratum."""
-    return population.demographic_strata(Dataset(spark, data_dir)["patients"], AS_OF)
+    return population.demographic_strata(Dataset(spark, data_dir)["patients"], as_of)
 
 
-def population_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each demographic stratum's percentage of all patient rows."""
-    return patient_demographics(spark, data_dir).drop("deceased_count", "avg_age")
+    return patient_demographics(spark, data_dir, as_of).drop("deceased_count", "avg_age")
 
 
-def patient_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_conditions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each distinct active diagnosis with its patient's gender, race and age."""
     data = Dataset(spark, data_dir)
-    return population.patient_conditions(data["patients"], data["conditions"], AS_OF)
+    return population.patient_conditions(data["patients"], data["conditions"], as_of)
 
 
-def condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Patients, mean age and genders for every active condition with ten or more patients."""
     data = Dataset(spark, data_dir)
-    return population.condition_counts(data["patients"], data["conditions"], AS_OF)
+    return population.condition_counts(data["patients"], data["conditions"], as_of)
 
 
-def prevalence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def prevalence_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The prevalence of every active condition with ten or more patients."""
     patients = Dataset(spark, data_dir)["patients"]
-    return population.with_prevalence(condition_counts(spark, data_dir), patients)
+    return population.with_prevalence(condition_counts(spark, data_dir, as_of), patients)
 
 
-def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_conditions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 25 active conditions with most patients."""
-    top = population.top_conditions(condition_counts(spark, data_dir))
+    top = population.top_conditions(condition_counts(spark, data_dir, as_of))
     return top.select("code", "condition_name", "patient_count")

@@ -12,7 +12,7 @@ def run_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a running run for each delivery, with its parameters, and show the ledger."""
     warehouse = Warehouse.scratch(spark)
     ledger.start_runs(warehouse, Dataset(spark, data_dir)["bundle_files"], str(data_dir))
-    return ledger.read_ledger(warehouse)
+    return warehouse.ledger()
 
 
 def run_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +20,14 @@ def run_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, load_runs=data["load_runs"])
     warehouse.table("run_completions").append(data["run_completions"])
-    return ledger.read_ledger(warehouse)
+    return warehouse.ledger()
 
 
 def run_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the runs that never finished as failed with nothing loaded, and show the ledger."""
     warehouse = Warehouse.scratch(spark, load_runs=Dataset(spark, data_dir)["load_runs"])
     ledger.fail_unfinished_runs(warehouse)
-    return ledger.read_ledger(warehouse).drop("completed_at")
+    return warehouse.ledger().drop("completed_at")
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, fed by replaying the snapshot out of order and with restarts."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,10 @@ def stream_upsert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(conditions.current_conditions, conditions=data["conditions"])
 
 
-def stream_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_tiers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Risk tiers, kept current as conditions begin or resolve and patients register or die."""
     data = Dataset(spark, data_dir)
-    job = partial(conditions.risk_tiers, as_of=AS_OF)
+    job = partial(conditions.risk_tiers, as_of=as_of)
     return _replayed(job, patients=data["patients"], conditions=data["conditions"])
 
 

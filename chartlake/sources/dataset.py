@@ -1,10 +1,12 @@
-"""A folder that holds one Parquet file or folder per input table."""
+"""Read-only access to a snapshot folder of `<table>.parquet` files, or to a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.session import configure, local_rows
 from chartlake.sources.storage import Folder
+from chartlake.sources.table import VERSIONS
+from chartlake.sources.warehouse import Warehouse
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -17,21 +19,28 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 class Dataset:
-    """Reads `<folder>/<table>.parquet` with the table's declared schema."""
+    """Reads each table with its declared schema, whichever kind of folder holds it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
-        self.folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, str(folder))
+
+    def __contains__(self, table: str) -> bool:
+        return self._folder.exists(f"{table}.parquet") or self._in_warehouse(table)
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self._in_warehouse(table):
+            warehouse = Warehouse(self.spark, self._folder.path)
+            return warehouse.ledger() if table == "load_runs" else warehouse[table]
         reader = self.spark.read.schema(schemas.INPUTS[table])
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return reader.parquet(f"{self._folder.path}/{table}.parquet")
+
+    def _in_warehouse(self, table: str) -> bool:
+        return self._folder.exists(f"{table}/{VERSIONS}")
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows if it does not exist."""
-        if Folder(self.spark, self.folder).exists(f"{table}.parquet"):
-            return self[table]
-        return local_rows(self.spark, [], schemas.INPUTS[table])
+        return self[table] if table in self else local_rows(self.spark, [], schemas.INPUTS[table])
 
     def clinical(self) -> dict[str, DataFrame]:
         return {table: self[table] for table in schemas.CLINICAL}

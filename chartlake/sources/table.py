@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from chartlake.session import local_rows
 from chartlake.sources.storage import Folder
 
+VERSIONS = "versions"
+
 # The folder name that Spark uses for a partition value of empty text.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,10 +62,10 @@ class Table:
 
     def version(self) -> Version:
         """The newest version. Its number is 0 for a table that does not exist."""
-        names = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
+        names = [name for name in self._folder.names_in(VERSIONS) if name.endswith(".json")]
         if not names:
             return Version()
-        return Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
+        return Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{names[-1]}")))
 
     def partitions(self) -> set[str]:
         return {_partition_of(folder) for folder in self.version().folders}
@@ -150,4 +152,4 @@ class Table:
         old = self.version()
         batches = old.last_batches | ({batch.stream: batch.number} if batch else {})
         new = Version(old.number + 1, [*filter(keep, old.folders), *added], batches)
-        self._folder.create_text(f"versions/{new.number:010d}.json", json.dumps(asdict(new)))
+        self._folder.create_text(f"{VERSIONS}/{new.number:010d}.json", json.dumps(asdict(new)))

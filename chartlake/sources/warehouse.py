@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
+from chartlake.operators.runs import apply_completions
 from chartlake.session import configure, in_parallel, scratch_folder
 from chartlake.sources.table import Table
 
@@ -37,6 +38,10 @@ class Warehouse:
     def clinical(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in schemas.CLINICAL}
 
+    def ledger(self) -> DataFrame:
+        """One row per run, with its current status and counts."""
+        return apply_completions(self["load_runs"], self["run_completions"])
+
     def append(self, rows: Mapping[str, DataFrame]) -> dict[str, int]:
         """Append to several tables side by side, and return the rows written to each."""
         return in_parallel(self.spark, lambda name: self.table(name).append(rows[name]), rows)
