@@ -30,8 +30,16 @@ def typed(sent: str, kind: DataType) -> str:
     """The text `sent` as a value of `kind`, or null if it is not one. Times default to UTC."""
     if kind == schemas.TEXT:
         return sent
-    spelled_right = rf"{sent} RLIKE r'\A{SPELLINGS[kind]}\z'"
-    return f"if({spelled_right}, try_cast({sent} AS {kind.simpleString()}), NULL)"
+    value = f"try_cast({sent} AS {kind.simpleString()})"
+    if kind == schemas.TIME:
+        value = f"coalesce({value}, {_with_distant_offset(sent)})"
+    return rf"if({sent} RLIKE r'\A{SPELLINGS[kind]}\z', {value}, NULL)"
+
+
+def _with_distant_offset(sent: str) -> str:
+    """RFC 3339 allows offsets up to 23:59, whereas Spark's cast stops at 18:00."""
+    local_time = f"try_cast(substring({sent}, 1, length({sent}) - 6) AS timestamp)"
+    return f"{local_time} - try_cast(substring({sent}, -6) AS INTERVAL HOUR TO MINUTE)"
 
 
 def is_mistyped(sent: str, kind: DataType) -> str:

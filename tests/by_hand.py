@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 from chartlake import schemas
@@ -210,3 +211,33 @@ def flat(resource):
 def records(file):
     """The (table, flat record) pairs of a file; none if it fails."""
     return [(TABLES[kind], flat(entry["resource"])) for _, kind, entry in entries(file) or []]
+
+
+def deliveries(files):
+    """Per prefix: the numbers of passing and failing files, and the records of those that pass."""
+    found = {file["source_prefix"]: Delivery() for file in files}
+    for file in listed(files):
+        delivery, failed = found[file["source_prefix"]], entries(file) is None
+        delivery.processed += not failed
+        delivery.failed += failed
+        delivery.records += records(file)
+    return found
+
+
+@dataclass
+class Delivery:
+    processed: int = 0
+    failed: int = 0
+    records: list = field(default_factory=list)
+
+    @property
+    def is_valid(self):
+        return not any(problems(*record) for record in self.records)
+
+    @property
+    def times(self):
+        sent = (r["effective_date"] for table, r in self.records if table == "observations")
+        return [time for time in sent if time]
+
+    def count(self, table):
+        return sum(name == table for name, _ in self.records)

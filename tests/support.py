@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import zlib
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -32,6 +33,10 @@ def utc(*parts):
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+def is_test_patient(patient_id):
+    return zlib.crc32(patient_id.encode()) % 5 == 0
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -59,6 +64,21 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), schemas.INPUTS[table])
 
 
+def frame_of_code_sets(spark, sets):
+    """Active conditions that give each patient the codes of their set."""
+    rows = (
+        {"patient_id": patient, "code": str(code), "clinical_status": "active"}
+        for patient, codes in sets.items()
+        for code in codes
+    )
+    return frame(spark, "conditions", rows)
+
+
+def code_sets(snapshot, view="held_codes"):
+    rows = snapshot.sql(f"SELECT patient_id, list(code) AS codes FROM {view} GROUP BY ALL")
+    return {row["patient_id"]: frozenset(row["codes"]) for row in rows}
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
