@@ -10,8 +10,9 @@ from chartlake import schemas
 from chartlake.functions.json_values import JsonValue
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME_OF_DAY = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:[0-5]\d)"
+_HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
+_TIME_OF_DAY = rf"{_HOUR_AND_MINUTE}:[0-5]\d(\.\d{{1,6}})?"
+_ZONE = rf"(Z|[+-]{_HOUR_AND_MINUTE})"
 
 SPELLINGS = {
     schemas.DATE: _DAY,

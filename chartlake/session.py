@@ -32,14 +32,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, tasks and file listings are cheap and idle cores are the waste.
+LOCAL_DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was built elsewhere."""
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
+        defaults |= LOCAL_DEFAULT_SETTINGS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Listing a local disk is quicker than launching a job to do it.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
