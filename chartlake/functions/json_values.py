@@ -104,3 +104,12 @@ class JsonDocument:
     def is_one_object(self) -> str:
         seal = JsonValue(self.parsed)[1].read_as("bigint")
         return f"({seal} <=> xxhash64({self.source}) AND {self.root.is_object})"
+
+
+def evaluated_once(expression: str, name: str) -> str:
+    """A select item that later filters use as it is.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    would parse the JSON again for every mention. It does not push filters below a generator.
+    """
+    return f"explode(array({expression})) AS {name}"

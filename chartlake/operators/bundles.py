@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.json_values import JsonDocument, JsonValue
+from chartlake.functions.json_values import JsonDocument, JsonValue, evaluated_once
 from chartlake.functions.resource_fields import RESOURCE_TYPES
 from chartlake.functions.resource_shapes import shape_problem
 from chartlake.operators.joins import broadcast_if_small
@@ -78,13 +78,12 @@ def parse_bundles(files: DataFrame) -> DataFrame:
         WHEN content IS NULL THEN 'file cannot be read as UTF-8 text'
         WHEN NOT {_BUNDLE.is_one_object} THEN 'content is not exactly one JSON object'
         WHEN entries IS NULL AND NOT {_ENTRY.is_absent} THEN 'entry is not a list'
-        ELSE get(array_compact({problems}), 0) END"""
+        ELSE get(filter({problems}, p -> p IS NOT NULL), 0) END"""
     return (
         listed(files)
         .selectExpr("*", _BUNDLE.parse)
         .selectExpr("*", f"{entries} AS entries")
-        # A filter cannot be pushed through a generator, which would repeat the parsing inside it.
-        .selectExpr("*", f"explode(array({reason})) AS reason")
+        .selectExpr("*", evaluated_once(reason, "reason"))
         .selectExpr(
             *files.columns,
             "reason",
@@ -152,7 +151,7 @@ def field_census(files: DataFrame) -> DataFrame:
     return (
         listed(files)
         .selectExpr("content", _BUNDLE.parse)
-        .selectExpr(f"explode(array(if({_BUNDLE.is_one_object}, {shapes}, NULL))) AS shapes")
+        .selectExpr(evaluated_once(f"if({_BUNDLE.is_one_object}, {shapes}, NULL)", "shapes"))
         .selectExpr("stack(2, false, shapes, true, array_distinct(shapes)) AS (per_file, shapes)")
         .selectExpr("per_file", "inline(shapes)")
         .groupBy("resource_type", "field", "json_type")

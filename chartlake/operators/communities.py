@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.comorbidity import MIN_SHARED_PATIENTS, code_sets, shared_patients
 from chartlake.operators.selections import active_codes
-from chartlake.session import checkpoint, local_rows, measured_checkpoint
+from chartlake.session import checkpoint, local_rows, loop_state, measured_checkpoint
 
 MAX_MATRIX_GROUPS = 1000
 _MIN_GAIN = 1e-12
@@ -46,9 +46,9 @@ def comorbidity_communities(
         if open_count <= max_groups:
             break
         mergers = checkpoint(_parallel_mergers(offers, seed=attempt))
-        members = checkpoint(_renamed(members, "family", mergers))
+        members, _ = loop_state(_renamed(members, "family", mergers))
         merged_links = _renamed(_renamed(links, "a", mergers), "b", mergers).where("a <> b")
-        links = checkpoint(merged_links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        links, _ = loop_state(merged_links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
     if open_count:
         members = _renamed(members, "family", _final_mergers(links, open_families, total))

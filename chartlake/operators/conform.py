@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from chartlake import schemas
-from chartlake.functions.conversions import as_sent, is_mistyped, typed
-from chartlake.functions.json_values import JsonDocument
+from chartlake.functions.conversions import as_sent, typed
+from chartlake.functions.json_values import JsonDocument, evaluated_once
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.session import checkpoint
 
@@ -28,12 +28,12 @@ def _sent(field: StructField) -> str:
 
 
 def _problem(field: StructField) -> str:
-    name, value = field.name, _PAYLOAD.root[field.name]
+    name = field.name
     required = _names_table_with(name) if name in _REQUIRED else "false"
     if field.dataType == schemas.TEXT:
-        invalid = f"{value.is_object} OR {value.is_array}"
+        invalid = f"substring({name}, 1, 1) IN ('{{', '[') AND NOT {_PAYLOAD.root[name].is_string}"
     else:
-        invalid = is_mistyped(name, field.dataType)
+        invalid = f"typed.{name} IS NULL"
     problem = f"if({name} IS NULL, if({required}, 'missing', NULL), if({invalid}, 'invalid', NULL))"
     return f"struct('{name}' AS column_name, {problem} AS problem)"
 
@@ -43,20 +43,17 @@ def check_records(staged: DataFrame) -> DataFrame:
 
     Columns of the other tables are null. This is a plain projection, so it also works on streams.
     """
+    values = ", ".join(f"{typed(name, f.dataType)} AS {name}" for name, f in _FIELDS.items())
     problems = f"""if(
         {_names_table_with("patient_id")} AND {_PAYLOAD.is_one_object},
         filter(array({", ".join(map(_problem, _FIELDS.values()))}), p -> p.problem IS NOT NULL),
         array(struct('*' AS column_name, 'malformed' AS problem)))"""
     return (
         staged.selectExpr("*", _PAYLOAD.parse)
-        # A filter cannot be pushed through a generator, which would repeat the parsing inside it.
-        .selectExpr(*_ENVELOPE, "payload", "explode(array(parsed)) AS parsed")
         .selectExpr("*", *map(_sent, _FIELDS.values()))
-        .selectExpr(
-            *_ENVELOPE,
-            f"explode(array({problems})) AS problems",
-            *(f"{typed(name, field.dataType)} AS {name}" for name, field in _FIELDS.items()),
-        )
+        .selectExpr("*", f"struct({values}) AS typed")
+        .selectExpr(*_ENVELOPE, evaluated_once(f"struct({problems} AS problems, typed)", "checked"))
+        .selectExpr(*_ENVELOPE, "checked.problems", "checked.typed.*")
     )
 
 

@@ -1,10 +1,10 @@
-"""Graph algorithms on two-column edge tables, in a logarithmic number of checkpointed passes."""
+"""Graph algorithms on two-column edge tables, in a logarithmic number of passes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.session import measured_checkpoint
+from chartlake.session import loop_state
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def reachable(edges: DataFrame) -> DataFrame:
     paths, size = edges.toDF("source", "target"), None
     while True:
         longer = paths.toDF("source", "via").join(paths.toDF("via", "target"), "via").drop("via")
-        paths, new_size = measured_checkpoint(paths.union(longer).distinct(), F.count("*"))
+        paths, new_size = loop_state(paths.union(longer).distinct())
         if new_size == size:
             return paths
         size = new_size
@@ -23,7 +23,7 @@ def reachable(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return measured_checkpoint(ordered.distinct(), F.count("*"))
+    return loop_state(ordered.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

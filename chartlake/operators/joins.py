@@ -37,8 +37,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     shuffle. The checkpoint matters there too: adaptive execution splits a hot key only when both
     sides come straight from a shuffle, which an aggregate on the join key does not.
     """
+    return weighed_lookup(lookup)[0]
+
+
+def weighed_lookup(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """`broadcast_if_small`, together with the measured bytes, which are 0 only without rows."""
     stored, size = measured_checkpoint(lookup, _total_bytes(lookup))
-    return F.broadcast(stored) if size <= broadcast_limit(lookup.sparkSession) else stored
+    return (F.broadcast(stored) if size <= broadcast_limit(lookup.sparkSession) else stored), size
 
 
 def join_groups(

@@ -69,13 +69,8 @@ def measurement_profile(observations: DataFrame) -> DataFrame:
         keys,
         ["value_quantity"],
         below=Running("sum", "copies"),
-        above=Running("sum", "copies", "after"),
-    ).selectExpr(
-        *keys,
-        "value_quantity",
-        "coalesce(below, 0) + copies AS position",
-        "position + coalesce(above, 0) AS total",
-    )
+        total=Running("sum", "copies", "all"),
+    ).withColumn("position", F.expr("coalesce(below, 0) + copies"))
     quartiles = ranked.groupBy(*keys).agg(
         *(
             F.expr(f"min(value_quantity) FILTER (WHERE 4 * position >= {q} * total) AS {name}")

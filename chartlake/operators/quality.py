@@ -154,40 +154,37 @@ def run_value_drift(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS)
         .groupBy(*test, F.col("value_quantity").alias("value"), "run_id")
         .agg(F.count("*").alias("copies"))
     )
-    sides = {"below": Running("sum", "copies"), "above": Running("sum", "copies", "after")}
+    counts = {"below": Running("sum", "copies"), "total": Running("sum", "copies", "all")}
+    shares = {"under": F.expr("coalesce(below, 0) / total")}
+    shares["up_to"] = F.expr("(coalesce(below, 0) + copies) / total")
     # One value of one test has at most a row per run.
     same_value = Window.partitionBy(*test, "value")
     in_population = (
-        with_running(histogram, test, ["value", "run_id"], **sides)
-        .fillna(0, list(sides))
-        .withColumn("everyone", F.expr("below + copies + above"))
-        .where(F.col("everyone") >= min_rows)
+        with_running(histogram, test, ["value", "run_id"], **counts)
+        .where(F.col("total") >= min_rows)
         .select(
             *histogram.columns,
-            (F.min("below").over(same_value) / F.col("everyone")).alias("share_below"),
-            (F.min("above").over(same_value) / F.col("everyone")).alias("share_above"),
+            F.min(shares["under"]).over(same_value).alias("all_under"),
+            F.max(shares["up_to"]).over(same_value).alias("all_up_to"),
         )
     )
-    gap = "greatest(abs(below / run_rows - share_below), abs(above / run_rows - share_above))"
-    whole_test = Window.partitionBy(*test)
-    return (
-        with_running(in_population, [*test, "run_id"], ["value"], **sides)
-        .fillna(0, list(sides))
-        .withColumn("run_rows", F.expr("below + copies + above"))
+    per_run = (
+        with_running(in_population, [*test, "run_id"], ["value"], **counts)
+        .withColumns(shares)
         .groupBy("run_id", *test)
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies * value) AS total"),
-            F.expr(f"max({gap}) AS distribution_gap"),
-        )
-        .select(
-            "run_id",
-            *test,
-            "row_count",
-            F.expr("total / row_count AS run_mean"),
-            (F.sum("total").over(whole_test) / F.sum("row_count").over(whole_test)).alias(
-                "population_mean"
-            ),
-            "distribution_gap",
+            F.expr("sum(copies * value) AS value_sum"),
+            F.expr("max(greatest(abs(under - all_under), abs(up_to - all_up_to))) AS gap"),
         )
     )
+    whole_test = Window.partitionBy(*test)
+    population_mean = F.sum("value_sum").over(whole_test) / F.sum("row_count").over(whole_test)
+    return per_run.select(
+        "run_id",
+        *test,
+        "row_count",
+        F.expr("value_sum / row_count AS run_mean"),
+        population_mean.alias("population_mean"),
+        F.col("gap").alias("distribution_gap"),
+    )

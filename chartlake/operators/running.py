@@ -11,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import broadcast_if_small, join_groups
+from chartlake.operators.joins import broadcast_if_small, join_groups, weighed_lookup
 from chartlake.session import checkpoint, measured_checkpoint
 
 HOT_GROUP_SETTING = "spark.chartlake.hotGroupRows"
@@ -22,18 +22,21 @@ _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max"
 
 
 class Running(NamedTuple):
-    """An aggregate of `value` over the rows strictly before, or strictly after, each row."""
+    """An aggregate of `value` over a group's rows strictly before or after each row, or all."""
 
     aggregate: Literal["sum", "min", "max"]
     value: Column | str
-    side: Literal["before", "after"] = "before"
+    side: Literal["before", "after", "all"] = "before"
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that shrinks, so "after" is "before" in reverse order.
-        direction = F.asc if self.side == "before" else F.desc
+        direction = F.desc if self.side == "after" else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return _AGGREGATES[self.aggregate](self.value).over(frame)
+        last = Window.unboundedFollowing if self.side == "all" else -1
+        return self.total().over(window.rowsBetween(Window.unboundedPreceding, last))
+
+    def total(self) -> Column:
+        return _AGGREGATES[self.aggregate](self.value)
 
 
 def with_running(
@@ -48,7 +51,7 @@ def with_running(
     result = ordinary.withColumns({name: c.over(keys, order) for name, c in columns.items()})
     if hot is None:
         return result
-    return result.unionByName(_running_in_slices(hot, keys, order, columns))
+    return result.unionByName(running_in_slices(hot, keys, order, columns))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -59,38 +62,42 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 
 def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups of at most `limit` rows from the larger ones, if there are any."""
-    if limit is None:
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    rows = checkpoint(rows)
-    oversized = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    hot_keys, hot_count = measured_checkpoint(oversized, F.count("*"))
-    if hot_count == 0:
-        return rows, None
-    hot_keys = broadcast_if_small(hot_keys)
-    return join_groups(rows, hot_keys, keys, "anti"), join_groups(rows, hot_keys, keys, "semi")
-
-
-def _running_in_slices(
+    """The rows of ordinary groups, and those of hot groups if there are any.
+
+    A group is hot if it has more rows than the session's setting, or than `at_most`.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = min(limit, at_most or limit)
+    # Counting by hash is cheaper, and a collision only sends an ordinary group the longer way.
+    rows = checkpoint(rows).withColumn("_group", F.xxhash64(*keys))
+    oversized = rows.groupBy("_group").count().where(f"count > {limit}").select("_group")
+    hot, size = weighed_lookup(oversized)
+    if size == 0:
+        return rows.drop("_group"), None
+    return tuple(rows.join(hot, "_group", how).drop("_group") for how in ("anti", "semi"))
+
+
+def running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
+    """`with_running` for rows that are known to be in hot groups."""
     # Range bounds are sampled, so the slices are pinned before they are read twice.
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
 
-    totals = sliced.groupBy(*slice_keys).agg(
-        *(_AGGREGATES[c.aggregate](c.value).alias(name) for name, c in columns.items())
-    )
-    other_slices = totals.select(
-        *slice_keys,
-        *(c._replace(value=name).over(keys, ["_slice"]).alias(name) for name, c in columns.items()),
+    totals = sliced.groupBy(*slice_keys).agg(*(c.total().alias(n) for n, c in columns.items()))
+    over_slices = totals.withColumns(
+        {name: c._replace(value=name).over(keys, ["_slice"]) for name, c in columns.items()}
     )
-    return join_groups(sliced, broadcast_if_small(other_slices), slice_keys).withColumns(
-        {
-            name: _COMBINERS[c.aggregate](F.col(name), c.over(slice_keys, order))
-            for name, c in columns.items()
-        }
-    ).drop("_slice")
+    with_own_slice = {
+        name: _COMBINERS[c.aggregate](F.col(name), c.over(slice_keys, order))
+        for name, c in columns.items()
+        if c.side != "all"
+    }
+    carried = join_groups(sliced, broadcast_if_small(over_slices), slice_keys)
+    # Hashing would pile several slices onto some tasks and leave others idle.
+    one_task_each = carried.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return one_task_each.withColumns(with_own_slice).drop("_slice")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import LABORATORY, RECENT_DAYS, VITAL_SIGNS
 from chartlake.operators.epidemiology import first_onsets
-from chartlake.operators.running import Running, with_running
+from chartlake.operators.running import Running, running_in_slices, split_hot_groups, with_running
 from chartlake.operators.selections import numeric_observations
 from chartlake.operators.versions import greatest_row, latest_rows
 
@@ -13,6 +13,7 @@ SERIES = ("patient_id", "code", "value_unit")
 VISIT_GAP_HOURS = 6
 
 _MICROS_PER_HOUR = 3600 * 10**6
+_LONGEST_SLIDING_SERIES = 250
 _VISIT_COUNTS = ("row_count", "vital_count", "lab_count")
 
 
@@ -48,39 +49,48 @@ def delta_checks(observations: DataFrame) -> DataFrame:
 
 
 def rolling_vitals(observations: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Count, mean and peak of each vital reading's series over the `days` up to that reading.
-
-    Spark re-adds a sliding frame for every row, which is quadratic in a busy series. Instead, time
-    is cut into periods as long as the window (van Herk, 1992). A window is then the start of one
-    period up to some offset, plus the end of the period before from that same offset, and both
-    are running aggregates. Each reading is placed three times at its offset: as a value of its
-    own period, as the question, and as a value carried into the next period.
-    """
+    """Count, mean and peak of each vital reading's series over the `days` up to that reading."""
     span = days * 24 * _MICROS_PER_HOUR
-    placed = (
-        current_readings(observations, VITAL_SIGNS)
-        .selectExpr(
-            "*",
-            f"pmod(unix_micros(effective_date), {span}) AS position",
-            "unix_micros(effective_date) - position AS start",
-        )
-        .selectExpr(
-            "observation_id",
-            *SERIES,
-            "position",
-            f"""stack(3,
-                start, 0, value, NULL,
-                start, 1, NULL, NULL,
-                start + {span}, 2, NULL, value) AS (period, role, own, carried)""",
-        )
+    readings = current_readings(observations, VITAL_SIGNS)
+    # Spark adds a sliding frame up afresh for every row, which only a short series can afford.
+    short, long = split_hot_groups(readings, SERIES, at_most=_LONGEST_SLIDING_SERIES)
+    past = Window.partitionBy(*SERIES).orderBy(F.unix_micros("effective_date"))
+    figures = {"window_count": F.count, "window_mean": F.avg, "window_max": F.max}
+    rolled = short.withColumns(
+        {name: f("value").over(past.rangeBetween(-span, 0)) for name, f in figures.items()}
+    ).drop("value")
+    return rolled if long is None else rolled.unionByName(_rolling_by_periods(long, span))
+
+
+def _rolling_by_periods(readings: DataFrame, span: int) -> DataFrame:
+    """The same figures in linear time, for series of any length.
+
+    Time is cut into periods as long as the window (van Herk, 1992). A window is then the start of
+    one period up to some position, plus the end of the period before from that same position, and
+    both are running aggregates. Each reading is placed three times at its position: as a value of
+    its own period, as the question, and as a value carried into the next period.
+    """
+    placed = readings.selectExpr(
+        "*",
+        f"pmod(unix_micros(effective_date), {span}) AS position",
+        "unix_micros(effective_date) - position AS start",
+    ).selectExpr(
+        "observation_id",
+        *SERIES,
+        "position",
+        f"""stack(3,
+            start, 0, value, NULL,
+            start, 1, NULL, NULL,
+            start + {span}, 2, NULL, value) AS (period, role, own, carried)""",
     )
     halves = {}
     for half, side in (("own", "before"), ("carried", "after")):
         halves[f"{half}_count"] = Running("sum", F.expr(f"int({half} IS NOT NULL)"), side)
         halves[f"{half}_sum"] = Running("sum", half, side)
         halves[f"{half}_max"] = Running("max", half, side)
+    order = ["position", "role", "observation_id"]
     return (
-        with_running(placed, [*SERIES, "period"], ["position", "role", "observation_id"], **halves)
+        running_in_slices(placed, [*SERIES, "period"], order, halves)
         .where("role = 1")
         .selectExpr(
             "observation_id",

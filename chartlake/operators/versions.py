@@ -34,20 +34,19 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return greatest_row(rows, rows.columns[:1], order).selectExpr(*rows.columns)
 
 
-def latest_rows_with_counts(rows: DataFrame) -> DataFrame:
-    """`latest_rows`, with each id's number of other rows and of distinct contents."""
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids that have several rows, with their `row_count` and number of distinct contents.
+
+    Such ids are found from the id column alone, so the contents of the others are not compared.
+    """
     key, content = rows.columns[0], _content_columns(rows)
-    versions = rows.groupBy(key, *content).agg(
-        F.expr("count(*) AS copies"), F.expr("max(struct(loaded_at, run_id)) AS load")
-    )
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
     return (
-        versions.groupBy(key)
-        .agg(
-            F.expr(f"max(struct(load.loaded_at, {', '.join(content)}, load.run_id)) AS kept"),
-            F.expr("sum(copies) - 1 AS rows_dropped"),
-            F.expr("count(*) AS version_count"),
-        )
-        .selectExpr(key, "kept.*", "rows_dropped", "version_count")
+        rows.join(broadcast_if_small(repeated), key, "semi")
+        .groupBy(key, *content)
+        .count()
+        .groupBy(key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
     )
 
 

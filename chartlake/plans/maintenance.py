@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from chartlake import schemas
 from chartlake.operators import runs
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import RecordSet, per_table, table_counts
-from chartlake.operators.versions import latest_rows_with_counts
-from chartlake.session import checkpoint, in_parallel, local_rows
+from chartlake.operators.versions import latest_rows, repeated_ids
+from chartlake.session import in_parallel, local_rows
 from chartlake.sources.warehouse import Warehouse
 
 
@@ -56,11 +57,15 @@ def compact(warehouse: Warehouse, tables: RecordSet | None = None) -> DataFrame:
 
     def rewrite(name: str) -> DataFrame:
         key, table = schemas.id_column(name), warehouse.table(name)
-        kept = checkpoint(latest_rows_with_counts(tables[name]))
-        table.replace(kept)
-        counts = kept.select(key, "rows_dropped", "version_count")
-        return table.read().join(counts, key).selectExpr(
-            f"{key} AS resource_id", "patient_id", *schemas.LINEAGE, "rows_dropped", "version_count"
+        repeats = broadcast_if_small(repeated_ids(tables[name]))
+        table.replace(latest_rows(tables[name]))
+        kept = table.read().join(repeats, key, "left")
+        return kept.selectExpr(
+            f"{key} AS resource_id",
+            "patient_id",
+            *schemas.LINEAGE,
+            "coalesce(row_count - 1, 0) AS rows_dropped",
+            "coalesce(version_count, 1) AS version_count",
         )
 
     return per_table(in_parallel(warehouse.spark, rewrite, tables), lambda _, report: report)

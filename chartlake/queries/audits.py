@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import quality, versions
 from chartlake.operators.record_sets import per_table
+from chartlake.session import in_parallel
 from chartlake.sources.dataset import Dataset
 
 
 def reload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs loaded another run's records again, and how many of those they changed."""
     tables = Dataset(spark, data_dir).clinical()
-    return per_table(tables, lambda _, rows: versions.reload_overlap(rows))
+    overlaps = in_parallel(spark, lambda name: versions.reload_overlap(tables[name]), tables)
+    return per_table(overlaps, lambda _, overlap: overlap)
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:

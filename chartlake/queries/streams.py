@@ -13,6 +13,8 @@ from chartlake.streaming import conditions, ingest, measurements
 from chartlake.streaming.jobs import StreamJob
 from chartlake.streaming.replay import replay
 
+_READING = ("observation_id", "code", "category", "value_quantity", "value_unit", "effective_date")
+
 
 def _replayed(job: Callable[..., StreamJob], **tables: DataFrame) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
@@ -44,14 +46,14 @@ def stream_risk_tiers(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def stream_daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics per vital sign, from a stream with resent and late readings."""
-    data = Dataset(spark, data_dir)
-    return _replayed(measurements.daily_vitals, observations=data["observations"])
+    readings = Dataset(spark, data_dir)["observations"].select(*_READING)
+    return _replayed(measurements.daily_vitals, observations=readings)
 
 
 def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's truly latest value of every vital sign, as readings arrive out of order."""
-    data = Dataset(spark, data_dir)
-    return _replayed(measurements.latest_vitals, observations=data["observations"])
+    readings = Dataset(spark, data_dir)["observations"].select(*_READING, "patient_id", "loaded_at")
+    return _replayed(measurements.latest_vitals, observations=readings)
 
 
 def stream_lab_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +65,5 @@ def stream_lab_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from a stream of observations, by grouping those within six hours."""
-    data = Dataset(spark, data_dir)
-    return _replayed(measurements.visit_sessions, observations=data["observations"])
+    times = Dataset(spark, data_dir)["observations"]["patient_id", "category", "effective_date"]
+    return _replayed(measurements.visit_sessions, observations=times)

@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,6 +98,18 @@ def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return stored, observation.get["measure"]
 
 
+def loop_state(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store what a loop hands to its next pass as a table in the shared folder, and count it.
+
+    A checkpoint would inherit Spark's size estimate. Joins multiply estimates, so after a dozen
+    passes the number has millions of digits and planning stalls. A table has its true size.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "loop")
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str | StructType) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow lets Spark scan it without Python workers."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns

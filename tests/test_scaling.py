@@ -36,7 +36,8 @@ def test_running_aggregates(spark, conditions):
         before = [v for k, a, v in rows if k == key and a < at and v is not None]
         after = [v for k, a, v in rows if k == key and a > at and v is not None]
         total = sum(before) if before else None
-        return key, at, value, total, max(before, default=None), min(after, default=None)
+        extremes = max(before, default=None), min(after, default=None)
+        return key, at, value, total, *extremes, keys.count(key)
 
     with settings(spark, conditions):
         result = with_running(
@@ -46,6 +47,7 @@ def test_running_aggregates(spark, conditions):
             total=Running("sum", "value"),
             peak=Running("max", "value"),
             least_later=Running("min", "value", "after"),
+            group_rows=Running("sum", F.lit(1), "all"),
         )
         assert Counter(result.collect()) == Counter(expected(*row) for row in rows)
 
@@ -95,10 +97,11 @@ def test_tiles_cover_each_pair_once(spark):
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1500)] + [(7, 7)]
-    labels = graphs.connected_components(local_rows(spark, edges, "a int, b int"))
+    chain = [(n, n + 1) for n in range(50_000)]
+    star = [(-1, -n) for n in range(1, 501)]
+    labels = graphs.connected_components(local_rows(spark, chain + star, "a int, b int"))
     extents = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert sorted(row[1:] for row in extents.collect()) == [(0, 300, 301), (1000, 1499, 500)]
+    assert sorted(row[1:] for row in extents.collect()) == [(-500, -1, 500), (0, 50_000, 50_001)]
 
 
 def test_filters_and_columns_reach_the_scan(spark, open_snapshot, plan_of):
