@@ -113,6 +113,12 @@ def _publish(spark: SparkSession, options: Options) -> None:
     print("Published", ", ".join(published))
 
 
+def _sql(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a Spark SQL query over the tables of the warehouse."""
+    Warehouse(spark, options.destination).register_views()
+    return spark.sql(options.statement or sys.stdin.read())
+
+
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Run a streaming job over the Parquet files that arrive in <inbox>/<table>/."""
     warehouse = Warehouse(spark, options.destination)
@@ -194,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_counts, stored, shown)
     command(_report, stored, dated, shown).add_argument("name", choices=reports.REPORTS)
     command(_publish, stored, dated)
+    command(_sql, stored, shown).add_argument("statement", nargs="?", help="default: stdin")
 
     streaming = command(_stream, stored, dated, shown)
     streaming.add_argument("name", choices=STREAM_JOBS)

@@ -41,8 +41,3 @@ def _with_distant_offset(sent: str) -> str:
     """RFC 3339 allows offsets up to 23:59, whereas Spark's cast stops at 18:00."""
     local_time = f"try_cast(substring({sent}, 1, length({sent}) - 6) AS timestamp)"
     return f"{local_time} - try_cast(substring({sent}, -6) AS INTERVAL HOUR TO MINUTE)"
-
-
-def is_mistyped(sent: str, kind: DataType) -> str:
-    """Whether a value was sent but is not of `kind`."""
-    return f"({sent} IS NOT NULL AND {typed(sent, kind)} IS NULL)"

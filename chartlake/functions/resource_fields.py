@@ -89,7 +89,7 @@ def _observation_fields(observation: JsonValue) -> dict[str, str]:
         "category": primary_coding(observation["category"][0])["code"].text,
         "value_quantity": quantity["value"].text,
         "value_unit": quantity["unit"].text,
-        "value_string": f"if({quantity.is_absent}, {wording}, NULL)",
+        "value_string": f"if({quantity.is_object} OR NOT {quantity.is_absent}, NULL, {wording})",
         "effective_date": observation["effectiveDateTime"].text,
     }
 

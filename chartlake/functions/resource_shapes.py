@@ -6,29 +6,33 @@ Only the parts that flattening reads are checked, and an absent key is always ac
 from typing import NamedTuple
 
 from chartlake.functions.json_values import JsonValue
-from chartlake.functions.resource_fields import ETHNICITY_URL, RACE_URL, url_mentions
+from chartlake.functions.resource_fields import (
+    ETHNICITY_URL,
+    RACE_URL,
+    primary_coding,
+    url_mentions,
+)
 
 
 class Rule(NamedTuple):
+    """`holds` tries the usual case first, so a well-formed part costs a single lookup."""
+
     value: JsonValue
     expected: str
     holds: str
 
-    def only_if(self, condition: str) -> "Rule":
-        return self._replace(holds=f"(({self.holds}) OR NOT ({condition}))")
-
 
 def _object(value: JsonValue) -> Rule:
-    return Rule(value, "an object", f"{value.is_object} OR {value.is_absent}")
+    return Rule(value, "an object", f"({value.is_object} OR {value.is_absent})")
 
 
 def _string_or_null(value: JsonValue) -> Rule:
-    return Rule(value, "a string", f"{value.is_string} OR {value.text} IS NULL")
+    return Rule(value, "a string", f"({value.is_string} OR {value.text} IS NULL)")
 
 
 def _led_by_object(value: JsonValue) -> Rule:
     nothing_to_read = f"coalesce({value.text}, '') IN ('', '[]', '{{}}')"
-    return Rule(value, "a list of objects", f"{value[0].is_object} OR {nothing_to_read}")
+    return Rule(value, "a list of objects", f"({value[0].is_object} OR {nothing_to_read})")
 
 
 def _all_objects(value: JsonValue) -> Rule:
@@ -36,13 +40,21 @@ def _all_objects(value: JsonValue) -> Rule:
     return Rule(value, "a list of objects", f"coalesce({every}, {value.is_absent})")
 
 
-def _concept(value: JsonValue) -> list[Rule]:
-    return [_object(value), _led_by_object(value["coding"])]
+def _concept(value: JsonValue) -> Rule:
+    uncoded = f"{value.is_object} AND {_led_by_object(value['coding']).holds}"
+    holds = f"({primary_coding(value).is_object} OR {value.is_absent} OR ({uncoded}))"
+    return Rule(value, "a concept", holds)
+
+
+def _concepts(value: JsonValue) -> Rule:
+    uncoded = f"{_led_by_object(value).holds} AND {_concept(value[0]).holds}"
+    return Rule(value, "a list of concepts", f"{primary_coding(value[0]).is_object} OR ({uncoded})")
 
 
-def _fact_rules(fact: JsonValue) -> list[Rule]:
-    subject = fact["subject"]
-    return [*_concept(fact["code"]), _object(subject), _string_or_null(subject["reference"])]
+def _subject(value: JsonValue) -> Rule:
+    target = value["reference"]
+    unnamed = f"{_object(value).holds} AND {target.text} IS NULL"
+    return Rule(value, "a link to a patient", f"{target.is_string} OR ({unnamed})")
 
 
 def _patient_rules(patient: JsonValue) -> list[Rule]:
@@ -61,23 +73,23 @@ def _patient_rules(patient: JsonValue) -> list[Rule]:
 
 def _condition_rules(condition: JsonValue) -> list[Rule]:
     return [
-        *_fact_rules(condition),
-        *_concept(condition["clinicalStatus"]),
+        _concept(condition["code"]),
+        _concept(condition["clinicalStatus"]),
+        _subject(condition["subject"]),
         _string_or_null(condition["onsetDateTime"]),
         _string_or_null(condition["abatementDateTime"]),
     ]
 
 
 def _observation_rules(observation: JsonValue) -> list[Rule]:
-    quantity = observation["valueQuantity"]
-    concept_is_chosen = f"{quantity.is_absent} AND {observation['valueString'].is_absent}"
-    concept_rules = _concept(observation["valueCodeableConcept"])
+    quantity, answer = observation["valueQuantity"], _concept(observation["valueCodeableConcept"])
+    answer_is_hidden = f"{quantity.is_object} OR NOT {observation['valueString'].is_absent}"
     return [
-        *_fact_rules(observation),
-        _led_by_object(observation["category"]),
-        _led_by_object(observation["category"][0]["coding"]),
+        _concept(observation["code"]),
+        _concepts(observation["category"]),
+        _subject(observation["subject"]),
         _object(quantity),
-        *(rule.only_if(concept_is_chosen) for rule in concept_rules),
+        answer._replace(holds=f"{answer_is_hidden} OR {answer.holds}"),
     ]
 
 
@@ -88,9 +100,9 @@ _RULES = {
 }
 
 
-def _first_broken(resource_type: str, rules: list[Rule]) -> str:
+def _first_broken(name: str, rules: list[Rule]) -> str:
     branches = (
-        f"WHEN NOT ({rule.holds}) THEN '{resource_type}{rule.value.path[1:]} is not {rule.expected}'"
+        f"WHEN NOT ({rule.holds}) THEN '{name}{rule.value.path[1:]} is not {rule.expected}'"
         for rule in rules
     )
     return f"CASE {' '.join(branches)} END"

@@ -29,6 +29,7 @@ _NORMAL_QUARTILE_RANGE = 1.349
 _TRAINING_Z_LIMIT = 4.0
 _SHRINKAGE_DAYS = 20
 _MIN_EIGENVALUE = 0.02
+_CELLS_PER_STEP = 2**20
 
 
 def score_lab_days(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -> DataFrame:
@@ -109,30 +110,30 @@ def _with_distance(days: DataFrame, correlations: pa.Table) -> DataFrame:
         )
     )
 
-    def measure(tests: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and main positions for days with equally many tests, one day per row."""
+    def measure(alike: pa.RecordBatch, size: int) -> pa.RecordBatch:
+        """Score days that all have `size` tests, as one stack of matrices."""
+        results = alike["results"].flatten()
+        tests, z = (results.field(name).to_numpy().reshape(-1, size) for name in ("test", "z"))
         pairs, values = model.value
         wanted = tests[:, :, None] ^ tests[:, None, :]
         at = np.searchsorted(pairs, wanted)
-        matrices = np.where(pairs[at] == wanted, values[at], np.eye(tests.shape[1]))
+        matrices = np.where(pairs[at] == wanted, values[at], np.eye(size))
         # Correlations learned pair by pair need not form a positive definite matrix.
         eigenvalues, vectors = np.linalg.eigh(matrices)
         scaled = vectors / np.maximum(eigenvalues, _MIN_EIGENVALUE)[:, None, :]
         precision = scaled @ vectors.transpose(0, 2, 1)
         pulls = np.einsum("dij,dj->di", precision, z)
         surprise = np.abs(pulls) / np.sqrt(np.einsum("dii->di", precision))
-        return np.sqrt((pulls * z).sum(axis=1)), surprise.argmax(axis=1)
+        scored = alike.append_column("distance", pa.array(np.sqrt((pulls * z).sum(axis=1))))
+        return scored.append_column("main_position", pa.array(surprise.argmax(axis=1), pa.int32()))
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch["results"]).to_numpy()
-            for size in np.unique(sizes):
-                alike = batch.filter(sizes == size)
-                results = alike["results"].flatten()
-                tests, z = (results.field(f).to_numpy().reshape(-1, size) for f in ("test", "z"))
-                distance, main = measure(tests, z)
-                alike = alike.append_column("distance", pa.array(distance))
-                yield alike.append_column("main_position", pa.array(main, pa.int32()))
+            for size in np.unique(sizes).tolist():
+                alike, step = batch.filter(sizes == size), max(1, _CELLS_PER_STEP // size**2)
+                for start in range(0, len(alike), step):
+                    yield measure(alike.slice(start, step), size)
 
     schema = days.selectExpr("*", "0D AS distance", "0 AS main_position").schema.toNullable()
     return days.mapInArrow(measure_batches, schema)

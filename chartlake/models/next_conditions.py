@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.comorbidity import code_sets, holders, shared_patients
+from chartlake.operators.comorbidity import code_sets, held_codes, holders, shared_patients
 from chartlake.operators.joins import broadcast_if_small, broadcast_limit
 from chartlake.operators.running import with_rank
 from chartlake.session import checkpoint, measured_checkpoint
@@ -29,9 +29,10 @@ def suggest_conditions(conditions: DataFrame, known_before: date, count: int = 5
     known = conditions.where(F.col("code").isNotNull() & (F.col("onset_date") < known_before))
     sets = checkpoint(code_sets(known))
     totals, vocabulary_size = measured_checkpoint(holders(sets), F.count("*"))
+    both_ways = "stack(2, code_a, code_b, code_b, code_a) AS (code, candidate)"
     shares = (
         shared_patients(sets, min_patients=1)
-        .selectExpr("stack(2, code_a, code_b, code_b, code_a) AS (code, candidate)", "pair_patients")
+        .selectExpr(both_ways, "pair_patients")
         .join(totals, "code")
         .selectExpr(
             "code", "candidate", f"bigint({_SHARE_UNITS} * (pair_patients / patients)) AS share"
@@ -73,10 +74,12 @@ def _rank_with_matrix(
             }
         )
 
-    step = max(1, _CELLS_PER_STEP // (8 * len(vocabulary)))
+    rows_per_step = _CELLS_PER_STEP // len(vocabulary)
 
     def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            longest = pc.list_value_length(batch["codes"]).to_numpy().max(initial=1)
+            step = max(1, rows_per_step // longest)
             for start in range(0, len(batch), step):
                 yield rank(batch.slice(start, step))
 
@@ -95,7 +98,7 @@ def _rank_with_joins(
     fillers = sets.selectExpr(
         "patient_id", f"explode(sequence(1, size(codes) + {count})) AS place", "0L AS share"
     ).join(places, "place")
-    known = sets.select("patient_id", F.explode("codes").alias("code"))
+    known = held_codes(sets)
     votes = known.join(broadcast_if_small(shares.join(places, "candidate")), "code").drop("code")
     likeliest = Window.partitionBy("patient_id").orderBy(F.desc("score"), "place")
     return (

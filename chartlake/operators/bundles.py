@@ -5,7 +5,7 @@ A file is parsed and judged within its own row, so nothing here shuffles file co
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.json_values import JsonDocument, JsonValue, evaluated_once
@@ -33,15 +33,8 @@ def rank_files(files: DataFrame, within: Sequence[str], max_files: int | None) -
     if max_files is not None and max_files < 0:
         raise ValueError(f"max_files must not be negative, got {max_files}")
     names = listed(files).select(*within, "object_name")
-    if max_files:
-        # With a limit on the rank, each task sends on only its own first names.
-        by_name = Window.partitionBy(*within).orderBy("object_name")
-        ranks = names.withColumn("file_rank", F.row_number().over(by_name))
-        ranks = ranks.where(F.col("file_rank") <= max_files)
-    else:
-        ranks = with_rank(names, within, ["object_name"], "file_rank")
-    ranks = ranks.selectExpr("object_name", "int(file_rank) AS file_rank")
-    return files.join(broadcast_if_small(ranks), "object_name")
+    ranks = with_rank(names, within, ["object_name"], "file_rank", limit=max_files or None)
+    return files.join(broadcast_if_small(ranks.drop(*within)), "object_name")
 
 
 def describe_documents(files: DataFrame) -> DataFrame:
@@ -123,7 +116,7 @@ def trial_parse(files: DataFrame, max_files: int | None) -> DataFrame:
     """Parse only the first `max_files` files of the listing and count what each would give."""
     return parse_bundles(rank_files(files, [], max_files)).selectExpr(
         "object_name",
-        "file_rank",
+        "int(file_rank) AS file_rank",
         "reason IS NOT NULL AS failed",
         *(
             f"bigint(size({entries_of(table)})) AS {resource_type.lower()}_count"

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.cooccurrence import tile_cells
+from chartlake.operators.cooccurrence import TILE_SIZE, tile_cells
 from chartlake.operators.graphs import reachable
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.selections import active_codes
@@ -25,14 +25,20 @@ def code_sets(held: DataFrame) -> DataFrame:
     return held.groupBy("patient_id").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
+def held_codes(sets: DataFrame) -> DataFrame:
+    """The inverse of `code_sets`: a row per `patient_id` and `code`."""
+    return sets.select("patient_id", F.explode("codes").alias("code"))
+
+
 def holders(sets: DataFrame) -> DataFrame:
     """The number of `patients` who have each `code`."""
-    codes = sets.select(F.explode("codes").alias("code"))
-    return codes.groupBy("code").agg(F.count("*").alias("patients"))
+    return held_codes(sets).groupBy("code").agg(F.count("*").alias("patients"))
 
 
 def shared_patients(sets: DataFrame, min_patients: int = MIN_SHARED_PATIENTS) -> DataFrame:
     """`pair_patients` for each `code_a` < `code_b` that at least `min_patients` both have."""
+    if min_patients > 1:
+        sets = _without_rare_codes_in_wide_sets(sets, min_patients)
     return (
         tile_cells(sets, "codes")
         .groupBy(F.col("a").alias("code_a"), F.col("b").alias("code_b"))
@@ -41,6 +47,14 @@ def shared_patients(sets: DataFrame, min_patients: int = MIN_SHARED_PATIENTS) ->
     )
 
 
+def _without_rare_codes_in_wide_sets(sets: DataFrame, min_patients: int) -> DataFrame:
+    """A code with too few holders is in no common pair, and a wide set may be full of them."""
+    is_wide = F.size("codes") > TILE_SIZE
+    common = holders(sets).where(F.col("patients") >= min_patients)
+    thinned = code_sets(held_codes(sets.where(is_wide)).join(common, "code", "semi"))
+    return sets.where(~is_wide).union(thinned)
+
+
 def comorbidity_pairs(conditions: DataFrame, min_patients: int = MIN_SHARED_PATIENTS) -> DataFrame:
     """Pairs of active codes, with their `lift` over what independent codes would share."""
     sets, everyone = measured_checkpoint(code_sets(active_codes(conditions)), F.count("*"))
@@ -68,7 +82,7 @@ def frequent_sets(
     """Every combination of two or more active codes that enough patients have, by FP-growth."""
     sets, everyone = measured_checkpoint(code_sets(active_codes(conditions)), F.count("*"))
     needed = max(min_patients, math.ceil(everyone * min_share))
-    # FP-growth takes a share and rounds its count up, so half a patient absorbs rounding error.
+    # FP-growth takes the ceiling of share times patients, so half a patient absorbs float error.
     miner = FPGrowth(
         itemsCol="codes",
         minSupport=min((needed - 0.5) / max(everyone, 1), 1.0),
@@ -88,20 +102,19 @@ def frequent_sets(
 
 def prevalence_by_ancestor(conditions: DataFrame, code_parents: DataFrame) -> DataFrame:
     """The patients with an active code at or below each concept of the hierarchy."""
-    ancestors = (
+    ancestors = broadcast_if_small(
         reachable(code_parents.select("code", "parent_code"))
         .toDF("code", "ancestor")
         .groupBy("code")
         .agg(F.collect_list("ancestor").alias("ancestors"))
     )
-    concepts = "array_union(array(code), coalesce(ancestors, array()))"
-    # The rows of a patient stay together, so their concepts are made distinct without a shuffle.
-    held = code_sets(active_codes(conditions)).select("patient_id", F.explode("codes").alias("code"))
-    lookup = broadcast_if_small(ancestors)
+    concepts = F.expr("explode(array_union(array(code), coalesce(ancestors, array())))")
 
     def under_concepts(rows: DataFrame) -> DataFrame:
-        return rows.join(lookup, "code", "left").withColumn("concept_code", F.explode(F.expr(concepts)))
+        return rows.join(ancestors, "code", "left").withColumn("concept_code", concepts)
 
+    # The codes of a patient are in one task, so their concepts are made distinct without a shuffle.
+    held = held_codes(code_sets(active_codes(conditions)))
     patients = (
         under_concepts(held)
         .groupBy("concept_code")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.clinical import TEMPORARY_ID_PREFIX
-from chartlake.functions.conversions import is_mistyped, typed
+from chartlake.functions.conversions import typed
 from chartlake.functions.json_values import JsonValue
 from chartlake.functions.resource_fields import RESOURCE_TYPES, sent_fields
 from chartlake.operators.bundles import entries_of, parse_bundles, resources
@@ -31,7 +31,8 @@ def sent_columns(files: DataFrame, tables: Sequence[str], columns: Sequence[str]
         cases = (f"WHEN '{kind}' THEN {f[column]}" for kind, f in fields.items() if column in f)
         return f"CASE resource_type {' '.join(cases)} END AS {column}"
 
-    return resources(files, *tables).selectExpr(*_ENTRY_KEY, "resource_type", *map(by_type, columns))
+    shown = (*_ENTRY_KEY, "resource_type", *map(by_type, columns))
+    return resources(files, *tables).selectExpr(*shown)
 
 
 def flatten_patients(files: DataFrame) -> DataFrame:
@@ -138,19 +139,21 @@ def _sent_array(table: str) -> str:
 
 def _typed_array(table: str) -> str:
     fields = schemas.record_fields(table)
-    record = ", ".join(f"{typed(f'r.{f.name}', f.dataType)} AS {f.name}" for f in fields)
-    return f"transform({table}, r -> struct({record}))"
+    record = ", ".join(f"{typed(f'sent.{f.name}', f.dataType)} AS {f.name}" for f in fields)
+    return f"transform(sent_{table}, sent -> struct({record}))"
 
 
 def _first_violation(table: str) -> str:
-    branches = []
+    cases = []
     for field in schemas.record_fields(table):
-        sent, label = f"r.{field.name}", f"{table}.{field.name}"
-        if field.name in schemas.required_columns(table):
-            branches.append(f"WHEN {sent} IS NULL THEN '{label} is missing'")
+        name, label = field.name, f"{table}.{field.name}"
+        if name in schemas.required_columns(table):
+            cases.append(f"WHEN sent.{name} IS NULL THEN '{label} is missing'")
         elif field.dataType != schemas.TEXT:
-            branches.append(f"WHEN {is_mistyped(sent, field.dataType)} THEN '{label} is invalid'")
-    return f"array_min(transform({table}, r -> CASE {' '.join(branches)} END))"
+            lost_in_typing = f"typed.{name} IS NULL AND sent.{name} IS NOT NULL"
+            cases.append(f"WHEN {lost_in_typing} THEN '{label} is invalid'")
+    violation = f"(sent, typed) -> CASE {' '.join(cases)} END"
+    return f"array_min(zip_with(sent_{table}, {table}, {violation}))"
 
 
 def records_by_file(files: DataFrame) -> DataFrame:
@@ -162,10 +165,11 @@ def records_by_file(files: DataFrame) -> DataFrame:
     """
     tables = list(schemas.CLINICAL)
     others = [column for column in files.columns if column != "content"]
-    times = "array_remove(observations.effective_date, '')"
+    times = "array_remove(sent_observations.effective_date, '')"
     return (
         parse_bundles(files)
-        .selectExpr("*", *(f"{_sent_array(table)} AS {table}" for table in tables))
+        .selectExpr("*", *(f"{_sent_array(table)} AS sent_{table}" for table in tables))
+        .selectExpr("*", *(f"{_typed_array(table)} AS {table}" for table in tables))
         .selectExpr("*", f"coalesce({', '.join(map(_first_violation, tables))}) AS violation")
         .selectExpr(
             *others,
@@ -175,7 +179,7 @@ def records_by_file(files: DataFrame) -> DataFrame:
             f"array_min({times}) AS observation_date_min",
             f"array_max({times}) AS observation_date_max",
             *(f"bigint(size({table})) AS {table}_count" for table in tables),
-            *(f"{_typed_array(table)} AS {table}" for table in tables),
+            *tables,
         )
     )
 

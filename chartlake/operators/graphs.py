@@ -26,19 +26,27 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     return loop_state(ordered.distinct())
 
 
+def _renaming(graph: DataFrame, seed: int) -> DataFrame:
+    """A `name` for each `node`, reached by stepping three times to the least hash next door."""
+    choices = graph.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
+    least = F.expr(f"min(struct(xxhash64({seed}, choice), choice)).choice AS name")
+    renaming = step = broadcast_if_small(choices.groupBy("node").agg(least))
+    for _ in range(2):
+        renaming = renaming.toDF("node", "via").join(step.toDF("via", "name"), "via").drop("via")
+    return broadcast_if_small(renaming)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has a neighbour with a `component`, which is one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass renames every node
-    to the one among itself and its neighbours with the least hash. Whatever the shape of the
-    graph, that removes a constant share of the nodes, so the passes get cheaper as they go.
+    to a nearby one with a low hash. Whatever the shape of the graph, that removes a constant
+    share of the nodes, so the passes get cheaper as they go.
     """
     graph, edge_count = _simple_graph(edges.toDF("a", "b"))
     renamings: list[DataFrame] = []
     while edge_count:
-        choices = graph.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        least = F.expr(f"min(struct(xxhash64({len(renamings)}, choice), choice)).choice AS name")
-        renaming = broadcast_if_small(choices.groupBy("node").agg(least))
+        renaming = _renaming(graph, seed=len(renamings))
         renamings.append(renaming)
         graph, edge_count = _simple_graph(
             graph.join(renaming.toDF("a", "new_a"), "a")

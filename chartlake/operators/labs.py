@@ -68,9 +68,8 @@ def top_outliers(scored: DataFrame, threshold: float = OUTLIER_Z, limit: int = 1
     distance = F.abs("z_score")
     identity = ("observation_id", "baseline_name", "baseline_unit", "patient_id", "code")
     details = ("code_display", "value_quantity", "value_unit", "effective_date")
-    return scored.where(distance > threshold).orderBy(distance.desc(), *identity, *details).limit(
-        limit
-    )
+    outliers = scored.where(distance > threshold)
+    return outliers.orderBy(distance.desc(), *identity, *details).limit(limit)
 
 
 def abnormal_results(

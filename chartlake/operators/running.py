@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import broadcast_if_small, join_groups, weighed_lookup
-from chartlake.session import checkpoint, measured_checkpoint
+from chartlake.session import checkpoint
 
 HOT_GROUP_SETTING = "spark.chartlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
+# Up to this rank, Spark makes every task drop its surplus rows before the shuffle.
+_PUSHED_DOWN_RANKS = 1000
+
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
@@ -54,11 +57,18 @@ def with_running(
     return result.unionByName(running_in_slices(hot, keys, order, columns))
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1. Without `keys`, the whole table is one group."""
-    whole = rows.withColumn("_table", F.lit(0))
-    counted = with_running(whole, keys or ["_table"], order, **{name: Running("sum", F.lit(1))})
-    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1")).drop("_table")
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, limit: int | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 up to `limit`. Without `keys`, the table is one group."""
+    if limit is not None and limit <= _PUSHED_DOWN_RANKS:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    else:
+        whole = rows.withColumn("_table", F.lit(0))
+        rows = with_running(whole, keys or ["_table"], order, _earlier=Running("sum", F.lit(1)))
+        rank = F.expr("coalesce(_earlier, 0) + 1")
+    ranked = rows.withColumn(name, rank).drop("_table", "_earlier")
+    return ranked if limit is None else ranked.where(F.col(name) <= limit)
 
 
 def split_hot_groups(

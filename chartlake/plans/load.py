@@ -92,7 +92,7 @@ def upsert(
     affected_runs = [row.run_id for row in affected.collect()]
     survivors = table.read(affected_runs).join(ids, key, "anti")
     stamped = stamp_lineage({name: winners}, run_id, loaded_at)[name]
-    table.replace_partitions(affected_runs, survivors.unionByName(stamped))
+    table.replace(survivors.unionByName(stamped), partitions=affected_runs)
 
 
 def export_tables(tables: RecordSet, folder: str) -> dict[str, str]:

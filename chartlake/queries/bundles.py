@@ -39,9 +39,9 @@ def bundle_sample(spark: SparkSession, data_dir: str, max_files: int | None = 10
 
 def bundle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files that cannot be parsed, with their content, and list them with the reason."""
-    failed = bundles.failed_files(_files(spark, data_dir))
-    stored = Warehouse.scratch(spark).publish("quarantine", failed)
-    return stored.select("object_name", "source_prefix", "reason")
+    quarantine = Warehouse.scratch(spark).table("quarantine")
+    quarantine.append(bundles.failed_files(_files(spark, data_dir)).to(quarantine.schema))
+    return quarantine.read().select("object_name", "source_prefix", "reason")
 
 
 def route_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"Cannot move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

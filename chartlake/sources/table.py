@@ -12,7 +12,9 @@ and are left to the store's retention policy.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -44,6 +46,10 @@ class Version:
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"{VERSIONS}/{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     value = folder.rpartition("=")[2]
     return "" if value == _EMPTY_PARTITION else unquote(value)
@@ -62,10 +68,18 @@ class Table:
 
     def version(self) -> Version:
         """The newest version. Its number is 0 for a table that does not exist."""
-        names = [name for name in self._folder.names_in(VERSIONS) if name.endswith(".json")]
-        if not names:
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        # Versions have no gaps, so a search finds the last without listing a long history.
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        newest = bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+        if newest == 0:
             return Version()
-        return Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{names[-1]}")))
+        return Version(**json.loads(self._folder.read_text(_version_file(newest))))
 
     def partitions(self) -> set[str]:
         return {_partition_of(folder) for folder in self.version().folders}
@@ -76,10 +90,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later changes. A missing table has none."""
-        folders = self.version().folders
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        folders = self._current_folders(partitions)
         if not folders:
             return local_rows(self.spark, [], self.schema)
         data = f"{self._folder.path}/data"
@@ -91,30 +102,27 @@ class Table:
 
     def create(self) -> None:
         """Make the table exist, keeping any rows that it has."""
-        self._publish([], keep=lambda folder: True)
+        self._publish()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. A `batch` that was added before adds nothing."""
         if batch and self.holds(batch):
             return 0
         folders, count = self._write(rows)
-        self._publish(folders, keep=lambda folder: True, batch=batch)
+        self._publish(added=folders, batch=batch)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._swap(set(self.version().folders), rows)
-
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> int:
-        """Remove the named partitions and add `rows`, in one step."""
-        named = set(partitions)
-        return self._swap({f for f in self.version().folders if _partition_of(f) in named}, rows)
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+        """Put `rows` in place of the table, or of some partitions. They may be computed from it."""
+        outdated = self._current_folders(partitions)
+        folders, count = self._write(rows)
+        self._publish(added=folders, removed=outdated)
+        return count
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Delete the rows of the named partitions without rewriting any others."""
-        doomed = self.partitions() & set(partitions)
-        if doomed:
-            self._publish([], keep=lambda folder: _partition_of(folder) not in doomed)
+        if folders := self._current_folders(partitions):
+            self._publish(removed=folders)
 
     def unused_folders(self) -> list[str]:
         """Paths of data that was replaced, rolled back, or not published (yet)."""
@@ -122,10 +130,12 @@ class Table:
         current = set(self.version().folders)
         return [f"{self._folder.path}/data/{f}" for f in written if f not in current]
 
-    def _swap(self, old_folders: set[str], rows: DataFrame) -> int:
-        folders, count = self._write(rows)
-        self._publish(folders, keep=lambda folder: folder not in old_folders)
-        return count
+    def _current_folders(self, partitions: Collection[str] | None) -> list[str]:
+        folders = self.version().folders
+        if partitions is None:
+            return folders
+        wanted = set(partitions)
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         write = f"write=w{uuid.uuid4().hex}"
@@ -147,9 +157,17 @@ class Table:
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _publish(
-        self, added: list[str], keep: Callable[[str], bool], batch: Batch | None = None
+        self, added: Collection[str] = (), removed: Collection[str] = (), batch: Batch | None = None
     ) -> None:
-        old = self.version()
-        batches = old.last_batches | ({batch.stream: batch.number} if batch else {})
-        new = Version(old.number + 1, [*filter(keep, old.folders), *added], batches)
-        self._folder.create_text(f"{VERSIONS}/{new.number:010d}.json", json.dumps(asdict(new)))
+        while True:
+            old = self.version()
+            if not set(removed) <= set(old.folders):
+                raise RuntimeError(f"Another job changed the same rows of {self._folder.path}")
+            new = Version(
+                old.number + 1,
+                sorted(set(old.folders).difference(removed).union(added)),
+                old.last_batches | ({batch.stream: batch.number} if batch else {}),
+            )
+            # If another job took the number first, the change is applied on top of theirs.
+            with suppress(FileExistsError):
+                return self._folder.create_text(_version_file(new.number), json.dumps(asdict(new)))

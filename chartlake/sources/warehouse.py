@@ -42,6 +42,12 @@ class Warehouse:
         """One row per run, with its current status and counts."""
         return apply_completions(self["load_runs"], self["run_completions"])
 
+    def register_views(self) -> None:
+        """Make the standard tables, as they are now, available to `spark.sql` by name."""
+        tables = {name: self[name] for name in (*schemas.CLINICAL, "qc_summary", "quarantine")}
+        for name, rows in (tables | {"load_runs": self.ledger()}).items():
+            rows.createOrReplaceTempView(name)
+
     def append(self, rows: Mapping[str, DataFrame]) -> dict[str, int]:
         """Append to several tables side by side, and return the rows written to each."""
         return in_parallel(self.spark, lambda name: self.table(name).append(rows[name]), rows)

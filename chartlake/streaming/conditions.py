@@ -8,6 +8,7 @@ from chartlake import schemas
 from chartlake.functions.clinical import STANDARD_RISK, RiskRules, is_living
 from chartlake.operators.cohorts import current_patients
 from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.record_sets import RecordSet
 from chartlake.operators.versions import latest_rows
 from chartlake.session import in_parallel
 from chartlake.sources.keyed_table import KeyedTable
@@ -50,22 +51,24 @@ def risk_tiers(
     def update(rows: DataFrame, batch: Batch) -> None:
         new = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in seen}
         in_parallel(warehouse.spark, lambda name: seen[name].append(new[name], batch), seen)
-        all_patients, all_conditions = (table.read() for table in seen.values())
-
-        past_and_present = _matching(all_conditions, _ids(new["conditions"], "condition_id"))
-        touched = _ids(
-            past_and_present.select("patient_id").union(new["patients"].select("patient_id")),
-            "patient_id",
-        )
-        ever_theirs = _ids(_matching(all_conditions, touched), "condition_id")
-        people = current_patients(
-            _matching(all_patients, touched), latest_rows(_matching(all_conditions, ever_theirs)), as_of
-        )
-        tiers.merge(people.withColumns({"risk_tier": rules.tier(), "is_deleted": ~is_living()}), batch)
+        touched = _touched(seen["patients"].read(), seen["conditions"].read(), new)
+        verdicts = {"risk_tier": rules.tier(), "is_deleted": ~is_living()}
+        tiers.merge(current_patients(*touched, as_of).withColumns(verdicts), batch)
 
     return StreamJob(for_each_batch(either, warehouse, "risk_tiers", update), tiers.read)
 
 
+def _touched(
+    patients: DataFrame, conditions: DataFrame, new: RecordSet
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the patients whom `new` rows may affect, and their current conditions."""
+    all_versions = _matching(conditions, _ids(new["conditions"], "condition_id"))
+    owners = all_versions.select("patient_id")
+    affected = _ids(owners.union(new["patients"].select("patient_id")), "patient_id")
+    ever_theirs = _ids(_matching(conditions, affected), "condition_id")
+    return _matching(patients, affected), latest_rows(_matching(conditions, ever_theirs))
+
+
 def _ids(rows: DataFrame, column: str) -> DataFrame:
     return broadcast_if_small(rows.select(column).distinct())
 

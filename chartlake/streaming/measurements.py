@@ -23,18 +23,19 @@ def _timed_vitals(observations: DataFrame) -> DataFrame:
 def daily_vitals(warehouse: Warehouse, observations: DataFrame) -> StreamJob:
     """Keep statistics per UTC day and vital sign. A reading that is sent again counts once."""
     keys = ["day", "code", "value_unit"]
+    # State compares bytes, so adding zero is needed to make -0.0 the same reading as 0.0.
+    value = "value_quantity + 0 AS value"
     daily = (
         _timed_vitals(observations)
-        # State compares bytes, so adding zero is needed to make -0.0 the same reading as 0.0.
-        .selectExpr("observation_id", "code", "value_unit", "effective_date", "value_quantity + 0 AS v")
+        .selectExpr("observation_id", "code", "value_unit", "effective_date", value)
         .dropDuplicates()
         .withColumn("day", F.to_date("effective_date"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("reading_count"),
-            F.avg("v").alias("avg_value"),
-            F.min("v").alias("min_value"),
-            F.max("v").alias("max_value"),
+            F.avg("value").alias("avg_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
     )
     return keep_current(daily, warehouse, "daily_vitals", keys)

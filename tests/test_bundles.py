@@ -181,7 +181,7 @@ def test_negative_cap_is_refused(spark):
 def test_one_bad_entry_fails_the_file_and_is_named(spark):
     files = files_of(spark, bundle(PATIENT, CONDITION | {"code": None}))
     assert column(bundles.failed_files(files), "reason") == [
-        "Condition.code is not an object in entry 1"
+        "Condition.code is not a concept in entry 1"
     ]
     assert flatten.flatten_patients(files).isEmpty()
 

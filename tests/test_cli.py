@@ -39,6 +39,7 @@ def test_ingest_report_and_roll_back(run, warehouse, tmp_path, monkeypatch):
     assert "Nothing to do" in run("ingest", "--resume")
     assert outcome["run_id"] in run("history")
     assert "|conditions  |1 " in run("counts")
+    assert "Ashby" in run("sql", "SELECT city FROM patients JOIN load_runs USING (run_id)")
     assert run("query", "run_reconciliation", warehouse.root).count("match") == 3
 
     run("report", "patient_risk_cohort", "--as-of", "2030-01-01", "--output", tmp_path / "out")

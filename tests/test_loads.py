@@ -136,7 +136,8 @@ def test_record_sets_may_lack_tables(spark):
 def test_truncating_with_no_records_keeps_the_table(spark, warehouse):
     warehouse.append({"conditions": frame(spark, "conditions", [{}])})
     nothing = {"conditions": frame(spark, "conditions", [])}
-    assert load.load_tables(warehouse, nothing, WriteMode.TRUNCATE) == {"conditions": ("skipped", 0)}
+    loads = load.load_tables(warehouse, nothing, WriteMode.TRUNCATE)
+    assert loads == {"conditions": TableLoad("skipped")}
     assert warehouse["conditions"].count() == 1
 
 

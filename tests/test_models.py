@@ -41,8 +41,8 @@ def log_loss(chances, labels):
 def test_mortality_is_as_likely_as_the_exact_logistic_fit(snapshot):
     scored = snapshot.query("mortality_model")
     chances = np.array([row.pop("probability") for row in scored])
-    people = f"SELECT patient_id, {FEATURES}, deceased IS TRUE AS label FROM people WHERE age NOTNULL"
-    assert_same_rows(scored, with_split(snapshot.sql(people)))
+    people = f"SELECT patient_id, {FEATURES}, deceased IS TRUE AS label FROM people"
+    assert_same_rows(scored, with_split(snapshot.sql(f"{people} WHERE age IS NOT NULL")))
     if not scored:
         return
     x, y = design(scored), np.array([row["label"] for row in scored])
@@ -154,7 +154,8 @@ def test_suggestions_are_the_best_scoring_candidates(snapshot):
 
 def test_suggestions_foresee_held_out_conditions(spark):
     # Ten families of six codes. Every two codes of a family are followed by each of the others.
-    histories = [[f"{family}-{k}" for k in ks] for family in range(10) for ks in permutations("abcdef", 3)]
+    orders = list(permutations("abcdef", 3))
+    histories = [[f"{family}{k}" for k in order] for family in range(10) for order in orders]
     rows, future = [], {}
     for number, history in enumerate(histories):
         *past, future[str(number)] = history
@@ -169,7 +170,8 @@ def test_suggestions_foresee_held_out_conditions(spark):
 def test_discordant_but_normal_lab_values_are_found(spark):
     rng = np.random.default_rng(1)
     correlations = [[1, 0.95, 0], [0.95, 1, 0], [0, 0, 1]]
-    days = {f"usual{n}": z for n, z in enumerate(rng.multivariate_normal([0] * 3, correlations, 2000))}
+    usual = rng.multivariate_normal([0, 0, 0], correlations, 2000)
+    days = {f"usual{n}": z for n, z in enumerate(usual)}
     days |= {f"odd{n}": [1.2, -1.2, 0.0] for n in range(10)} | {"concordant": [1.5, 1.5, 0.0]}
     rows = [
         {"patient_id": patient, "code": code, "value_quantity": 50 + scale * z}
@@ -177,7 +179,8 @@ def test_discordant_but_normal_lab_values_are_found(spark):
         for number, (patient, scores) in enumerate(days.items())
         for code, scale, z in zip("ABC"[: 2 + number % 2], (1, 30, 5), scores, strict=False)
     ]
-    scored = {r["patient_id"]: r for r in rows_of(score_lab_days(frame(spark, "observations", rows)))}
+    result = score_lab_days(frame(spark, "observations", rows))
+    scored = {row["patient_id"]: row for row in rows_of(result)}
 
     assert set(scored) == set(days)
     odd = [row for patient, row in scored.items() if patient.startswith("odd")]

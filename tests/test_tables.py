@@ -58,6 +58,25 @@ def test_a_replayed_batch_is_written_once_per_stream(spark, table):
     assert [table.append(rows(spark, ("a", 1)), batch) for batch in batches] == [1, 0, 1, 1]
 
 
+def test_an_append_that_is_overtaken_lands_on_top(spark, table, monkeypatch):
+    create_text = Folder.create_text
+
+    def overtaken(folder, name, text):
+        monkeypatch.setattr(Folder, "create_text", create_text)
+        table.append(rows(spark, ("quick", 1)))
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", overtaken)
+    table.append(rows(spark, ("slow", 2)))
+    assert table.partitions() == {"quick", "slow"}
+
+
+def test_the_newest_version_is_found(table):
+    for number in range(10):
+        assert table.version().number == number
+        table.create()
+
+
 def test_a_keyed_table_updates_inserts_and_deletes_across_rewrites(spark, warehouse):
     keyed = KeyedTable(warehouse, "keyed", SCHEMA, ["part"], max_pending=2)
     expected = {}
