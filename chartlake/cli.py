@@ -78,11 +78,9 @@ def _compact(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
-    """List the data folders that the clinical tables no longer use."""
-    warehouse = Warehouse(spark, options.destination)
-    for table in schemas.CLINICAL:
-        for folder in warehouse.table(table).unused_folders():
-            print(folder)
+    """List the data folders that no table uses any more."""
+    for folder in Warehouse(spark, options.destination).unused_folders():
+        print(folder)
 
 
 def _export(spark: SparkSession, options: Options) -> None:

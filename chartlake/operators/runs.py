@@ -39,6 +39,7 @@ def new_runs(
         "source_bucket": F.lit(source),
         "parameters": F.to_json(parameters, {"ignoreNullFields": "false"}),
     }
+    # A row per delivery is small, and a single partition makes the serial numbers consecutive.
     prefixes = deliveries.select("source_prefix").distinct().coalesce(1)
     return prefixes.withColumns(started).to(schemas.LOAD_RUNS)
 

@@ -88,6 +88,7 @@ def upsert(
     winners = checkpoint(greatest_row(records, [key], ["record_id", *content]).drop("record_id"))
     ids = broadcast_if_small(winners.select(key))
 
+    # These are partition names, so there are no more of them than the table lists anyway.
     affected = table.read().join(ids, key, "semi").select("run_id").distinct()
     affected_runs = [row.run_id for row in affected.collect()]
     survivors = table.read(affected_runs).join(ids, key, "anti")

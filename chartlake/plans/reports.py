@@ -26,6 +26,6 @@ def publish_reports(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFram
     tables = warehouse.clinical()
     return in_parallel(
         warehouse.spark,
-        lambda name: warehouse.publish(f"reports/{name}", REPORTS[name](tables, as_of)),
+        lambda name: warehouse.publish(name, REPORTS[name](tables, as_of)),
         REPORTS,
     )

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -43,6 +43,13 @@ LOCAL_DEFAULT_SETTINGS = {
     ),
 }
 
+# These can only be chosen when the session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was built elsewhere."""
@@ -56,11 +63,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "chartlake") -> SparkSession:
-    """Return a configured session. The master and resources come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return configure(builder.getOrCreate())
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a configured session. The master and resources usually come from `spark-submit`."""
+    builder = SparkSession.builder.appName("chartlake")
+    return configure(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -1,6 +1,6 @@
 """The tables that loads write to, under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from chartlake import schemas
 from chartlake.operators.runs import apply_completions
 from chartlake.session import configure, in_parallel, scratch_folder
-from chartlake.sources.table import Table
+from chartlake.sources.storage import Folder
+from chartlake.sources.table import VERSIONS, Table
 
 _SCHEMAS = schemas.INPUTS | {"qc_summary": schemas.QC_SUMMARY, "quarantine": schemas.QUARANTINE}
 
@@ -30,7 +31,8 @@ class Warehouse:
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A standard table by name, or any other table given its schema."""
         partition_by = "run_id" if name in schemas.CLINICAL else None
-        return Table(self.spark, f"{self.root}/{name}", schema or _SCHEMAS[name], partition_by)
+        schema = _SCHEMAS[name] if schema is None else schema
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -57,3 +59,10 @@ class Warehouse:
         table = self.table(name, rows.schema.toNullable())
         table.replace(rows)
         return table.read()
+
+    def unused_folders(self) -> Iterator[str]:
+        """Paths of data that no table holds any more. Only meaningful while no job is writing."""
+        root = Folder(self.spark, self.root)
+        for name in root.names_in("."):
+            if root.exists(f"{name}/{VERSIONS}"):
+                yield from self.table(name, StructType()).unused_folders()

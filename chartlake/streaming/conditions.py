@@ -40,7 +40,7 @@ def risk_tiers(
     just the patients whom it touches.
     """
     seen = {
-        name: warehouse.table(f"risk_tier_inputs/{name}", schemas.CLINICAL[name])
+        name: warehouse.table(f"risk_tier_{name}", schemas.CLINICAL[name])
         for name in ("patients", "conditions")
     }
     tiers = KeyedTable(warehouse, "risk_tiers", RISK_TIERS, ["patient_id"])

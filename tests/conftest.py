@@ -2,9 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from chartlake.session import configure
+from chartlake.session import build_session
 from chartlake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import AS_IF_HUGE, Snapshot, settings
@@ -26,16 +25,17 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return configure(session)
+    return session
 
 
 @pytest.fixture(scope="session")
