@@ -1,12 +1,13 @@
 """Which conditions a patient is likely to develop next, from those that others with theirs have.
 
 A candidate's score is the sum, over the patient's known codes, of the share of that code's
-holders who have the candidate too. Every candidate is scored. Equal scores go to the commoner
+holders who have the candidate too. The ranking is exact. Equal scores go to the commoner
 code, which also fills the list when few candidates score at all.
 """
 
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from chartlake.session import checkpoint, measured_checkpoint
 # Shares are whole numbers of this unit, so that a score does not depend on the order of summing.
 _SHARE_UNITS = 10**9
 _CELLS_PER_STEP = 2**22
+_LEADING = 32
 
 
 def suggest_conditions(conditions: DataFrame, known_before: date, count: int = 5) -> DataFrame:
@@ -30,10 +32,11 @@ def suggest_conditions(conditions: DataFrame, known_before: date, count: int = 5
     sets = checkpoint(code_sets(known))
     totals, vocabulary_size = measured_checkpoint(holders(sets), F.count("*"))
     both_ways = "stack(2, code_a, code_b, code_b, code_a) AS (code, candidate)"
+    # A code with one holder only points to codes which that same patient has already.
     shares = (
         shared_patients(sets, min_patients=1)
         .selectExpr(both_ways, "pair_patients")
-        .join(totals, "code")
+        .join(totals.where("patients > 1"), "code")
         .selectExpr(
             "code", "candidate", f"bigint({_SHARE_UNITS} * (pair_patients / patients)) AS share"
         )
@@ -89,23 +92,50 @@ def _rank_with_matrix(
 def _rank_with_joins(
     sets: DataFrame, totals: DataFrame, shares: DataFrame, count: int
 ) -> DataFrame:
-    """The same ranking for a vocabulary whose matrix is too large to broadcast."""
-    rarities = totals.selectExpr("code AS candidate", "-patients AS rarity")
-    ranked = with_rank(rarities, [], ["rarity", "candidate"], "place")
-    places = broadcast_if_small(ranked.drop("rarity"))
+    """The same ranking for a vocabulary whose matrix is too large to broadcast.
 
+    A common code has a share for nearly every candidate, so patients are first scored on each
+    code's leading shares alone. That bounds what the other shares could add (Fagin, Lotem and
+    Naor, 2003), and usually leaves a few contenders to be scored in full. A patient for whom it
+    rules nothing out is scored on all shares.
+    """
+    rarities = totals.selectExpr("code AS candidate", "-patients AS rarity")
+    places = broadcast_if_small(with_rank(rarities, [], ["rarity", "candidate"], "place"))
+    known = held_codes(sets)
     # So many of the commonest codes always include `count` that the patient does not have.
     fillers = sets.selectExpr(
         "patient_id", f"explode(sequence(1, size(codes) + {count})) AS place", "0L AS share"
     ).join(places, "place")
-    known = held_codes(sets)
-    votes = known.join(broadcast_if_small(shares.join(places, "candidate")), "code").drop("code")
-    likeliest = Window.partitionBy("patient_id").orderBy(F.desc("score"), "place")
-    return (
-        votes.unionByName(fillers)
-        .groupBy("patient_id", F.col("candidate").alias("code"), "place")
-        .agg(F.sum("share").alias("score"))
-        .join(known, ["patient_id", "code"], "anti")
-        .select("patient_id", F.row_number().over(likeliest).alias("suggestion_rank"), "code")
-        .where(F.col("suggestion_rank") <= count)
+
+    def scores(*votes: DataFrame) -> DataFrame:
+        parts = (part.select("patient_id", "candidate", "share") for part in (fillers, *votes))
+        summed = reduce(DataFrame.union, parts).groupBy("patient_id", "candidate")
+        return summed.agg(F.sum("share").alias("score")).join(
+            known.toDF("patient_id", "candidate"), ["patient_id", "candidate"], "anti"
+        )
+
+    shares = broadcast_if_small(shares)
+    by_strength = shares.withColumn("weakness", -F.col("share"))
+    leading = broadcast_if_small(with_rank(by_strength, ["code"], ["weakness"], "n", _LEADING))
+    slack = (
+        known.join(leading.where(F.col("n") == _LEADING), "code")
+        .groupBy("patient_id")
+        .agg(F.sum("share").alias("slack"))
+    )
+    best_first = Window.partitionBy("patient_id").orderBy(F.desc("score"))
+    all_rows = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    contenders = checkpoint(
+        scores(known.join(leading, "code"))
+        .withColumn("bar", F.nth_value("score", count).over(all_rows))
+        .join(slack, "patient_id", "left")
+        .fillna(0, ["bar", "slack"])
+        .where("score + slack >= bar")
+    )
+    shortlists, undecided = contenders.where("slack < bar"), contenders.where("slack >= bar")
+    full_scores = scores(
+        known.join(shortlists, "patient_id").join(shares, ["code", "candidate"]),
+        known.join(undecided, "patient_id", "semi").join(shares, "code"),
     )
+    ordered = full_scores.join(places, "candidate").withColumn("weakness", -F.col("score"))
+    ranked = with_rank(ordered, ["patient_id"], ["weakness", "place"], "n", count)
+    return ranked.selectExpr("patient_id", "int(n) AS suggestion_rank", "candidate AS code")

@@ -13,6 +13,7 @@ from chartlake.models.patient_scores import imputed_pressure, mortality_scores
 from chartlake.models.phenotypes import phenotypes
 from chartlake.queries import AS_OF
 from tests.support import (
+    AS_IF_HUGE,
     assert_same_rows,
     code_sets,
     column,
@@ -20,6 +21,7 @@ from tests.support import (
     frame_of_code_sets,
     is_test_patient,
     rows_of,
+    settings,
     utc,
 )
 
@@ -152,6 +154,13 @@ def test_suggestions_are_the_best_scoring_candidates(snapshot):
         assert [scores[code] for code in suggested[patient]] == pytest.approx(best, abs=1e-6)
 
 
+def test_suggestions_are_the_same_without_the_matrix(spark, open_snapshot):
+    snapshot = open_snapshot("sf0.01")
+    with_matrix = snapshot.query("next_condition_model")
+    with settings(spark, AS_IF_HUGE):
+        assert_same_rows(snapshot.query("next_condition_model"), with_matrix)
+
+
 def test_suggestions_foresee_held_out_conditions(spark):
     # Ten families of six codes. Every two codes of a family are followed by each of the others.
     orders = list(permutations("abcdef", 3))
