@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from chartlake.plans import ingest, ledger, load, maintenance, reports
 from chartlake.queries.catalog import QUERIES
 from chartlake.session import build_session
 from chartlake.sources.dataset import spread
+from chartlake.sources.json_lines import stage_json_lines
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming.catalog import STREAM_JOBS, build_job
 
@@ -51,8 +53,9 @@ def _staged(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load the valid batches of a Parquet table of staged records."""
-    records = load.stamped_batches(_staged(spark, options), ledger.now())
+    """Load the valid batches of a Parquet table of staged records, or of JSON-lines files."""
+    staged = stage_json_lines(spark, options.staged) if options.lines else _staged(spark, options)
+    records = load.stamped_batches(staged, ledger.now())
     loads = load.load_tables(Warehouse(spark, options.destination), records, options.mode)
     print(json.dumps({table: result._asdict() for table, result in loads.items()}))
 
@@ -183,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = command(_load, stored)
     loading.add_argument("staged")
+    loading.add_argument("--lines", action="store_true", help="read <staged>/<table>/ as text")
     loading.add_argument("--mode", choices=[m.value for m in load.WriteMode], default="append")
 
     merging = command(_merge, stored)
@@ -214,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a run failed or a load was refused."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chartlake").setLevel(logging.INFO)
     try:
         result = options.handler(build_session(), options)
     except (ingest.RunFailedError, load.TableNotEmptyError) as error:

@@ -107,7 +107,10 @@ def _load(warehouse: Warehouse, files: DataFrame, started: DataFrame) -> None:
         records = {t: accepted.selectExpr("run_id", f"inline({t})") for t in schemas.CLINICAL}
         stamped = stamp_lineage(records, F.col("run_id"), ledger.now())
         warehouse.append(stamped | {"quarantine": by_file.where("reason IS NOT NULL")})
+    _finish(warehouse, started, totals)
 
+
+def _finish(warehouse: Warehouse, started: DataFrame, totals: DataFrame) -> None:
     # A delivery without a single bundle has no totals, and still ends in success.
     ended = started.select("run_id", "started_at").join(totals, "run_id", "left")
     ledger.complete_runs(warehouse, runs.completions_from_totals(ended))

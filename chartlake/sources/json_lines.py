@@ -1,6 +1,7 @@
 """Newline-delimited JSON that loads back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default time format would cut microseconds down to milliseconds.
@@ -19,3 +20,17 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read such a folder, failing on any line that does not fit `schema`."""
     return spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").json(folder)
+
+
+def stage_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files in `<folder>/<table>/` as staged records, a batch per file.
+
+    Unlike `read_json_lines` this trusts nothing, and leaves each line to be validated.
+    """
+    lines = spark.read.text(f"{folder.rstrip('/')}/*").where("trim(value) <> ''")
+    return lines.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.expr("shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS batch_id"),
+        F.expr("split_part(_metadata.file_path, '/', -2) AS table_name"),
+        F.col("value").alias("payload"),
+    )

@@ -11,9 +11,10 @@ and are left to the store's retention policy.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from chartlake.session import local_rows
 from chartlake.sources.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 VERSIONS = "versions"
 
 # The folder name that Spark uses for a partition value of empty text.
@@ -56,14 +59,23 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """A table at `path`, optionally partitioned by a text column that is never null."""
+    """A table at `path`, optionally partitioned by a text column that is never null.
+
+    The files of a partition are sorted by `sort_by`, so that filters on it skip most pages.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
@@ -138,16 +150,18 @@ class Table:
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        write = f"write=w{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"Rows for {self._folder.path} lack the columns {sorted(missing)}")
+        rows, write, written = rows.to(self.schema), f"write=w{uuid.uuid4().hex}", Observation()
         if self.partition_by:
             # Gives few, well-sized files per partition, and splits a partition that is large.
             rows = rows.hint("rebalance", self.partition_by)
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(
-            f"{self._folder.path}/data/{write}", partitionBy=self.partition_by
-        )
+        rows = rows.observe(written, F.expr("count(*) AS row_count"))
+        if self.partition_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        rows.write.parquet(f"{self._folder.path}/data/{write}", partitionBy=self.partition_by)
         count = written.get["row_count"]
+        _log.info("Wrote %d rows for %s", count, self._folder.path)
         return (self._folders_of(write) if count else []), count
 
     def _folders_of(self, write: str) -> list[str]:

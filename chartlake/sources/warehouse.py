@@ -12,6 +12,7 @@ from chartlake.sources.storage import Folder
 from chartlake.sources.table import VERSIONS, Table
 
 _SCHEMAS = schemas.INPUTS | {"qc_summary": schemas.QC_SUMMARY, "quarantine": schemas.QUARANTINE}
+_USUAL_FILTERS = {"conditions": ("clinical_status",), "observations": ("category", "code")}
 
 
 class Warehouse:
@@ -30,9 +31,10 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A standard table by name, or any other table given its schema."""
-        partition_by = "run_id" if name in schemas.CLINICAL else None
-        schema = _SCHEMAS[name] if schema is None else schema
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        path, schema = f"{self.root}/{name}", _SCHEMAS[name] if schema is None else schema
+        if name in schemas.CLINICAL:
+            return Table(self.spark, path, schema, "run_id", _USUAL_FILTERS.get(name, ()))
+        return Table(self.spark, path, schema)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -70,6 +70,11 @@ def test_load_merge_and_export(run, warehouse, tmp_path):
     run("export", tmp_path / "export")
     assert any('"fix"' in file.read_text() for file in tmp_path.glob("export/patients/*.json"))
 
+    # A deliberately broken file is refused as a batch of its own.
+    (tmp_path / "export/patients/broken.json").write_text('{"patient_id": "b"}\n{"patient_id"\n')
+    run("load", tmp_path / "export", "--lines")
+    assert column(warehouse["patients"], "patient_id") == ["a", "a"]
+
 
 def test_the_source_is_required(run):
     with pytest.raises(SystemExit):

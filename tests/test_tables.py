@@ -37,6 +37,24 @@ def test_a_filter_on_the_partition_column_prunes_folders(spark, table, capsys):
     assert "PartitionFilters: [" in capsys.readouterr().out
 
 
+def test_files_are_sorted(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by="part", sort_by=["number"])
+    assert table.append(rows(spark, *(("ab"[n % 2], n * 37 % 100) for n in range(100)))) == 100
+    assert [row.number for row in table.read(["a"]).collect()] == list(range(0, 100, 2))
+
+
+def test_rows_that_lack_a_column_are_refused(spark, table):
+    with pytest.raises(ValueError, match="number"):
+        table.append(rows(spark, ("a", 1)).drop("number"))
+
+
+@pytest.mark.parametrize("nothing", ["false", "number < 0"])
+def test_appending_no_rows_adds_no_folder(spark, table, nothing):
+    numbers = spark.range(5).selectExpr("'a' AS part", "int(id) AS number")
+    assert table.append(numbers.where(nothing)) == 0
+    assert table.version().folders == []
+
+
 def test_a_write_that_fails_changes_nothing(spark, table):
     table.append(rows(spark, ("a", 0), ("b", 1)))
     with pytest.raises(PySparkException):
