@@ -114,6 +114,13 @@ def quality_rows(metrics: DataFrame) -> DataFrame:
     return filled.withColumns(rates).selectExpr(*schemas.QC_SUMMARY.names)
 
 
+def quality_at_end(totals: DataFrame, ended_at: datetime) -> DataFrame:
+    """The quality rows of runs that end now, given their totals and `started_at`."""
+    duration = F.expr("(unix_micros(created_at) - unix_micros(started_at)) / 1e6")
+    timed = totals.withColumn("created_at", F.lit(ended_at))
+    return quality_rows(timed.withColumn("processing_duration_seconds", duration))
+
+
 def run_outcomes(ledger: DataFrame, quality: DataFrame) -> DataFrame:
     """Each run's ledger row beside its quality figures, which only successful runs have."""
     return ledger.join(quality.drop("files_processed"), "run_id", "left").selectExpr(

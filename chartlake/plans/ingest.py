@@ -114,15 +114,8 @@ def _finish(warehouse: Warehouse, started: DataFrame, totals: DataFrame) -> None
     # A delivery without a single bundle has no totals, and still ends in success.
     ended = started.select("run_id", "started_at").join(totals, "run_id", "left")
     ledger.complete_runs(warehouse, runs.completions_from_totals(ended))
-    metrics = (
-        ended.where("violation IS NULL")
-        .withColumn("created_at", F.lit(ledger.now()))
-        .withColumn(
-            "processing_duration_seconds",
-            F.expr("(unix_micros(created_at) - unix_micros(started_at)) / 1e6"),
-        )
-    )
-    warehouse.table("qc_summary").append(runs.quality_rows(metrics))
+    quality = runs.quality_at_end(ended.where("violation IS NULL"), ledger.now())
+    warehouse.table("qc_summary").append(quality)
 
 
 def _outcomes(warehouse: Warehouse, started: DataFrame) -> DataFrame:

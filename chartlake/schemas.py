@@ -110,6 +110,7 @@ QC_SUMMARY = schema(
     records_per_second=DOUBLE,
 )
 QUARANTINE = schema(object_name=TEXT, source_prefix=TEXT, reason=TEXT, content=TEXT, run_id=TEXT)
+FILE_OUTCOMES = schema(object_name=TEXT, outcome=TEXT, run_id=TEXT)
 
 BUNDLE_FILES = schema(object_name=TEXT, source_prefix=TEXT, uploaded_at=TIME, content=TEXT)
 STAGED_RECORDS = schema(record_id=LONG, batch_id=LONG, table_name=TEXT, payload=TEXT)

@@ -1,12 +1,15 @@
 """Streaming jobs over arriving bundle files."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import runs
 from chartlake.operators.bundles import parse_bundles
-from chartlake.operators.record_sets import stamp_lineage
+from chartlake.operators.record_sets import RecordSet, stamp_lineage
 from chartlake.plans.ingest import parsed_once
 from chartlake.plans.ledger import now
 from chartlake.session import in_parallel
@@ -14,7 +17,11 @@ from chartlake.sources.table import Batch, Table
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming.jobs import StreamJob, for_each_batch, keep_current
 
-FILE_OUTCOMES = schemas.schema(object_name=schemas.TEXT, outcome=schemas.TEXT, run_id=schemas.TEXT)
+# Stored records also name their file, and every file gets a row that says what became of it.
+_SCHEMAS = {
+    name: schemas.schema(schema, source_file=schemas.TEXT)
+    for name, schema in schemas.CLINICAL.items()
+} | {"file_outcomes": schemas.FILE_OUTCOMES}
 
 _OUTCOME = """CASE
     WHEN reason IS NOT NULL THEN 'failed'
@@ -23,63 +30,75 @@ _OUTCOME = """CASE
 
 
 def ingest_bundles(warehouse: Warehouse, files: DataFrame) -> StreamJob:
-    """Load each arriving file exactly once, as one run per micro-batch.
+    """Load each arriving file exactly once, as one tracked run per micro-batch.
 
     A stream cannot fail a whole delivery, so a file with an invalid record is `rejected` alone.
-    It is quarantined like a file that `failed` to parse. Stored records name their `source_file`.
+    It is quarantined like a file that `failed` to parse.
     """
-    tables = {
-        name: warehouse.table(name, schemas.schema(schema, source_file=schemas.TEXT))
-        for name, schema in schemas.CLINICAL.items()
-    }
-    tables["quarantine"] = warehouse.table("quarantine")
-    tables["file_outcomes"] = warehouse.table("file_outcomes", FILE_OUTCOMES)
-
-    def load(arrived: DataFrame, batch: Batch) -> None:
-        _load_batch(tables, warehouse.table("load_runs"), arrived, batch)
-
-    def rows_per_file() -> DataFrame:
-        clinical = {name: tables[name].read() for name in schemas.CLINICAL}
-        stored = runs.stored_rows(clinical, "source_file")
-        return (
-            tables["file_outcomes"]
-            .read()
-            .join(stored.withColumnRenamed("source_file", "object_name"), "object_name", "left")
-            .selectExpr(
-                "object_name",
-                "outcome",
-                *(f"coalesce({name}, 0) AS {name.removesuffix('s')}_rows" for name in clinical),
-            )
-        )
+    writer = for_each_batch(files, warehouse, "ingest_bundles", partial(_load_batch, warehouse))
+    return StreamJob(writer, partial(_rows_per_file, warehouse))
+
 
-    return StreamJob(for_each_batch(files, warehouse, "ingest_bundles", load), rows_per_file)
+def _table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(name, _SCHEMAS.get(name))
 
 
-def _load_batch(tables: dict[str, Table], ledger: Table, files: DataFrame, batch: Batch) -> None:
+def _append_once(warehouse: Warehouse, rows: RecordSet, batch: Batch) -> None:
+    def append(name: str) -> int:
+        return _table(warehouse, name).append(rows[name], batch)
+
+    in_parallel(warehouse.spark, append, rows)
+
+
+def _load_batch(warehouse: Warehouse, files: DataFrame, batch: Batch) -> None:
     # The id must not change when a half-written batch comes again.
     run_id, started_at = f"stream_{batch.stream[:8]}_{batch.number}", now()
     with parsed_once(files) as parsed:
-        judged = parsed.withColumns({"outcome": F.expr(_OUTCOME), "run_id": F.lit(run_id)})
-        loaded = judged.where("outcome = 'loaded'")
+        sorted_out = parsed.withColumns({"outcome": F.expr(_OUTCOME), "run_id": F.lit(run_id)})
+        loaded = sorted_out.where("outcome = 'loaded'")
         records = {
             name: loaded.selectExpr("object_name AS source_file", f"inline({name})")
             for name in schemas.CLINICAL
         }
-        set_aside = judged.where("outcome <> 'loaded'")
+        set_aside = sorted_out.where("outcome <> 'loaded'")
         rows = stamp_lineage(records, run_id, started_at) | {
             "quarantine": set_aside.withColumn("reason", F.coalesce("reason", "violation")),
-            "file_outcomes": judged,
+            "file_outcomes": sorted_out,
         }
-        in_parallel(files.sparkSession, lambda name: tables[name].append(rows[name], batch), rows)
-        run = loaded.agg(
-            F.lit(run_id).alias("run_id"),
-            F.lit(started_at).alias("started_at"),
-            F.lit(now()).alias("completed_at"),
-            F.lit(runs.SUCCESS).alias("status"),
-            F.count("*").alias("files_processed"),
-            *(F.expr(f"coalesce(sum({name}_count), 0) AS {name}_loaded") for name in records),
-        )
-        ledger.append(run.to(schemas.LOAD_RUNS), batch)
+        _append_once(warehouse, rows, batch)
+        _append_once(warehouse, _run_rows(sorted_out, run_id, started_at), batch)
+
+
+def _run_rows(files: DataFrame, run_id: str, started_at: datetime) -> RecordSet:
+    """The ledger row and the quality row of a micro-batch that has been stored."""
+    loaded = "FILTER (WHERE outcome = 'loaded')"
+    totals = files.agg(
+        F.lit(run_id).alias("run_id"),
+        F.lit(started_at).alias("started_at"),
+        F.expr("count_if(outcome = 'loaded') AS files_processed"),
+        F.expr("count_if(outcome <> 'loaded') AS files_failed"),
+        F.expr(f"min(observation_date_min) {loaded} AS observation_date_min"),
+        F.expr(f"max(observation_date_max) {loaded} AS observation_date_max"),
+        *(F.expr(f"coalesce(sum({t}_count) {loaded}, 0) AS {t}_count") for t in schemas.CLINICAL),
+    )
+    ended_at = now()
+    entry = totals.withColumns({"completed_at": F.lit(ended_at), "status": F.lit(runs.SUCCESS)})
+    entry = entry.withColumnsRenamed({f"{t}_count": f"{t}_loaded" for t in schemas.CLINICAL})
+    return {
+        "load_runs": entry.to(schemas.LOAD_RUNS),
+        "qc_summary": runs.quality_at_end(totals, ended_at),
+    }
+
+
+def _rows_per_file(warehouse: Warehouse) -> DataFrame:
+    clinical = {name: _table(warehouse, name).read() for name in schemas.CLINICAL}
+    stored = runs.stored_rows(clinical, "source_file")
+    outcomes = _table(warehouse, "file_outcomes").read()
+    return outcomes.join(stored, F.expr("object_name = source_file"), "left").selectExpr(
+        "object_name",
+        "outcome",
+        *(f"coalesce({name}, 0) AS {name.removesuffix('s')}_rows" for name in clinical),
+    )
 
 
 def ingest_quality(warehouse: Warehouse, files: DataFrame) -> StreamJob:

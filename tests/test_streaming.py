@@ -46,7 +46,8 @@ def crash(arrive):
             if after_column in table.schema.names:
                 raise OSError("executor lost")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        dies = pytest.raises(StreamingQueryException, match="executor lost")
+        with pytest.MonkeyPatch.context() as patch, dies:
             patch.setattr(Table, "append", append_and_die)
             arrive(job_name, **tables)
 
@@ -126,6 +127,7 @@ def test_files_load_once_in_spite_of_a_crash(warehouse, arrive, crash):
     assert sorted(row["content"] for row in quarantined if row["reason"]) == sorted(contents[1:])
     reported = dict(warehouse.ledger().select("run_id", "patients_loaded").collect())
     assert reported == Counter(column(warehouse["patients"], "run_id"))
+    assert sorted(column(warehouse["qc_summary"], "files_failed")) == [0, 2]
 
 
 def test_a_resent_reading_counts_once_even_across_a_crash(arrive, crash):
