@@ -36,8 +36,10 @@ def score_lab_days(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -
     """One row per patient and UTC day with results of two or more tests that have a baseline.
 
     `anomaly_score` puts the `distance` on the scale of a z-score, so that days with different
-    numbers of tests compare. `is_hidden` marks the anomalies in which no single value is an
-    outlier, and `main_code` is the test that agrees least with the rest of its day.
+    numbers of tests compare. `discordance` is the part of the squared distance that is due to the
+    combination: it is positive when the values contradict each other and negative when they bear
+    each other out. `is_hidden` marks the anomalies in which no single value is an outlier, and
+    `main_code` is the test that agrees least with the rest of its day.
     """
     days = checkpoint(_standardised_days(observations, min_rows))
     # The Wilson-Hilferty approximation of a chi-squared variable by a normal one.
@@ -49,6 +51,7 @@ def score_lab_days(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -
         "size(results) AS test_count",
         "array_max(transform(results, r -> abs(r.z))) AS max_abs_z",
         "distance",
+        "aggregate(results, distance * distance, (rest, r) -> rest - r.z * r.z) AS discordance",
         f"{score} AS anomaly_score",
         f"anomaly_score > {ANOMALY_SCORE} AS is_anomaly",
         f"is_anomaly AND max_abs_z <= {OUTLIER_Z} AS is_hidden",

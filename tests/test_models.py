@@ -195,6 +195,7 @@ def test_discordant_but_normal_lab_values_are_found(spark):
     odd = [row for patient, row in scored.items() if patient.startswith("odd")]
     assert all(row["is_hidden"] and row["main_code"] in "AB" for row in odd)
     assert not scored["concordant"]["is_anomaly"]
+    assert scored["concordant"]["discordance"] < 0 < min(row["discordance"] for row in odd)
     assert sum(row["is_anomaly"] for row in scored.values()) - len(odd) < 0.03 * len(days)
 
 
