@@ -1,11 +1,28 @@
 """Every query that plain SQL can state returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from chartlake.queries import catalog
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def results(request):
+    """Runs the selected queries of a snapshot side by side, as one alone leaves the cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = sorted({test.callspec.params["name"] for test in tests})
+
+    @cache
+    def of(snapshot):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(snapshot.query, name) for name in names}
+
+    return of
+
+
 @pytest.mark.parametrize("name", list(filter(catalog.has_sql, catalog.QUERIES)))
-def test_query_matches_its_sql(snapshot, name):
-    assert_same_rows(snapshot.query(name), snapshot.expected(name))
+def test_query_matches_its_sql(snapshot, results, name):
+    assert_same_rows(results(snapshot)[name].result(), snapshot.expected(name))
