@@ -104,16 +104,25 @@ def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return stored, observation.get["measure"]
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, a table has its true size for the planner and can be read by column.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def loop_state(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store what a loop hands to its next pass as a table in the shared folder, and count it.
 
     A checkpoint would inherit Spark's size estimate. Joins multiply estimates, so after a dozen
-    passes the number has millions of digits and planning stalls. A table has its true size.
+    passes the number has millions of digits and planning stalls.
     """
-    spark, written = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "loop")
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+    written = Observation()
+    stored = scratch_table(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
 
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str | StructType) -> DataFrame:
