@@ -24,6 +24,9 @@ SPELLINGS = {
 
 def as_sent(value: JsonValue, kind: DataType) -> str:
     """The text by which a JSON value is judged. Quotes are kept where they make it invalid."""
+    if kind == schemas.DOUBLE:
+        # A number beyond the range of a double reads back as a word, which is no valid spelling.
+        return f"coalesce({value.string}, replace({value.text}, 'Infinity', '1e999'))"
     return value.json if kind == schemas.FLAG else value.text
 
 

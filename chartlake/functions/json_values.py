@@ -7,6 +7,13 @@ text: they run to hundreds of nodes, and a `Column` costs several JVM calls per
 
 from dataclasses import dataclass
 
+# Spark parses no string of more characters, and builds no variant of more bytes.
+LONGEST_STRING = 20_000_000
+LARGEST_VARIANT = 128 * 1024 * 1024
+
+_OMITTED = "[overlong string omitted]"
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -90,11 +97,32 @@ class JsonDocument:
     source: str
     parsed: str = "parsed"
 
+    def _sealed(self, text: str) -> str:
+        return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({self.source})), ']'))"
+
+    def _without_strings_over(self, characters: int) -> str:
+        """The text with every longer string replaced by a note. Malformed strings are left in."""
+        ordinary = rf'(?:[^"]++|"{_STRING_CHARACTER}{{0,{characters}}}+")*+'
+        overlong = rf'\G({ordinary})"{_STRING_CHARACTER}*+"'
+        return f"""regexp_replace({self.source}, r'{overlong}', '$1"{_OMITTED}"')"""
+
     @property
     def parse(self) -> str:
         """The select item that defines the `parsed` column."""
-        wrapped = f"concat('[', {self.source}, ',', string(xxhash64({self.source})), ']')"
-        return f"try_parse_json({wrapped}) AS {self.parsed}"
+        return f"{self._sealed(self.source)} AS {self.parsed}"
+
+    @property
+    def parse_around_attachments(self) -> str:
+        """Like `parse`, but a text beyond Spark's limits is tried without its longest strings."""
+        limits = (LONGEST_STRING // 2, 50_000)
+        shortened = ", ".join(self._sealed(self._without_strings_over(n)) for n in limits)
+        retry = f"if(octet_length({self.source}) > {LONGEST_STRING}, coalesce({shortened}), NULL)"
+        return f"coalesce({self._sealed(self.source)}, {retry}) AS {self.parsed}"
+
+    def lost_a_string(self, value: JsonValue) -> str:
+        """Whether `parse_around_attachments` left out a string within `value`."""
+        is_large = f"octet_length({self.source}) > {LONGEST_STRING}"
+        return f"""({is_large} AND contains({value.json}, '"{_OMITTED}"'))"""
 
     @property
     def root(self) -> JsonValue:

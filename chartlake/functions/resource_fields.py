@@ -87,7 +87,7 @@ def _observation_fields(observation: JsonValue) -> dict[str, str]:
     wording = f"if({string.is_absent}, {answer.text}, {string.text})"
     return _fact_fields(observation, "observation_id") | {
         "category": primary_coding(observation["category"][0])["code"].text,
-        "value_quantity": quantity["value"].text,
+        "value_quantity": as_sent(quantity["value"], schemas.DOUBLE),
         "value_unit": quantity["unit"].text,
         "value_string": f"if({quantity.is_object} OR NOT {quantity.is_absent}, NULL, {wording})",
         "effective_date": observation["effectiveDateTime"].text,

@@ -13,6 +13,8 @@ from chartlake.functions.resource_fields import (
     url_mentions,
 )
 
+_EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+
 
 class Rule(NamedTuple):
     """`holds` tries the usual case first, so a well-formed part costs a single lookup."""
@@ -31,7 +33,7 @@ def _string_or_null(value: JsonValue) -> Rule:
 
 
 def _led_by_object(value: JsonValue) -> Rule:
-    nothing_to_read = f"coalesce({value.text}, '') IN ('', '[]', '{{}}')"
+    nothing_to_read = f"coalesce({value.json}, 'null') IN {_EMPTY_VALUES}"
     return Rule(value, "a list of objects", f"({value[0].is_object} OR {nothing_to_read})")
 
 

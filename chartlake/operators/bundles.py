@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.json_values import JsonDocument, JsonValue, evaluated_once
+from chartlake.functions.json_values import LARGEST_VARIANT, JsonDocument, JsonValue, evaluated_once
 from chartlake.functions.resource_fields import RESOURCE_TYPES
 from chartlake.functions.resource_shapes import shape_problem
 from chartlake.operators.joins import broadcast_if_small
@@ -41,7 +41,7 @@ def describe_documents(files: DataFrame) -> DataFrame:
     """Replace `content` by whether it is one JSON object, its type and its number of entries."""
     others = [column for column in files.columns if column != "content"]
     return (
-        files.selectExpr("*", _BUNDLE.parse)
+        files.selectExpr("*", _BUNDLE.parse_around_attachments)
         .selectExpr("*", f"{_BUNDLE.is_one_object} AS is_json_object")
         .selectExpr(
             *others,
@@ -55,7 +55,8 @@ def describe_documents(files: DataFrame) -> DataFrame:
 def parse_bundles(files: DataFrame) -> DataFrame:
     """The listed files with their `entries`, and the `reason` why a file fails, if it does.
 
-    The file is the unit of failure: one that has a reason has no entries at all.
+    The file is the unit of failure: one that has a reason has no entries at all. Attachments
+    in other resources than patients, conditions and observations may be of any length.
     """
     sent = _ENTRY.read_as("array<struct<fullUrl: binary, resource: variant>>")
     entries = f"""transform({sent}, (e, i) -> named_struct(
@@ -64,17 +65,24 @@ def parse_bundles(files: DataFrame) -> DataFrame:
         'full_url', string(e.fullUrl),
         'resource_type', {JsonValue("e.resource")["resourceType"].text},
         'resource', e.resource))"""
-    problem = shape_problem("e.resource_type", JsonValue("e.resource"))
+    resource = JsonValue("e.resource")
+    problem = f"""if(
+        {_BUNDLE.lost_a_string(resource)} AND {_feeds(*RESOURCE_TYPES)},
+        concat(e.resource_type, ' holds a string that is too long to parse'),
+        {shape_problem("e.resource_type", resource)})"""
+    unread = "read_error" if "read_error" in files.columns else "'file has no content'"
     problems = f"""transform(entries, e -> concat(
         if(e.is_object, {problem}, 'element is not an object'), ' in entry ', e.entry_index))"""
     reason = f"""CASE
-        WHEN content IS NULL THEN 'file cannot be read as UTF-8 text'
+        WHEN content IS NULL THEN {unread}
+        WHEN {_BUNDLE.parsed} IS NULL AND octet_length(content) > {LARGEST_VARIANT}
+            THEN 'content is too large to parse even without attachments, or is not JSON'
         WHEN NOT {_BUNDLE.is_one_object} THEN 'content is not exactly one JSON object'
         WHEN entries IS NULL AND NOT {_ENTRY.is_absent} THEN 'entry is not a list'
         ELSE get(filter({problems}, p -> p IS NOT NULL), 0) END"""
     return (
         listed(files)
-        .selectExpr("*", _BUNDLE.parse)
+        .selectExpr("*", _BUNDLE.parse_around_attachments)
         .selectExpr("*", f"{entries} AS entries")
         .selectExpr("*", evaluated_once(reason, "reason"))
         .selectExpr(
@@ -85,10 +93,14 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     )
 
 
+def _feeds(*tables: str) -> str:
+    types = ", ".join(f"'{RESOURCE_TYPES[table]}'" for table in tables)
+    return f"e.resource_type IN ({types})"
+
+
 def entries_of(*tables: str) -> str:
     """SQL for those of a parsed file's `entries` that feed the given tables."""
-    types = ", ".join(f"'{RESOURCE_TYPES[table]}'" for table in tables)
-    return f"filter(entries, e -> e.resource_type IN ({types}))"
+    return f"filter(entries, e -> {_feeds(*tables)})"
 
 
 def failed_files(files: DataFrame) -> DataFrame:
@@ -143,7 +155,7 @@ def field_census(files: DataFrame) -> DataFrame:
             {JsonValue("f.value").type_name} AS json_type))))"""
     return (
         listed(files)
-        .selectExpr("content", _BUNDLE.parse)
+        .selectExpr("content", _BUNDLE.parse_around_attachments)
         .selectExpr(evaluated_once(f"if({_BUNDLE.is_one_object}, {shapes}, NULL)", "shapes"))
         .selectExpr("stack(2, false, shapes, true, array_distinct(shapes)) AS (per_file, shapes)")
         .selectExpr("per_file", "inline(shapes)")

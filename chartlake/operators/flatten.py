@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -98,36 +98,33 @@ def resolve_subjects(files: DataFrame) -> DataFrame:
     """Find each fact's real patient id, where plain flattening would leave an orphan.
 
     A subject may be the `fullUrl` of a Patient in the same file, a temporary id, or a path with
-    a version suffix. Only ids are shuffled, and no group is larger than one file.
+    a version suffix. Each file is resolved within its own row, so nothing is shuffled.
     """
-    subject = _RESOURCE["subject"]["reference"].text
-    entries = resources(files, *schemas.CLINICAL).selectExpr(
-        *_ENTRY_KEY,
-        "resource_type",
-        "resource_type = 'Patient' AS is_patient",
-        f"if(resource_type = 'Patient', {_RESOURCE['id'].text}, NULL) AS own_id",
-        f"if(resource_type = 'Patient', full_url, {subject}) AS reference",
-    )
-    first_patient = F.min(F.expr("if(is_patient, struct(entry_index, own_id), NULL)"))
-    resolved_by = f"""CASE
-        WHEN reference IS NULL THEN 'missing'
-        WHEN target IS NOT NULL THEN 'full_url'
-        WHEN startswith(reference, '{TEMPORARY_ID_PREFIX}') THEN 'urn'
-        ELSE 'path' END"""
-    patient_id = f"""CASE
-        WHEN is_patient THEN own_id
-        WHEN resolved_by = 'full_url' THEN target.own_id
-        WHEN resolved_by = 'urn' THEN substring(reference, {len(TEMPORARY_ID_PREFIX) + 1})
-        ELSE substring_index(substring_index(reference, '/_history/', 1), '/', -1) END"""
-    known = F.expr("bool_or(is_patient AND patient_id IS NOT NULL)")
+    resource = JsonValue("e.resource")
+    patient = f"e -> struct(e.full_url AS url, {resource['id'].text} AS id)"
+    fact = f"""e -> struct(e.entry_index AS entry_index, e.resource_type AS resource_type,
+        {resource["subject"]["reference"].text} AS reference)"""
+    resolution = f"""f -> CASE
+        WHEN f.reference IS NULL THEN struct('missing', string(NULL))
+        WHEN array_contains(urls, f.reference)
+            THEN struct('full_url', ids[int(array_position(urls, f.reference)) - 1])
+        WHEN startswith(f.reference, '{TEMPORARY_ID_PREFIX}')
+            THEN struct('urn', substring(f.reference, {len(TEMPORARY_ID_PREFIX) + 1}))
+        ELSE struct('path', substring_index(substring_index(f.reference, '/_history/', 1), '/', -1))
+        END"""
+    resolved = """(f, found) -> struct(f, found.col1 AS resolved_by, found.col2 AS patient_id,
+        coalesce(array_contains(ids, found.col2), false) AS in_file)"""
     return (
-        entries.repartition("object_name")
-        .withColumn("target", first_patient.over(Window.partitionBy("object_name", "reference")))
-        .withColumn("resolved_by", F.expr(resolved_by))
-        .withColumn("patient_id", F.expr(patient_id))
-        .withColumn("in_file", known.over(Window.partitionBy("object_name", "patient_id")))
-        .where("NOT is_patient")
-        .select(*_ENTRY_KEY, "resource_type", "reference", "resolved_by", "patient_id", "in_file")
+        parse_bundles(files)
+        .selectExpr(
+            "object_name",
+            f"transform({entries_of('conditions', 'observations')}, {fact}) AS facts",
+            f"transform({entries_of('patients')}, {patient}) AS patients",
+        )
+        # The generator keeps Spark from gathering the patients again for every fact.
+        .selectExpr("*", "inline(array(struct(patients.url, patients.id))) AS (urls, ids)")
+        .selectExpr("*", f"inline(zip_with(facts, transform(facts, {resolution}), {resolved}))")
+        .select("object_name", "f.*", "resolved_by", "patient_id", "in_file")
     )
 
 

@@ -116,7 +116,7 @@ def _extension_kind(extension):
 _SHAPES = {
     "object": lambda v: isinstance(v, dict),
     "objects": lambda v: isinstance(v, list) and all(isinstance(item, dict) for item in v),
-    "list": lambda v: v in (None, [], {}, "") or isinstance(at(v, "0"), dict),
+    "list": lambda v: not v or isinstance(at(v, "0"), dict),
     "string": lambda v: isinstance(v, str),
     "text": lambda v: v is None or isinstance(v, str),
 }

@@ -186,6 +186,49 @@ def test_one_bad_entry_fails_the_file_and_is_named(spark):
     assert flatten.flatten_patients(files).isEmpty()
 
 
+def test_only_empty_values_can_stand_in_for_a_list(spark):
+    empty, other = [None, False, 0, 0.0, -0.0, "", [], {}], ["[]", "{}", "0", "false", True, 1, [0]]
+    values = empty + other
+    contents = [bundle(PATIENT | {"address": value}) for value in values]
+    contents += [bundle(OBSERVATION | {"category": value}) for value in values]
+    contents += [bundle(CONDITION | {"code": {"coding": value}}) for value in values]
+    reasons = column(bundles.parse_bundles(files_of(spark, *contents)).drop("entries"), "reason")
+    assert list(map(bool, reasons)) == ([False] * len(empty) + [True] * len(other)) * 3
+
+
+def test_documents_are_described(spark):
+    described = {
+        ' {"resourceType": "A", "resourceType": "B", "entry": [1, {}]}\n': (True, "B", 2),
+        '{"resourceType": 1, "entry": {}}': (True, None, None),
+        '{"entry": []} and more': (False, None, None),
+        "[{}]": (False, None, None),
+        "": (False, None, None),
+    }
+    result = bundles.describe_documents(files_of(spark, *described).select("content"))
+    assert result.collect() == list(described.values())
+
+
+def test_a_huge_attachment_does_not_cost_a_bundle_its_records(spark):
+    # "@" stands for 25 million characters. The later files are deliberately broken.
+    valid = bundle({"resourceType": "Binary", "id": 'a"\\', "data": '@\n"é'}, PATIENT)
+    expected = {
+        valid: (True, None),
+        bundle(OBSERVATION | {"note": "@"}): (
+            True,
+            "Observation holds a string that is too long to parse in entry 0",
+        ),
+        f"{valid}]": (False, "content is not exactly one JSON object"),
+        valid.replace("@", "@\\x"): (False, "content is not exactly one JSON object"),
+    }
+    blown_up = "replace(content, '@', repeat(left(object_name, 1), 25000000)) AS content"
+    files = files_of(spark, *expected).repartition(4).selectExpr("object_name", blown_up)
+    patients = f"size({bundles.entries_of('patients')})"
+    parsed = bundles.parse_bundles(files).selectExpr("object_name", "reason", patients)
+    described, parsed = (sorted(r.collect()) for r in (bundles.describe_documents(files), parsed))
+    assert [(d[1], p[1]) for d, p in zip(described, parsed)] == list(expected.values())
+    assert (described[0].entry_count, parsed[0][2]) == (2, 1)
+
+
 def test_choices_go_by_key_presence(spark):
     died = PATIENT | {"deceasedDateTime": None, "deceasedBoolean": False}
     files = files_of(spark, bundle(died, OBSERVATION | {"valueQuantity": {}}))
