@@ -20,21 +20,23 @@ from chartlake.operators.joins import broadcast_if_small, join_groups
 from chartlake.operators.timelines import current_readings
 from chartlake.session import checkpoint
 
-# The model is sparse: beyond this many pairs of tests, the weakest correlations count as 0.
-MAX_CORRELATIONS = 1_000_000
 # The score that one ordinary day in a hundred exceeds.
 ANOMALY_SCORE = 2.326
 
 _NORMAL_QUARTILE_RANGE = 1.349
-_TRAINING_Z_LIMIT = 4.0
 _SHRINKAGE_DAYS = 20
 _MIN_EIGENVALUE = 0.02
 _CELLS_PER_STEP = 2**20
 
 
-def score_lab_days(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -> DataFrame:
+def score_lab_days(
+    observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS, training_z: float = 4.0
+) -> DataFrame:
     """One row per patient and UTC day with results of two or more tests that have a baseline.
 
+    A test has one if it was taken on `min_rows` patient days and is not constant. Results beyond
+    `training_z` deviations are scored, but the correlations are not learned from them.
+
     `anomaly_score` puts the `distance` on the scale of a z-score, so that days with different
     numbers of tests compare. `discordance` is the part of the squared distance that is due to the
     combination: it is positive when the values contradict each other and negative when they bear
@@ -45,7 +47,7 @@ def score_lab_days(observations: DataFrame, min_rows: int = MIN_BASELINE_ROWS) -
     # The Wilson-Hilferty approximation of a chi-squared variable by a normal one.
     spread = "2 / (9 * test_count)"
     score = f"(cbrt(distance * distance / test_count) - 1 + {spread}) / sqrt({spread})"
-    return _with_distance(days, _correlations(days)).selectExpr(
+    return _with_distance(_with_panel_correlations(days, training_z)).selectExpr(
         "patient_id",
         "day",
         "size(results) AS test_count",
@@ -68,9 +70,19 @@ def _standardised_days(observations: DataFrame, min_rows: int) -> DataFrame:
     )
     scales = (
         daily.groupBy(*test)
-        .agg(F.count("*").alias("days"), F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("q"))
-        .where(f"days >= {min_rows} AND q[0] < q[2]")
-        .selectExpr(*test, "q[1] AS centre", f"(q[2] - q[0]) / {_NORMAL_QUARTILE_RANGE} AS scale")
+        .agg(
+            F.count("*").alias("days"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("q"),
+            F.avg("value").alias("mean"),
+            F.expr("if(min(value) < max(value), stddev(value), 0) AS deviation"),
+        )
+        .where(f"days >= {min_rows} AND deviation > 0")
+        # The quartiles of a test that mostly gives one value say nothing about its spread.
+        .selectExpr(
+            *test,
+            "if(q[0] < q[2], q[1], mean) AS centre",
+            f"if(q[0] < q[2], (q[2] - q[0]) / {_NORMAL_QUARTILE_RANGE}, deviation) AS scale",
+        )
     )
     result = "struct(xxhash64(code, value_unit) AS test, code, (value - centre) / scale AS z)"
     # After averaging, a day has each test once, however often it was measured.
@@ -82,45 +94,48 @@ def _standardised_days(observations: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def _correlations(days: DataFrame) -> pa.Table:
-    """The `correlation` of each `pair` of tests, sorted by pair.
-
-    Gross outliers are kept out of training, and pairs seen on few days are shrunk towards 0.
-    """
-    ordinary = f"filter(results, r -> abs(r.z) <= {_TRAINING_Z_LIMIT}) AS results"
+def _correlations(days: DataFrame, training_z: float) -> DataFrame:
+    """The `correlation` of tests `a` < `b`. Pairs seen on few days are shrunk towards 0."""
+    ordinary = f"filter(results, r -> abs(r.z) <= {training_z}) AS results"
     cosine = "try_divide(ab, sqrt(aa * bb))"
     return (
         tile_cells(days.selectExpr(ordinary), "results")
-        .groupBy(F.expr("a.test ^ b.test AS pair"))
+        .groupBy(F.expr("struct(a.test AS a, b.test AS b) AS pair"))
         .agg(
             F.expr("sum(copies) AS n"),
             *(F.expr(f"sum(copies * {x}.z * {y}.z) AS {x}{y}") for x, y in ("aa", "ab", "bb")),
         )
-        .selectExpr("pair", f"coalesce({cosine}, 0) * n / (n + {_SHRINKAGE_DAYS}) AS correlation")
-        .orderBy(F.abs("correlation").desc(), "pair")
-        .limit(MAX_CORRELATIONS)
-        .toArrow()
-        .sort_by("pair")
+        .selectExpr("pair.*", f"coalesce({cosine}, 0) * n / (n + {_SHRINKAGE_DAYS}) AS correlation")
     )
 
 
-def _with_distance(days: DataFrame, correlations: pa.Table) -> DataFrame:
-    # A last entry that matches nothing lets every lookup land inside the arrays.
-    model = days.sparkSession.sparkContext.broadcast(
-        (
-            np.append(correlations["pair"].to_numpy(), np.iinfo(np.int64).max),
-            np.append(correlations["correlation"].to_numpy(), 0.0),
-        )
+def _with_panel_correlations(days: DataFrame, training_z: float) -> DataFrame:
+    """Add the `correlations` among each day's tests, as the upper triangle of their matrix.
+
+    They are gathered once per distinct panel of tests. The checkpoint lets adaptive execution
+    split the days of a very common panel.
+    """
+    days = days.withColumn("panel", F.col("results.test"))
+    cells = F.struct("a", "b", F.coalesce("correlation", F.lit(0.0)).alias("value"))
+    triangles = (
+        days.select("panel")
+        .distinct()
+        .selectExpr("panel", "posexplode(panel) AS (row, a)")
+        .selectExpr("panel", "a", "explode(slice(panel, row + 2, size(panel))) AS b")
+        .join(checkpoint(_correlations(days, training_z)), ["a", "b"], "left")
+        .groupBy("panel")
+        .agg(F.sort_array(F.collect_list(cells))["value"].alias("correlations"))
     )
+    return days.join(checkpoint(triangles), "panel").drop("panel")
+
 
+def _with_distance(days: DataFrame) -> DataFrame:
     def measure(alike: pa.RecordBatch, size: int) -> pa.RecordBatch:
         """Score days that all have `size` tests, as one stack of matrices."""
-        results = alike["results"].flatten()
-        tests, z = (results.field(name).to_numpy().reshape(-1, size) for name in ("test", "z"))
-        pairs, values = model.value
-        wanted = tests[:, :, None] ^ tests[:, None, :]
-        at = np.searchsorted(pairs, wanted)
-        matrices = np.where(pairs[at] == wanted, values[at], np.eye(size))
+        z = alike["results"].flatten().field("z").to_numpy().reshape(-1, size)
+        triangles = alike["correlations"].flatten().to_numpy().reshape(len(alike), -1)
+        matrices, (a, b) = np.tile(np.eye(size), (len(alike), 1, 1)), np.triu_indices(size, 1)
+        matrices[:, a, b] = matrices[:, b, a] = triangles
         # Correlations learned pair by pair need not form a positive definite matrix.
         eigenvalues, vectors = np.linalg.eigh(matrices)
         scaled = vectors / np.maximum(eigenvalues, _MIN_EIGENVALUE)[:, None, :]

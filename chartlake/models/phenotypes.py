@@ -10,21 +10,28 @@ from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.selections import active_codes
 from chartlake.session import checkpoint, measured_checkpoint
 
-_WHOLE_VOCABULARY = 2**31 - 1
-_ATTEMPTS = 10
 
-
-def phenotypes(conditions: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+def phenotypes(
+    conditions: DataFrame,
+    segments: int = 6,
+    seed: int = 1,
+    attempts: int = 10,
+    max_codes: int = 1_000_000,
+) -> DataFrame:
     """Each patient's `cluster`, and their `distance` from the mean of its patients.
 
-    Each distinct code set is clustered once, weighted by its patients.
+    Each distinct code set is clustered once, weighted by its patients. It is an error if all
+    `attempts` leave a segment empty, or if there are more than `max_codes` codes, since the
+    centres have a number per code and are sent to every executor.
     """
     patients = checkpoint(code_sets(active_codes(conditions)))
     sets, set_count = measured_checkpoint(
         patients.groupBy("codes").agg(F.count("*").alias("patients")), F.count("*")
     )
     if set_count > 1:
-        clustered = _cluster(sets, min(segments, set_count), seed)
+        clustered = _cluster(
+            _unit_vectors(sets, max_codes), min(segments, set_count), range(seed, seed + attempts)
+        )
     else:
         clustered = sets.withColumn("cluster", F.lit(0))
     return patients.join(broadcast_if_small(_with_distance(clustered)), "codes").selectExpr(
@@ -32,20 +39,24 @@ def phenotypes(conditions: DataFrame, segments: int = 6, seed: int = 1) -> DataF
     )
 
 
-def _cluster(sets: DataFrame, segments: int, seed: int) -> DataFrame:
-    encoder = CountVectorizer(inputCol="codes", outputCol="ones", vocabSize=_WHOLE_VOCABULARY)
-    scaler = Normalizer(inputCol="ones", outputCol="features")
-    vectors = scaler.transform(encoder.fit(sets).transform(sets))
+def _unit_vectors(sets: DataFrame, max_codes: int) -> DataFrame:
+    encoder = CountVectorizer(inputCol="codes", outputCol="ones", vocabSize=max_codes + 1).fit(sets)
+    if len(encoder.vocabulary) > max_codes:
+        raise ValueError(f"There are more than {max_codes} active codes.")
+    return Normalizer(inputCol="ones", outputCol="features").transform(encoder.transform(sets))
+
+
+def _cluster(vectors: DataFrame, segments: int, seeds: range) -> DataFrame:
     kmeans = KMeans(k=segments, weightCol="patients", predictionCol="cluster", maxIter=100)
     # K-means can, rarely, end with an empty cluster. Another start then helps.
-    for attempt in range(_ATTEMPTS):
-        assigned = kmeans.setSeed(seed + attempt).fit(vectors).transform(vectors)
+    for seed in seeds:
+        assigned = kmeans.setSeed(seed).fit(vectors).transform(vectors)
         clustered, used = measured_checkpoint(
             assigned.select("codes", "patients", "cluster"), F.size(F.collect_set("cluster"))
         )
         if used == segments:
-            break
-    return clustered
+            return clustered
+    raise RuntimeError(f"K-means left a segment empty in each of {len(seeds)} attempts.")
 
 
 def _with_distance(clustered: DataFrame) -> DataFrame:

@@ -199,7 +199,26 @@ def test_discordant_but_normal_lab_values_are_found(spark):
     assert sum(row["is_anomaly"] for row in scored.values()) - len(odd) < 0.03 * len(days)
 
 
+def test_a_test_that_is_mostly_zero_is_scored_and_a_constant_one_is_not(spark):
+    rows = [
+        {"patient_id": str(n), "code": code, "value_quantity": float(value)}
+        | {"category": "laboratory", "effective_date": utc(2024, 1, 1)}
+        for n in range(500)
+        for code, value in {"usual": n % 17, "sparse": n * (n % 5 == 0), "constant": 0.1}.items()
+    ]
+    assert column(score_lab_days(frame(spark, "observations", rows)), "test_count") == [2] * 500
+
+
 def test_every_lab_day_gets_a_finite_score(snapshot):
+    expected = snapshot.sql(
+        """SELECT patient_id, day, count(*) AS test_count FROM (
+            SELECT * FROM (
+                SELECT patient_id, effective_date::DATE AS day, code, value_unit, avg(value) AS mean
+                FROM current_readings WHERE category = 'laboratory' GROUP BY ALL)
+            WINDOW test AS (PARTITION BY code, value_unit)
+            QUALIFY count(*) OVER test >= 50 AND min(mean) OVER test < max(mean) OVER test)
+        GROUP BY ALL HAVING test_count > 1"""
+    )
     rows = snapshot.query("multivariate_lab_anomalies")
-    assert len({(row["patient_id"], row["day"]) for row in rows}) == len(rows)
-    assert all(np.isfinite(row["anomaly_score"]) and row["test_count"] > 1 for row in rows)
+    assert_same_rows([dict(list(row.items())[:3]) for row in rows], expected)
+    assert all(np.isfinite(row["anomaly_score"]) for row in rows)
