@@ -1,136 +1,106 @@
 """Families of conditions: groups of codes that maximise the modularity of the comorbidity graph.
 
-Counting the edges is the part that grows with the patients. The graph itself has a node per code.
-Spark merges its nodes in parallel until at most `max_groups` can still gain from a merger, and
-the last, sequential mergers are worked out on a matrix of that bounded size.
+This is the Louvain method (Blondel et al., 2008) as joins and aggregates. All nodes look for a
+better family at once, and a random half of them move, so that neighbours do not swap for ever.
+When moves stop paying, each family is contracted into a node and the search goes on between those.
+Several such trials share the same Spark jobs, and the best outcome is kept.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.operators.comorbidity import MIN_SHARED_PATIENTS, code_sets, shared_patients
 from chartlake.operators.selections import active_codes
-from chartlake.session import checkpoint, local_rows, loop_state, measured_checkpoint
-
-MAX_MATRIX_GROUPS = 1000
-_MIN_GAIN = 1e-12
+from chartlake.session import scratch_table
 
 
 def comorbidity_communities(
     conditions: DataFrame,
     min_patients: int = MIN_SHARED_PATIENTS,
-    max_groups: int = MAX_MATRIX_GROUPS,
+    trials: int = 4,
+    tolerance: float = 0.002,
 ) -> DataFrame:
-    """Each code that has an edge, with its `strength` and the least code of its `community`."""
-    pairs = shared_patients(code_sets(active_codes(conditions)), min_patients)
-    links, total = measured_checkpoint(
-        pairs.selectExpr(
+    """Each code that has an edge, with its `strength` and the least code of its `community`.
+
+    The search ends when all possible moves together would add less modularity than `tolerance`.
+    """
+    edges = scratch_table(
+        shared_patients(code_sets(active_codes(conditions)), min_patients).selectExpr(
             "stack(2, code_a, code_b, code_b, code_a) AS (a, b)", "pair_patients AS weight"
-        ),
-        F.sum("weight"),
+        )
     )
-    members = (
-        links.groupBy(F.col("a").alias("code"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("family", F.col("code"))
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    codes = edges.groupBy(F.col("a").alias("code")).agg(F.sum("weight").alias("strength"))
+
+    # A node is named by its trial and a code, so the trials are disjoint parts of one graph.
+    trial = f"explode(sequence(1, {trials})) AS trial"
+    node = "struct(trial, {} AS code) AS {}".format
+    members = codes.selectExpr("*", trial).selectExpr(*codes.columns, node("code", "node"))
+    links = edges.selectExpr("*", trial).selectExpr(
+        node("a", "a"), node("b", "b"), f"weight / {total} AS weight"
     )
-    for attempt in count():
-        strengths = members.groupBy("family").agg(F.sum("strength").alias("strength"))
-        offers = _gainful_links(links, strengths, total or 1)
-        open_families, open_count = measured_checkpoint(
-            offers.selectExpr("a AS family", "strength_a AS strength").distinct(), F.count("*")
-        )
-        if open_count <= max_groups:
-            break
-        mergers = checkpoint(_parallel_mergers(offers, seed=attempt))
-        members, _ = loop_state(_renamed(members, "family", mergers))
-        merged_links = _renamed(_renamed(links, "a", mergers), "b", mergers).where("a <> b")
-        links, _ = loop_state(merged_links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    seeds, moved = count(), True
+    while moved:
+        families, moved = _move_nodes(links, seeds, trials * tolerance)
+        members = _renamed(members, "node", families)
+        contracted = _renamed(_renamed(links, "a", families), "b", families)
+        links = scratch_table(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
-    if open_count:
-        members = _renamed(members, "family", _final_mergers(links, open_families, total))
-    names = members.groupBy("family").agg(F.min("code").alias("community"))
-    return members.join(names, "family").select("code", "strength", "community")
+    members = members.where(F.col("node.trial") == _best_trial(links).scalar())
+    names = members.groupBy("node").agg(F.min("code").alias("community"))
+    return members.join(names, "node").select("code", "strength", "community")
 
 
-def _gainful_links(links: DataFrame, strengths: DataFrame, total: int) -> DataFrame:
-    """The links whose merger raises modularity. A family that has none never will."""
-    return (
-        links.join(strengths.toDF("a", "strength_a"), "a")
-        .join(strengths.toDF("b", "strength_b"), "b")
-        .withColumn("gain", F.expr(f"weight - strength_a / {total} * strength_b"))
-        .where("gain > 0")
+def _move_nodes(links: DataFrame, seeds: Iterator[int], enough: float) -> tuple[DataFrame, bool]:
+    """The `family` of each `node` once moves stop paying, and whether any paid at all."""
+    nodes = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("share"))
+    nodes, moved = nodes.withColumn("family", F.col("node")), False
+    while True:
+        offered = Observation()
+        offers = _best_offers(links, nodes).observe(offered, F.sum("gain").alias("gain"))
+        moves = f"gain > 0 AND xxhash64({next(seeds)}, node) < 0"
+        nodes = scratch_table(
+            offers.selectExpr("node", "share", f"if({moves}, target, family) AS family")
+        )
+        if (offered.get["gain"] or 0) <= enough:
+            return nodes.select("node", "family"), moved
+        moved = True
+
+
+def _best_offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node, the `target` family that suits it best, and the `gain` of moving there."""
+    to_own_family = nodes.selectExpr("node", "family", "0D")
+    pulls = (
+        _renamed(links.where("a <> b"), "b", nodes.select("node", "family"))
+        .selectExpr("a AS node", "b AS target", "weight")
+        .union(to_own_family)
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-
-
-def _parallel_mergers(offers: DataFrame, seed: int) -> DataFrame:
-    """Disjoint mergers: a random half of the families apply, and each other one picks the best."""
-    applications = (
-        offers.where(f"xxhash64({seed}, a) < 0 AND xxhash64({seed}, b) >= 0")
-        .withColumn("fit", F.expr("gain / sqrt(double(strength_a) * strength_b)"))
-        .groupBy("a")
-        .agg(F.expr("max(struct(fit, b)) AS best"))
+    shares = nodes.groupBy(F.col("family").alias("target")).agg(F.sum("share").alias("held"))
+    return (
+        pulls.join(shares, "target")
+        .join(nodes, "node")
+        .withColumn("fit", F.expr("weight - share * (held - if(target = family, share, 0))"))
+        .groupBy("node", "share", "family")
+        .agg(
+            F.expr("max(struct(round(fit, 12) AS fit, target)) AS best"),
+            F.expr("max(round(fit, 12)) FILTER (WHERE target = family) AS at_home"),
+        )
+        .selectExpr("node", "share", "family", "best.target", "2 * (best.fit - at_home) AS gain")
     )
-    accepted = applications.groupBy(F.col("best.b").alias("new"))
-    return accepted.agg(F.expr("max(struct(best.fit, a)).a AS old"))
-
-
-def _renamed(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
-    joined = rows.join(mergers.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
-
-
-def _final_mergers(links: DataFrame, families: DataFrame, total: int) -> DataFrame:
-    strength = families.toPandas().set_index("family")["strength"].sort_index() / total
-    for end in ("a", "b"):
-        links = links.join(families.selectExpr(f"family AS {end}"), end, "semi")
-    edges = links.toArrow().to_pandas()
 
-    names = strength.index
-    gains = -np.outer(strength, strength)
-    gains[names.get_indexer(edges["a"]), names.get_indexer(edges["b"])] += edges["weight"] / total
-    np.fill_diagonal(gains, 0)
-    labels = best_partition(gains)
-    return local_rows(links.sparkSession, zip(names, names[labels]), "old string, new string")
 
+def _renamed(rows: DataFrame, column: str, families: DataFrame) -> DataFrame:
+    joined = rows.join(families.toDF(column, "renamed"), column)
+    return joined.drop(column).withColumnRenamed("renamed", column)
 
-def best_partition(gains: np.ndarray) -> np.ndarray:
-    """Labels that make the summed `gains` within groups large. The diagonal must be 0.
 
-    Merging groups (Clauset, Newman and Moore, 2004) and moving single nodes (Blondel et al., 2008)
-    get stuck in different places, so each gets to go first and the better outcome is kept.
-    """
-    alone = np.arange(len(gains))
-    outcomes = [
-        _move_nodes(gains, _merge_groups(gains, start))
-        for start in (alone, _move_nodes(gains, alone))
-    ]
-    return max(outcomes, key=lambda labels: gains[labels[:, None] == labels].sum())
-
-
-def _merge_groups(gains: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    membership = np.eye(len(gains))[labels]
-    between = membership.T @ gains @ membership
-    while True:
-        np.fill_diagonal(between, 0)
-        kept, absorbed = np.unravel_index(between.argmax(), between.shape)
-        if between[kept, absorbed] <= _MIN_GAIN:
-            return labels
-        labels = np.where(labels == absorbed, kept, labels)
-        between[kept] += between[absorbed]
-        between[:, kept] += between[:, absorbed]
-        between[absorbed] = between[:, absorbed] = 0
-
-
-def _move_nodes(gains: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    labels, moved = labels.copy(), True
-    while moved:
-        moved = False
-        for node, row in enumerate(gains):
-            pull = np.bincount(labels, row, minlength=len(gains))
-            if pull.max() > pull[labels[node]] + _MIN_GAIN:
-                labels[node], moved = pull.argmax(), True
-    return labels
+def _best_trial(links: DataFrame) -> DataFrame:
+    part = F.expr("sum(if(a = b, weight, 0)) - pow(sum(weight), 2) AS part")
+    by_trial = links.groupBy("a").agg(part).groupBy("a.trial")
+    modularity = by_trial.agg(F.round(F.sum("part"), 9).alias("modularity"))
+    return modularity.selectExpr("max(struct(modularity, trial)).trial")

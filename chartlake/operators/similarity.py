@@ -1,164 +1,73 @@
 """For each patient, another with nearly the same active conditions, by Jaccard similarity.
 
-The search runs on distinct code sets, in three stages from cheapest to dearest:
-
-1. Patients with equal sets are each other's partners.
-2. Each set lists the subsets left by dropping a few codes. Of all sets that hold a subset, the
-   smallest is the most similar to the others through it, so an aggregate finds the partners and
-   no pairs are formed. A short set drops up to half of its codes, which covers every case.
-3. A long set has too many subsets for that. The sets that may therefore still have a clearly
-   better partner look it up by their rarest codes, which misses none (prefix filtering; Wang, Li
-   and Feng, 2012).
+The search runs on distinct code sets. Each of many bands files a set under its first MinHash, its
+first two, and so on, so that a crowded bucket is split by further hashing and nothing is dropped
+(Bawa, Condie and Ganesan, 2005). Every bucket pairs its members with its smallest set, the one
+with the fewest codes that they might not share. So the pairs grow in proportion to the sets.
 """
 
-import math
-from collections.abc import Iterator, Mapping
-from functools import cache, reduce
-from itertools import accumulate, combinations, groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.comorbidity import code_sets
-from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.selections import active_codes
-from chartlake.session import checkpoint, local_rows, measured_checkpoint
+from chartlake.session import scratch_table
 
 MIN_SIMILARITY = 0.5
-SUBSETS_PER_SET = 700
 
 
-def similar_patients(conditions: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """A partner for every patient with two or more codes who has one at least half alike.
+def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) -> DataFrame:
+    """A partner for the patients with two or more codes who have one at least half alike.
 
-    The `similarity` is exact for that pair, and less than `tolerance` below the best possible.
+    The `similarity` is exact for that pair. The search is approximate: more `bands` miss fewer
+    partners, and more `depth` keeps buckets small in a larger population.
     """
-    patients = checkpoint(_numbered_sets(conditions))
-    sets = checkpoint(
-        patients.groupBy("codes")
-        .agg(F.min("patient_id").alias("set_id"), F.max("patient_id").alias("last_id"))
-        .withColumn("size", F.size("codes"))
+    patients = scratch_table(code_sets(active_codes(conditions)).where("size(codes) > 1"))
+    sets = scratch_table(
+        patients.groupBy("codes").agg(
+            F.min("patient_id").alias("set_id"), F.max("patient_id").alias("last_id")
+        )
+    )
+    verified = (
+        candidate_pairs(sets, bands, depth)
+        .join(sets.select("set_id", "codes"), "set_id")
+        .join(sets.selectExpr("set_id AS partner", "codes AS other"), "partner")
+        .withColumn("shared", F.expr("size(array_intersect(codes, other))"))
+        .selectExpr(
+            "stack(2, set_id, partner, partner, set_id) AS (set_id, partner)",
+            "shared / (size(codes) + size(other) - shared) AS similarity",
+        )
     )
-    sets_by_size = dict(sets.groupBy("size").count().collect())
-
     twins = sets.where("set_id < last_id").selectExpr("set_id", "last_id", "1D")
-    found = checkpoint(_best(_matches_by_subset(sets, sets_by_size).union(twins)))
-    missed = _matches_by_prefix(sets, found, sets_by_size, tolerance)
-    best = _best(reduce(DataFrame.union, missed, found))
-
-    partners = broadcast_if_small(best.join(sets.select("set_id", "codes"), "set_id"))
-    return patients.join(partners, "codes").selectExpr(
-        "patient_id", "if(patient_id = set_id, partner, set_id) AS similar_id", "similarity"
+    closest = (
+        verified.union(twins)
+        .groupBy("set_id")
+        .agg(F.expr("max(struct(similarity, partner)) AS best"))
+        .where(f"best.similarity >= {MIN_SIMILARITY}")
+    )
+    return patients.join(closest.join(sets, "set_id"), "codes").selectExpr(
+        "patient_id",
+        "if(patient_id = set_id, best.partner, set_id) AS similar_id",
+        "best.similarity",
     )
 
 
-def _numbered_sets(conditions: DataFrame) -> DataFrame:
-    """Sets of two or more codes, with codes as numbers that put the rarest first."""
-    held = active_codes(conditions)
-    by_rarity = held.groupBy("code").count().orderBy("count", "code")
-    numbers = by_rarity.select("code", F.monotonically_increasing_id().alias("number"))
-    numbered = held.join(broadcast_if_small(numbers), "code")
-    return code_sets(numbered.selectExpr("patient_id", "number AS code")).where("size(codes) > 1")
-
-
-def _best(matches: DataFrame) -> DataFrame:
-    closest = matches.groupBy("set_id").agg(F.expr("max(struct(similarity, partner)) AS best"))
-    return closest.select("set_id", "best.partner", "best.similarity")
-
-
-@cache
-def _droppable(size: int) -> int:
-    """The most codes that a set of this size drops when it lists its subsets."""
-    totals = accumulate(math.comb(size, dropped) for dropped in range(size // 2 + 1))
-    return next((n - 1 for n, total in enumerate(totals) if total > SUBSETS_PER_SET), size // 2)
-
-
-def _missable(size: int, other: int) -> float:
-    """The greatest similarity that listing subsets can miss between sets of these sizes."""
-    found_from = max(size - _droppable(size), other - _droppable(other))
-    shared = min(size, other, found_from - 1)
-    return shared / (size + other - shared)
-
-
-def _matches_by_subset(sets: DataFrame, sets_by_size: Mapping[int, int]) -> DataFrame:
-    choices = local_rows(
-        sets.sparkSession,
-        (
-            (size, dropped)
-            for size in sets_by_size
-            for count in range(_droppable(size) + 1)
-            for dropped in combinations(range(size), count)
-        ),
-        "size int, dropped array<int>",
-    )
-    subsets = sets.join(choices, "size").selectExpr(
-        "set_id", "size", "filter(codes, (code, i) -> NOT array_contains(dropped, i)) AS subset"
+def candidate_pairs(sets: DataFrame, bands: int, depth: int) -> DataFrame:
+    """Distinct (`set_id`, `partner`) worth comparing, at most `bands * depth` for each set."""
+    minhash = "array_min(transform(hashes, code -> xxhash64(code, band, {})))".format
+    minhashes = f"array({', '.join(map(minhash, range(depth)))}) AS minhashes"
+    prefixes = "transform(minhashes, (value, i) -> xxhash64(slice(minhashes, 1, i + 1)))"
+    filed = scratch_table(
+        sets.selectExpr("set_id", "transform(codes, code -> xxhash64(code)) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("set_id", "size(hashes) AS size", "hash(set_id, band) AS lot", minhashes)
+        .selectExpr("set_id", "size", "lot", f"explode({prefixes}) AS bucket")
     )
     smallest = (
-        subsets.groupBy("subset")
-        .agg(F.expr("min(struct(size, set_id)) AS smallest"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    return (
-        subsets.join(broadcast_if_small(smallest), "subset")
-        .withColumn("similarity", F.expr("size(subset) / (size + smallest.size - size(subset))"))
-        .where(f"set_id <> smallest.set_id AND similarity >= {MIN_SIMILARITY}")
-        .selectExpr(
-            "stack(2, set_id, smallest.set_id, smallest.set_id, set_id) AS (set_id, partner)",
-            "similarity",
-        )
+        filed.groupBy("bucket")
+        .agg(F.expr("min(struct(size, lot, set_id)).set_id AS partner"), F.count("*").alias("sets"))
+        .where("sets > 1")
     )
-
-
-def _codes_per_key(size: int) -> int:
-    """More codes in a key make it more selective, but give a long set too many keys."""
-    return 3 if size <= 30 else 2 if size <= 100 else 1
-
-
-def _with_prefix_keys(sets: DataFrame, similarity: str, codes_per_key: int) -> DataFrame:
-    """A row per `key`. Two sets that are at least this similar have a key in common."""
-    prefix = f"slice(codes, 1, int(size - ceil(size * {similarity})) + {codes_per_key})"
-    keyed = sets.selectExpr("*", "0L AS key", f"{prefix} AS rest")
-    for _ in range(codes_per_key):
-        keyed = keyed.selectExpr("*", "posexplode(rest) AS (i, code)").selectExpr(
-            *sets.columns, "xxhash64(key, code) AS key", "slice(rest, i + 2, size) AS rest"
-        )
-    return keyed.drop("rest")
-
-
-def _matches_by_prefix(
-    sets: DataFrame, found: DataFrame, sets_by_size: Mapping[int, int], tolerance: float
-) -> Iterator[DataFrame]:
-    missable = {
-        size: {
-            other: similarity
-            for other, count in sets_by_size.items()
-            if count > (other == size) and (similarity := _missable(size, other)) >= MIN_SIMILARITY
-        }
-        for size in sets_by_size
-    }
-    ceilings = [(size, max(others.values())) for size, others in missable.items() if others]
-    wanted = F.expr(f"greatest(similarity + {tolerance}D - 1e-9, {MIN_SIMILARITY}D) AS wanted")
-    unsettled, unsettled_sizes = measured_checkpoint(
-        sets.join(local_rows(sets.sparkSession, ceilings, "size int, ceiling double"), "size")
-        .join(found, "set_id", "left")
-        .select("set_id", "codes", "size", "ceiling", wanted)
-        .where("wanted <= ceiling"),
-        F.collect_set("size"),
-    )
-    for codes_per_key, tier in groupby(sorted(unsettled_sizes), _codes_per_key):
-        sizes = list(tier)
-        other_sizes = list({other for size in sizes for other in missable[size]})
-        seekers = unsettled.where(F.col("size").isin(sizes))
-        others = sets.where(F.col("size").isin(other_sizes))
-        index = _with_prefix_keys(others, str(MIN_SIMILARITY), codes_per_key).selectExpr(
-            "key", "set_id AS partner", "codes AS other"
-        )
-        yield (
-            _with_prefix_keys(seekers, "wanted", codes_per_key)
-            .join(index, "key")
-            .withColumn("shared", F.expr("size(array_intersect(codes, other))"))
-            .withColumn("similarity", F.expr("shared / (size + size(other) - shared)"))
-            .where("set_id <> partner AND similarity >= wanted")
-            .select("set_id", "partner", "similarity")
-        )
+    # Stored, so that adaptive execution can split a crowded bucket in the join.
+    paired = filed.join(scratch_table(smallest), "bucket").where("set_id <> partner")
+    return paired.select("set_id", "partner").distinct()

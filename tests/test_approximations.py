@@ -9,7 +9,8 @@ from itertools import combinations
 import pytest
 
 from chartlake.operators.communities import comorbidity_communities
-from chartlake.operators.similarity import similar_patients
+from chartlake.operators.similarity import candidate_pairs, similar_patients
+from chartlake.session import local_rows
 from tests.support import code_sets, frame_of_code_sets, rows_of
 
 
@@ -72,30 +73,41 @@ def test_lab_intervals(snapshot):
             assert row[name] in values_near(group["ranked"], math.ceil(share * n), 0.001 * n + 1)
 
 
-def assert_good_partners(rows, sets, tolerance):
+def assert_good_partners(rows, sets):
     def similarity(a, b):
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
     eligible = [patient for patient, codes in sets.items() if len(codes) > 1]
     best = {a: max((similarity(a, b) for b in eligible if b != a), default=0) for a in eligible}
-    assert sorted(row["patient_id"] for row in rows) == sorted(a for a in best if best[a] >= 0.5)
+    assert len({row["patient_id"] for row in rows}) == len(rows)
     for patient, partner, found in (row.values() for row in rows):
         assert partner != patient and partner in best
-        assert found == similarity(patient, partner) >= max(best[patient] - tolerance, 0.5)
+        assert found == similarity(patient, partner) >= 0.5
+    near_best = sum(row["similarity"] >= best[row["patient_id"]] - 0.1 for row in rows)
+    assert near_best >= 0.97 * sum(value >= 0.5 for value in best.values())
 
 
 def test_similar_patients(snapshot):
-    assert_good_partners(snapshot.query("similar_patients"), code_sets(snapshot), 0.1)
+    assert_good_partners(snapshot.query("similar_patients"), code_sets(snapshot))
 
 
-def test_long_code_sets_find_their_best_partners_too(spark):
+def test_long_code_sets_find_their_partners_too(spark):
     rng, sets = random.Random(1), {}
     for family, size in enumerate([4, 9, 12, 16, 25, 45, 90, 150, 900]):
         pool = rng.sample(range(3 * size), size + size // 3)
         for member in range(8):
             sets[f"{family}-{member}"] = set(rng.sample(pool, size - rng.randrange(size // 3 + 1)))
-    found = similar_patients(frame_of_code_sets(spark, sets), tolerance=0)
-    assert_good_partners(rows_of(found), sets, 0)
+    assert_good_partners(rows_of(similar_patients(frame_of_code_sets(spark, sets))), sets)
+
+
+def test_candidate_pairs_grow_in_proportion_to_the_sets(spark):
+    rng = random.Random(1)
+    sets = [(str(n), rng.sample(range(400), 35)) for n in range(16_000)]
+    few, many = (
+        candidate_pairs(local_rows(spark, some, "set_id string, codes array<int>"), 2, 6).count()
+        for some in (sets[:4000], sets)
+    )
+    assert many < 5.5 * few
 
 
 def group_graph(edges, group):
@@ -144,12 +156,12 @@ def test_communities(snapshot):
     assert_good_communities(snapshot.query("comorbidity_communities"), code_sets(snapshot))
 
 
-def test_a_graph_too_large_for_the_matrix_is_merged_down_first(spark):
+def test_planted_families_are_found(spark):
     rng = random.Random(1)
     sets = {
         str(n): {f"{n % 3}-{k}" for k in rng.sample(range(6), 3)} | {f"{rng.randrange(3)}-0"}
         for n in range(300)
     }
-    rows = rows_of(comorbidity_communities(frame_of_code_sets(spark, sets), max_groups=8))
+    rows = rows_of(comorbidity_communities(frame_of_code_sets(spark, sets)))
     assert_good_communities(rows, sets)
     assert all(row["community"] == f"{row['code'][0]}-0" for row in rows)
