@@ -85,7 +85,7 @@ def vitals_pivot(observations: DataFrame, as_of: datetime, days: int = RECENT_DA
 def risk_candidates(patients: DataFrame, conditions: DataFrame, as_of: datetime) -> DataFrame:
     """Every patient row with its age and its `condition_count`, null without active rows."""
     rows = patients.select("patient_id", "gender", age_at(as_of).alias("age"), "city", "state")
-    return rows.join(broadcast_if_small(active_code_counts(conditions)), "patient_id", "left")
+    return rows.join(active_code_counts(conditions), "patient_id", "left")
 
 
 def most_burdened(candidates: DataFrame, limit: int = 100) -> DataFrame:
@@ -101,8 +101,8 @@ def with_chart_summary(
     vitals = vitals_pivot(observations, as_of).select(
         "patient_id", "last_systolic_bp", "last_heart_rate", "last_vital_date"
     )
-    summary = condition_names(conditions).join(vitals, "patient_id", "full")
-    return candidates.join(broadcast_if_small(summary), "patient_id", "left")
+    named = candidates.join(condition_names(conditions), "patient_id", "left")
+    return named.join(vitals, "patient_id", "left")
 
 
 def risk_tiers(
