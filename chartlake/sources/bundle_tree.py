@@ -9,9 +9,11 @@ The task functions are nested so that executors can run them without importing t
 
 import os
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +27,9 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 # Opening a file takes about as long as reading this many bytes.
 OPEN_COST_BYTES = 64 * 1024
 CONCURRENT_READS = 16
+LISTING_BATCH = 10_000
+# Seconds to wait before each attempt to read a file.
+READ_DELAYS = (0, 0.2, 1.0)
 
 
 def store_uri(root: str) -> str:
@@ -40,14 +45,23 @@ def list_bundles(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     uri = store_uri(root)
 
+    def entries_in(store: fs.FileSystem, path: str, required: bool) -> Iterator[Sequence]:
+        if store.type_name == "local" and os.path.isdir(path):
+            with os.scandir(path) as names:
+                for some in batched(names, LISTING_BATCH):
+                    yield store.get_file_info([name.path for name in some])
+        else:
+            # Arrow has no paged listing. For a huge flat folder in such a store, use a manifest.
+            selector = fs.FileSelector(path, allow_not_found=not required)
+            yield from batched(store.get_file_info(selector), LISTING_BATCH)
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         base = base.rstrip("/") + "/"
         for batch in batches:
             for folder in batch["object_name"].to_pylist():
                 # A prefix may match nothing, but a root that is missing is an error.
-                selector = fs.FileSelector(base + folder, allow_not_found=bool(folder))
-                if found := store.get_file_info(selector):
+                for found in entries_in(store, base + folder, required=not folder):
                     yield pa.record_batch(
                         {
                             "object_name": [entry.path.removeprefix(base) for entry in found],
@@ -71,31 +85,38 @@ def list_bundles(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def read_bundles(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's whole `content`, which is null if it cannot be read as UTF-8."""
+    """Add each listed file's whole `content`, or the `read_error` if trying again does not help."""
     uri = store_uri(root)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
 
-        def read(name: str) -> str | None:
-            try:
-                with store.open_input_stream(f"{base.rstrip('/')}/{name}", None) as stream:
-                    return stream.read().decode()
-            except (FileNotFoundError, PermissionError, UnicodeDecodeError):
-                # Any other error may pass, so it fails the task and Spark tries again.
-                return None
+        def read(name: str) -> tuple[str | None, str | None]:
+            for delay in READ_DELAYS:
+                time.sleep(delay)
+                try:
+                    with store.open_input_stream(f"{base.rstrip('/')}/{name}", None) as stream:
+                        return stream.read().decode(), None
+                except UnicodeDecodeError as error:
+                    return None, f"file is not UTF-8 text: {error}"
+                except OSError as error:
+                    failure = f"file cannot be read: {error}"
+            return None, failure
 
         with ThreadPoolExecutor(CONCURRENT_READS) as pool:
             for batch in batches:
                 for start in range(0, len(batch), CONCURRENT_READS):
                     files = batch.slice(start, CONCURRENT_READS)
-                    contents = pool.map(read, files["object_name"].to_pylist())
-                    yield files.append_column("content", pa.array(contents, pa.string()))
+                    contents, errors = zip(*pool.map(read, files["object_name"].to_pylist()))
+                    files = files.append_column("content", pa.array(contents, pa.string()))
+                    yield files.append_column("read_error", pa.array(errors, pa.string()))
 
     cost = listing.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, cost // BYTES_PER_TASK)
     return (
         listing.select("object_name", "size_bytes")
         .repartition(tasks, "object_name")
-        .mapInArrow(read_files, "object_name string, size_bytes bigint, content string")
+        .mapInArrow(
+            read_files, "object_name string, size_bytes bigint, content string, read_error string"
+        )
     )
