@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators import conform, runs
+from chartlake.operators import runs
 from chartlake.operators.record_sets import table_counts
 from chartlake.plans import ingest, ledger, load, maintenance, reports
 from chartlake.queries.catalog import QUERIES
@@ -34,7 +34,10 @@ def _ingest(spark: SparkSession, options: Options) -> None:
         if not done.where(F.col("source_prefix") == options.prefix).isEmpty():
             print(f"Nothing to do: '{options.prefix}' has a successful run.")
             return
-    outcome = ingest.ingest_folder(warehouse, options.source, options.prefix, options.max_files)
+    manifest = spark.read.parquet(options.manifest) if options.manifest else None
+    outcome = ingest.ingest_folder(
+        warehouse, options.source, options.prefix, options.max_files, manifest
+    )
     print(json.dumps(outcome.asDict()))
 
 
@@ -44,27 +47,26 @@ def _ingest_packed(spark: SparkSession, options: Options) -> None:
     files = spread(files.where(F.col("source_prefix").startswith(options.prefix)))
     job = ingest.resume_deliveries if options.resume else ingest.ingest_deliveries
     outcomes = job(Warehouse(spark, options.destination), files, options.source, options.max_files)
-    _emit(outcomes, options)
-    ingest.raise_on_failure(outcomes)
+    _emit_outcomes(outcomes, options)
 
 
 def _staged(spark: SparkSession, options: Options) -> DataFrame:
+    if options.lines:
+        return stage_json_lines(spark, options.staged)
     return spread(spark.read.schema(schemas.STAGED_RECORDS).parquet(options.staged))
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load the valid batches of a Parquet table of staged records, or of JSON-lines files."""
-    staged = stage_json_lines(spark, options.staged) if options.lines else _staged(spark, options)
-    records = load.stamped_batches(staged, ledger.now())
-    loads = load.load_tables(Warehouse(spark, options.destination), records, options.mode)
-    print(json.dumps({table: result._asdict() for table, result in loads.items()}))
+    """Load staged records, from Parquet or JSON-lines files, as one tracked run per batch."""
+    warehouse = Warehouse(spark, options.destination)
+    outcomes = load.load_batches(warehouse, _staged(spark, options), options.staged, options.mode)
+    _emit_outcomes(outcomes, options)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Update and insert one table's records from the valid batches of staged records."""
-    records = conform.clean_batches(_staged(spark, options))[options.table]
+    """Update and insert staged records by id, as one tracked run per batch."""
     warehouse = Warehouse(spark, options.destination)
-    load.upsert(warehouse, options.table, records, options.run_id, ledger.now())
+    _emit_outcomes(load.merge_batches(warehouse, _staged(spark, options), options.staged), options)
 
 
 def _rollback(spark: SparkSession, options: Options) -> DataFrame:
@@ -87,9 +89,15 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Write the clinical tables as JSON lines."""
+    """Write the clinical tables as JSON lines, and check that they read back."""
+    tables = Warehouse(spark, options.destination).clinical()
+    print("Exported", ", ".join(load.export_tables(tables, options.folder)))
+
+
+def _extract(spark: SparkSession, options: Options) -> None:
+    """Store a pseudonymized copy of the clinical tables. The secret comes from standard input."""
     tables = Warehouse(spark, options.destination).clinical()
-    print(json.dumps(load.export_tables(tables, options.folder)))
+    reports.publish_extract(tables, Warehouse(spark, options.folder), sys.stdin.readline().strip())
 
 
 def _history(spark: SparkSession, options: Options) -> DataFrame:
@@ -145,6 +153,11 @@ def _emit(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _emit_outcomes(outcomes: DataFrame, options: Options) -> None:
+    _emit(outcomes, options)
+    ingest.raise_on_failure(outcomes)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.replace(tzinfo=moment.tzinfo or timezone.utc).astimezone(timezone.utc)
@@ -181,23 +194,22 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command(_ingest, delivered, stored)
+    command(_ingest, delivered, stored).add_argument(
+        "--manifest", help="a Parquet table of object_name and size_bytes, instead of listing"
+    )
     command(_ingest_packed, delivered, stored, shown)
 
-    loading = command(_load, stored)
-    loading.add_argument("staged")
-    loading.add_argument("--lines", action="store_true", help="read <staged>/<table>/ as text")
+    loading, merging = command(_load, stored, shown), command(_merge, stored, shown)
     loading.add_argument("--mode", choices=[m.value for m in load.WriteMode], default="append")
-
-    merging = command(_merge, stored)
-    merging.add_argument("table", choices=schemas.CLINICAL)
-    merging.add_argument("staged")
-    merging.add_argument("--run-id", required=True, help="lineage of the merged records")
+    for staging in (loading, merging):
+        staging.add_argument("staged")
+        staging.add_argument("--lines", action="store_true", help="read <staged>/<table>/ as text")
 
     command(_rollback, stored, shown).add_argument("run_ids", nargs="+", metavar="run_id")
     command(_compact, stored, shown)
     command(_unused, stored)
     command(_export, stored).add_argument("folder")
+    command(_extract, stored).add_argument("folder")
     command(_history, stored, shown).add_argument("--limit", type=int, default=10)
     command(_counts, stored, shown)
     command(_report, stored, dated, shown).add_argument("name", choices=reports.REPORTS)

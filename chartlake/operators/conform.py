@@ -1,6 +1,7 @@
 """Validation and typing of flat records (`record_id`, `batch_id`, `table_name`, `payload`)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from chartlake import schemas
@@ -10,7 +11,7 @@ from chartlake.operators.joins import broadcast_if_small
 from chartlake.session import checkpoint
 
 _PAYLOAD = JsonDocument("payload")
-_ENVELOPE = ("record_id", "batch_id", "table_name")
+_ENVELOPE = schemas.STAGED_RECORDS.names
 
 # A column that several tables share has the same type, and is equally required, in all of them.
 _FIELDS = {f.name: f for table in schemas.CLINICAL for f in schemas.record_fields(table)}
@@ -73,9 +74,25 @@ def valid_records(staged: DataFrame, table: str) -> DataFrame:
     return _records_for(check_records(staged).where("size(problems) = 0"), table)
 
 
+def refused_batches(checked: DataFrame) -> DataFrame:
+    """Each `batch_id` of checked records that has a problem, with the first as its `violation`."""
+    first = "min(struct(record_id, problems[0].column_name AS name, problems[0].problem AS kind))"
+    message = "format_string('%s is %s in record %d', first.name, first.kind, first.record_id)"
+    return (
+        checked.where("size(problems) > 0")
+        .groupBy("batch_id")
+        .agg(F.expr(f"{first} AS first"))
+        .selectExpr("batch_id", f"{message} AS violation")
+    )
+
+
+def accepted_records(checked: DataFrame, refused: DataFrame) -> dict[str, DataFrame]:
+    """The typed records per table of all batches but the `refused` ones."""
+    accepted = checked.join(refused, "batch_id", "anti")
+    return {table: _records_for(accepted, table) for table in schemas.CLINICAL}
+
+
 def clean_batches(staged: DataFrame) -> dict[str, DataFrame]:
     """The typed records per table, leaving out every batch that holds an invalid record."""
-    checked = checkpoint(check_records(staged))
-    refused = checked.where("size(problems) > 0").select("batch_id").distinct()
-    accepted = checked.join(broadcast_if_small(refused), "batch_id", "anti")
-    return {table: _records_for(accepted, table) for table in schemas.CLINICAL}
+    checked = checkpoint(check_records(staged).drop("payload"))
+    return accepted_records(checked, broadcast_if_small(refused_batches(checked)))

@@ -13,7 +13,7 @@ from chartlake.functions.clinical import (
 from chartlake.operators.joins import broadcast_if_small, join_groups
 from chartlake.operators.measurements import MEASUREMENT, sample_deviation
 from chartlake.operators.selections import numeric_observations
-from chartlake.operators.versions import latest_rows
+from chartlake.operators.versions import latest_observations, latest_rows
 
 _Z_SCORE = "try_divide(value_quantity - mean_val, std_val) AS z_score"
 
@@ -130,7 +130,7 @@ def range_flags(observations: DataFrame, patients: DataFrame, ranges: DataFrame)
         WHEN value_quantity < fit.low_value THEN 'LOW'
         WHEN value_quantity > fit.high_value THEN 'HIGH'
         ELSE 'NORMAL' END"""
-    results = numeric_observations(latest_rows(observations), LABORATORY)
+    results = numeric_observations(latest_observations(observations, LABORATORY))
     return (
         with_patient(results, patients, "birth_date", "gender")
         .withColumn("age", age_at(F.col("effective_date")))

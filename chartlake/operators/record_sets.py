@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,12 @@ def merge_record_sets(record_sets: Iterable[RecordSet]) -> dict[str, DataFrame]:
 
 
 def per_table(records: RecordSet, summarize: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    """Stack the summaries of all tables, under a leading `table_name` column."""
+    """Stack the tables' summaries under a leading `table_name`, null where one lacks a column."""
     summaries = (
         summarize(table, rows).select(F.lit(table).alias("table_name"), "*")
         for table, rows in records.items()
     )
-    return reduce(DataFrame.unionByName, summaries)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
 
 
 def table_counts(records: RecordSet) -> DataFrame:

@@ -25,7 +25,10 @@ def new_runs(
     An id is the UTC start time and eight hex digits, which count up from a random number so that
     runs started together cannot collide. Store the result before using it twice.
     """
-    serial = F.expr(f"({secrets.randbits(32)}L + monotonically_increasing_id()) & {2**32 - 1}")
+    tasks = deliveries.sparkSession.sparkContext.defaultParallelism
+    # Task t numbers its rows t, t + tasks, t + 2 * tasks and so on.
+    number = f"(monotonically_increasing_id() & {2**33 - 1}) * {tasks} + spark_partition_id()"
+    serial = F.expr(f"({secrets.randbits(32)}L + {number}) & {2**32 - 1}")
     pattern = f"{started_at.astimezone(timezone.utc):%Y%m%d_%H%M%S}_%08x"
     parameters = F.struct(
         F.lit(source).alias("source_bucket"),
@@ -39,8 +42,7 @@ def new_runs(
         "source_bucket": F.lit(source),
         "parameters": F.to_json(parameters, {"ignoreNullFields": "false"}),
     }
-    # A row per delivery is small, and a single partition makes the serial numbers consecutive.
-    prefixes = deliveries.select("source_prefix").distinct().coalesce(1)
+    prefixes = deliveries.select("source_prefix").distinct().coalesce(tasks)
     return prefixes.withColumns(started).to(schemas.LOAD_RUNS)
 
 

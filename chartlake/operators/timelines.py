@@ -7,7 +7,7 @@ from chartlake.functions.clinical import LABORATORY, RECENT_DAYS, VITAL_SIGNS
 from chartlake.operators.epidemiology import first_onsets
 from chartlake.operators.running import Running, running_in_slices, split_hot_groups, with_running
 from chartlake.operators.selections import numeric_observations
-from chartlake.operators.versions import greatest_row, latest_rows
+from chartlake.operators.versions import greatest_row, latest_observations
 
 SERIES = ("patient_id", "code", "value_unit")
 VISIT_GAP_HOURS = 6
@@ -20,7 +20,7 @@ _VISIT_COUNTS = ("row_count", "vital_count", "lab_count")
 def current_readings(observations: DataFrame, *categories: str) -> DataFrame:
     """The observations, as last loaded, that have a code, a time and a finite `value`."""
     return (
-        numeric_observations(latest_rows(observations), *categories)
+        numeric_observations(latest_observations(observations, *categories))
         .where("code IS NOT NULL AND effective_date IS NOT NULL")
         .selectExpr("observation_id", *SERIES, "effective_date", "value_quantity AS value")
     )

@@ -21,7 +21,8 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _content_columns(rows: DataFrame) -> list[str]:
-    return [column for column in rows.columns[1:] if column not in schemas.LINEAGE]
+    bookkeeping = (*schemas.LINEAGE, *schemas.ORIGIN.names)
+    return [column for column in rows.columns[1:] if column not in bookkeeping]
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -30,23 +31,31 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     Rows that were loaded together are ranked by their columns in table order, so the choice
     does not depend on how the data is laid out.
     """
-    order = ["loaded_at", *_content_columns(rows), "run_id"]
+    order = ["loaded_at", *(column for column in rows.columns[1:] if column != "loaded_at")]
     return greatest_row(rows, rows.columns[:1], order).selectExpr(*rows.columns)
 
 
-def repeated_ids(rows: DataFrame) -> DataFrame:
-    """The ids that have several rows, with their `row_count` and number of distinct contents.
+def latest_observations(observations: DataFrame, *categories: str) -> DataFrame:
+    """The `latest_rows` of the observations that are in one of `categories`, or in any if none.
 
-    Such ids are found from the id column alone, so the contents of the others are not compared.
+    A reload may move an observation to another category, so all rows take part in the choice. But
+    the category ranks before the values, and so the values of other categories are never read.
     """
-    key, content = rows.columns[0], _content_columns(rows)
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    return (
-        rows.join(broadcast_if_small(repeated), key, "semi")
-        .groupBy(key, *content)
-        .count()
-        .groupBy(key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+    if not categories:
+        return latest_rows(observations)
+    wanted = F.col("category").isin(*categories)
+    deciding = observations.columns[: observations.columns.index("category") + 1]
+    rivals = observations.where(~wanted | F.isnull("category")).select(*deciding, "loaded_at")
+    contenders = observations.where(wanted).unionByName(rivals, allowMissingColumns=True)
+    return latest_rows(contenders).where(wanted)
+
+
+def count_versions(rows: DataFrame) -> DataFrame:
+    """The `row_count` of each id, and as `version_count` its number of distinct contents."""
+    key = rows.columns[0]
+    versions = rows.groupBy(key, *_content_columns(rows)).count()
+    return versions.groupBy(key).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("version_count")
     )
 
 

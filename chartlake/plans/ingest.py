@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.operators import runs
-from chartlake.operators.bundles import rank_files
+from chartlake.operators.bundles import listed, rank_files
 from chartlake.operators.flatten import load_totals, records_by_file
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import stamp_lineage
@@ -38,21 +38,28 @@ def ingest_deliveries(
     """
     with ledger.tracked_runs(warehouse, files, source, max_files) as started:
         chosen = rank_files(files, ["source_prefix"], max_files) if max_files else files
-        _load(warehouse, chosen, started)
+        _load(warehouse, chosen.select("object_name", "source_prefix", "content"), started)
     return _outcomes(warehouse, started)
 
 
 def ingest_folder(
-    warehouse: Warehouse, source: str, prefix: str = "", max_files: int | None = None
+    warehouse: Warehouse,
+    source: str,
+    prefix: str = "",
+    max_files: int | None = None,
+    manifest: DataFrame | None = None,
 ) -> Row:
     """Ingest the bundles below `source` whose path starts with `prefix`, as one run.
 
+    A `manifest` of `object_name` and `size_bytes`, such as a store's inventory, saves the listing.
     Returns the run's outcome, or raises `RunFailedError` after recording the failure.
     """
     source_prefix = F.lit(prefix).alias("source_prefix")
     delivery = warehouse.spark.range(1).select(source_prefix)
     with ledger.tracked_runs(warehouse, delivery, source, max_files) as started:
-        listing = list_bundles(warehouse.spark, source, prefix)
+        if manifest is None:
+            manifest = list_bundles(warehouse.spark, source, prefix)
+        listing = listed(manifest).where(F.col("object_name").startswith(prefix))
         chosen = rank_files(listing, [], max_files) if max_files else listing
         _load(warehouse, read_bundles(chosen, source).select("*", source_prefix), started)
     outcomes = _outcomes(warehouse, started)
@@ -99,14 +106,15 @@ def parsed_once(files: DataFrame) -> Iterator[DataFrame]:
 
 
 def _load(warehouse: Warehouse, files: DataFrame, started: DataFrame) -> None:
-    files = files.select("object_name", "source_prefix", "content")
     run_of_delivery = started.select("source_prefix", "run_id")
     with parsed_once(files.join(run_of_delivery, "source_prefix")) as by_file:
         totals = broadcast_if_small(load_totals(by_file, "run_id"))
         accepted = by_file.join(totals.where("violation IS NULL").select("run_id"), "run_id")
         records = {t: accepted.selectExpr("run_id", f"inline({t})") for t in schemas.CLINICAL}
         stamped = stamp_lineage(records, F.col("run_id"), ledger.now())
-        warehouse.append(stamped | {"quarantine": by_file.where("reason IS NOT NULL")})
+        set_aside = {"quarantine": by_file.where("reason IS NOT NULL")}
+        # The files of a task mostly belong to one run, so their records are written where they are.
+        warehouse.append(stamped | set_aside, shuffle=False)
     _finish(warehouse, started, totals)
 
 

@@ -33,22 +33,23 @@ def start_runs(
     return started
 
 
-def complete_runs(warehouse: Warehouse, completions: DataFrame) -> None:
-    """Record how runs ended. This overrides anything recorded for them before."""
+def complete_runs(warehouse: Warehouse, completions: DataFrame, at: datetime | None = None) -> None:
+    """Record how runs ended, by default now. This overrides anything recorded for them before."""
     table = warehouse.table("run_completions")
     last_id = table.read().selectExpr("coalesce(max(completion_id), 0)").first()[0]
     stamps = {
         "completion_id": F.monotonically_increasing_id() + (last_id + 1),
-        "completed_at": F.lit(now()),
+        "completed_at": F.lit(at or now()),
     }
     table.append(completions.withColumns(stamps))
 
 
-def fail_unfinished_runs(warehouse: Warehouse) -> None:
+def fail_unfinished_runs(warehouse: Warehouse, at: datetime | None = None) -> None:
     """Mark every run that is still `running` as failed. No load may be in progress."""
     unfinished = runs_with_status(warehouse, runs.RUNNING)
     if not unfinished.isEmpty():
-        complete_runs(warehouse, runs.failures(unfinished, "The run stopped before it finished."))
+        failures = runs.failures(unfinished, "The run stopped before it finished.")
+        complete_runs(warehouse, failures, at)
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """Loading typed records into the clinical tables, and exporting them again."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from enum import Enum
 from typing import NamedTuple
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.conform import clean_batches
+from chartlake.operators import conform, runs
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import RecordSet, stamp_lineage
 from chartlake.operators.versions import greatest_row
-from chartlake.session import checkpoint, in_parallel
-from chartlake.sources.json_lines import write_json_lines
+from chartlake.plans import ledger
+from chartlake.session import checkpoint, in_parallel, scratch_table
+from chartlake.sources.json_lines import read_json_lines, write_json_lines
 from chartlake.sources.table import Table
 from chartlake.sources.warehouse import Warehouse
 
@@ -71,34 +72,88 @@ def load_tables(
 
 def stamped_batches(staged: DataFrame, loaded_at: datetime) -> dict[str, DataFrame]:
     """The valid batches of staged records as table rows, each under the run `batch_<batch_id>`."""
-    stamped = stamp_lineage(clean_batches(staged), F.expr("concat('batch_', batch_id)"), loaded_at)
+    run_id = F.expr("concat('batch_', batch_id)")
+    stamped = stamp_lineage(conform.clean_batches(staged), run_id, loaded_at)
     return {table: rows.drop("record_id", "batch_id") for table, rows in stamped.items()}
 
 
-def upsert(
-    warehouse: Warehouse, name: str, records: DataFrame, run_id: str, loaded_at: datetime
-) -> None:
-    """Let each record replace all stored rows of its id. The greatest `record_id` of an id wins.
+def upsert(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
+    """Let stamped records replace all stored rows of their ids, and return the rows stored.
 
-    Only the runs that hold a replaced id are rewritten, and the result is published in one step,
-    so a merge that stops changes nothing and can be run again.
+    The greatest `record_id` of an id wins. Only the folders that hold a replaced id are rewritten,
+    and the result is published in one step, so a merge that stops changes nothing.
     """
-    table = warehouse.table(name)
-    key, *content = (field.name for field in schemas.record_fields(name))
+    key, *content = schemas.CLINICAL[name].names
     winners = checkpoint(greatest_row(records, [key], ["record_id", *content]).drop("record_id"))
-    ids = broadcast_if_small(winners.select(key))
+    warehouse.table(name).delete(broadcast_if_small(winners.select(key)), insert=winners)
+    return winners
 
-    # These are partition names, so there are no more of them than the table lists anyway.
-    affected = table.read().join(ids, key, "semi").select("run_id").distinct()
-    affected_runs = [row.run_id for row in affected.collect()]
-    survivors = table.read(affected_runs).join(ids, key, "anti")
-    stamped = stamp_lineage({name: winners}, run_id, loaded_at)[name]
-    table.replace(survivors.unionByName(stamped), partitions=affected_runs)
 
+def load_batches(
+    warehouse: Warehouse, staged: DataFrame, source: str, mode: WriteMode = WriteMode.APPEND
+) -> DataFrame:
+    """Load staged records as a tracked run per batch, and return `batch_id` and the ledger row.
 
-def export_tables(tables: RecordSet, folder: str) -> dict[str, str]:
-    """Write each table as JSON lines into its own new subfolder, and return those paths."""
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    A batch with an invalid record fails its run and loads nothing. All its records go to the table
+    `refused_records`, with their problems. The other batches are loaded regardless.
+    """
+
+    def store(records: RecordSet) -> RecordSet:
+        load_tables(warehouse, records, mode)
+        return records
+
+    return _tracked_batches(warehouse, staged, source, store)
+
+
+def merge_batches(warehouse: Warehouse, staged: DataFrame, source: str) -> DataFrame:
+    """Like `load_batches`, but each record replaces the stored rows of its id."""
+
+    def store(records: RecordSet) -> RecordSet:
+        return in_parallel(warehouse.spark, lambda t: upsert(warehouse, t, records[t]), records)
+
+    return _tracked_batches(warehouse, staged, source, store)
+
+
+def _tracked_batches(
+    warehouse: Warehouse, staged: DataFrame, source: str, store: Callable[[RecordSet], RecordSet]
+) -> DataFrame:
+    batches = staged.selectExpr("string(batch_id) AS source_prefix")
+    with ledger.tracked_runs(warehouse, batches, source) as started:
+        run_of_batch = started.selectExpr("bigint(source_prefix) AS batch_id", "run_id")
+        checked = scratch_table(conform.check_records(staged))
+        refused = broadcast_if_small(conform.refused_batches(checked))
+        set_aside = checked.join(refused, "batch_id", "semi").join(run_of_batch, "batch_id")
+        warehouse.table("refused_records").append(set_aside)
+
+        accepted = conform.accepted_records(checked, refused)
+        records = {table: rows.join(run_of_batch, "batch_id") for table, rows in accepted.items()}
+        counts = runs.stored_rows(store(stamp_lineage(records, F.col("run_id"), ledger.now())))
+        totals = (
+            run_of_batch.join(refused, "batch_id", "left")
+            .join(counts, "run_id", "left")
+            .withColumnsRenamed({table: f"{table}_count" for table in schemas.CLINICAL})
+            .withColumn("files_processed", F.lit(0))
+        )
+        ledger.complete_runs(warehouse, runs.completions_from_totals(totals))
+    recorded = warehouse.ledger()
+    return run_of_batch.join(recorded, "run_id").select("batch_id", *recorded.columns)
+
+
+def export_tables(tables: RecordSet, folder: str) -> dict[str, DataFrame]:
+    """Write each table as JSON lines into a new subfolder of its name, and read them all back.
+
+    Raises an error unless every line fits its schema and each folder has as many as its table.
+    """
     spark = next(iter(tables.values())).sparkSession
-    in_parallel(spark, lambda name: write_json_lines(tables[name], paths[name]), tables)
-    return paths
+
+    def export(name: str) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{name}"
+        write_json_lines(tables[name], path)
+        loaded = read_json_lines(spark, path, schemas.CLINICAL[name])
+        # Counting alone would parse no values.
+        lines, _ = loaded.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        if lines != tables[name].count():
+            raise OSError(f"{path} does not have as many lines as the table has rows")
+        return loaded
+
+    return in_parallel(spark, export, tables)

@@ -8,35 +8,30 @@ from chartlake import schemas
 from chartlake.operators import runs
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import RecordSet, per_table, table_counts
-from chartlake.operators.versions import latest_rows, repeated_ids
+from chartlake.operators.versions import count_versions, latest_rows
 from chartlake.session import in_parallel, local_rows
 from chartlake.sources.warehouse import Warehouse
 
 
-def delete_runs(warehouse: Warehouse, run_ids: DataFrame) -> dict[str, DataFrame]:
-    """Drop the runs' partitions from the clinical tables, and return the rows that they held."""
-    tables = {name: warehouse.table(name) for name in schemas.CLINICAL}
-    partitions = set().union(*(table.partitions() for table in tables.values()))
-    stored = local_rows(warehouse.spark, [(run_id,) for run_id in partitions], "run_id string")
-    doomed = [row.run_id for row in stored.join(run_ids, "run_id", "semi").collect()]
-    deleted = {name: table.read(doomed) for name, table in tables.items()}
-    for table in tables.values():
-        table.drop_partitions(doomed)
-    return deleted
+def delete_runs(warehouse: Warehouse, run_ids: DataFrame) -> None:
+    """Delete the rows of the runs in the `run_id` column from the clinical tables."""
+    run_ids = broadcast_if_small(run_ids.select("run_id"))
+    in_parallel(warehouse.spark, lambda t: warehouse.table(t).delete(run_ids), schemas.CLINICAL)
 
 
 def roll_back(warehouse: Warehouse, run_ids: Collection[str] | DataFrame) -> DataFrame:
     """Delete all rows of the given runs from the clinical tables, and report the counts.
 
-    A run is a partition, so no other row is read or rewritten. The ledger and the quality rows
-    stay as a record of what happened. A rollback that stops can simply be run again.
+    Only the buckets of the writes that stored those runs are rewritten. The ledger and the quality
+    rows stay as a record of what happened. A rollback that stops can simply be run again.
     """
     if not isinstance(run_ids, DataFrame):
         run_ids = local_rows(warehouse.spark, [(run_id,) for run_id in run_ids], "run_id string")
     run_ids = run_ids.select("run_id").distinct()
-    deleted = runs.stored_rows(delete_runs(warehouse, run_ids))
+    before = runs.stored_rows(warehouse.clinical())
+    delete_runs(warehouse, run_ids)
     return (
-        run_ids.join(deleted, "run_id", "left")
+        run_ids.join(before, "run_id", "left")
         .unpivot("run_id", list(schemas.CLINICAL), "table_name", "rows_deleted")
         .join(table_counts(warehouse.clinical()), "table_name")
         .selectExpr(
@@ -53,19 +48,18 @@ def compact(warehouse: Warehouse, tables: RecordSet | None = None) -> DataFrame:
 
     The rows come from the warehouse itself unless other `tables` are given.
     """
-    tables = tables or warehouse.clinical()
+    tables = tables or {name: warehouse.table(name).read() for name in schemas.CLINICAL}
 
     def rewrite(name: str) -> DataFrame:
         key, table = schemas.id_column(name), warehouse.table(name)
-        repeats = broadcast_if_small(repeated_ids(tables[name]))
         table.replace(latest_rows(tables[name]))
-        kept = table.read().join(repeats, key, "left")
+        kept = table.read().join(count_versions(tables[name]), key)
         return kept.selectExpr(
             f"{key} AS resource_id",
             "patient_id",
             *schemas.LINEAGE,
-            "coalesce(row_count - 1, 0) AS rows_dropped",
-            "coalesce(version_count, 1) AS version_count",
+            "row_count - 1 AS rows_dropped",
+            "version_count",
         )
 
     return per_table(in_parallel(warehouse.spark, rewrite, tables), lambda _, report: report)

@@ -1,11 +1,11 @@
-"""The five standard reports."""
+"""Publishing the five standard reports, and extracts for research."""
 
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chartlake.operators import cohorts, labs, measurements, population
+from chartlake.operators import cohorts, extracts, labs, measurements, population
 from chartlake.operators.record_sets import RecordSet
 from chartlake.session import in_parallel
 from chartlake.sources.warehouse import Warehouse
@@ -29,3 +29,13 @@ def publish_reports(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFram
         lambda name: warehouse.publish(name, REPORTS[name](tables, as_of)),
         REPORTS,
     )
+
+
+def publish_extract(tables: RecordSet, destination: Warehouse, secret: str) -> dict[str, DataFrame]:
+    """Store a pseudonymized copy of each table as `research_<table>`, and return it as stored."""
+
+    def publish(name: str) -> DataFrame:
+        extract = extracts.pseudonymized(name, tables[name], secret)
+        return destination.publish(f"research_{name}", extract)
+
+    return in_parallel(destination.spark, publish, tables)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators import conform, record_sets, versions
-from chartlake.plans import load, maintenance
+from chartlake.operators import conform, extracts, record_sets, runs, versions
+from chartlake.plans import load, maintenance, reports
 from chartlake.plans.load import TableNotEmptyError, WriteMode
 from chartlake.queries import AS_OF
 from chartlake.session import local_rows, scratch_folder
 from chartlake.sources.dataset import Dataset, spread
-from chartlake.sources.json_lines import read_json_lines
 from chartlake.sources.warehouse import Warehouse
 
 
@@ -31,15 +30,6 @@ def _stored_runs(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _lineage(records: record_sets.RecordSet) -> DataFrame:
-    return record_sets.per_table(
-        records,
-        lambda table, rows: rows.selectExpr(
-            f"{schemas.id_column(table)} AS resource_id", "patient_id", *schemas.LINEAGE
-        ),
-    )
-
-
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing or mistyped value in the staged records."""
     return conform.schema_problems(_staged(spark, data_dir))
@@ -47,13 +37,42 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The run id and load time that the records of valid batches would be stored with."""
-    return _lineage(load.stamped_batches(_staged(spark, data_dir), as_of))
+    return record_sets.per_table(
+        load.stamped_batches(_staged(spark, data_dir), as_of),
+        lambda table, rows: rows.selectExpr(
+            f"{schemas.id_column(table)} AS resource_id", "patient_id", *schemas.LINEAGE
+        ),
+    )
 
 
 def merge_record_sets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stored records and those of valid staged batches together, repeats included."""
     staged = load.stamped_batches(_staged(spark, data_dir), as_of)
-    return _lineage(record_sets.merge_record_sets([Dataset(spark, data_dir).clinical(), staged]))
+    merged = record_sets.merge_record_sets([Dataset(spark, data_dir).clinical(), staged])
+    return record_sets.per_table(merged, lambda _, rows: rows)
+
+
+def ingest_flat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each staged batch as a tracked run, and show what it stored or had set aside."""
+    warehouse = Warehouse.scratch(spark)
+    outcomes = load.load_batches(warehouse, _staged(spark, data_dir), str(data_dir))
+    refused = warehouse["refused_records"].groupBy("run_id").agg(
+        F.count("*").alias("records"), F.sum(F.size("problems")).alias("problems")
+    )
+    return (
+        outcomes.join(runs.stored_rows(warehouse.clinical()), "run_id", "left")
+        .join(refused, "run_id", "left")
+        .selectExpr(
+            "batch_id",
+            "run_id",
+            "status",
+            *(f"{table}_loaded" for table in schemas.CLINICAL),
+            "error_message",
+            f"coalesce({' + '.join(schemas.CLINICAL)}, 0) AS rows_stored",
+            "coalesce(records, 0) AS records_refused",
+            "coalesce(problems, 0) AS problem_count",
+        )
+    )
 
 
 def sink_append(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -103,8 +122,9 @@ def sink_if_empty(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def upsert_observations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge the valid staged observations into the stored ones by id, and show the table."""
     warehouse = Warehouse.scratch(spark, observations=Dataset(spark, data_dir)["observations"])
-    records = conform.clean_batches(_staged(spark, data_dir))["observations"]
-    load.upsert(warehouse, "observations", records, "merge", as_of)
+    records = conform.clean_batches(_staged(spark, data_dir))
+    stamped = record_sets.stamp_lineage(records, "merge", as_of)
+    load.upsert(warehouse, "observations", stamped["observations"])
     return warehouse["observations"]
 
 
@@ -122,9 +142,29 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clinical tables as JSON lines, and show the observations as they load back."""
     tables = Dataset(spark, data_dir).clinical()
-    folders = load.export_tables(tables, scratch_folder(spark, "export"))
-    loaded = {t: read_json_lines(spark, folders[t], schemas.CLINICAL[t]) for t in tables}
-    return loaded["observations"]
+    return load.export_tables(tables, scratch_folder(spark, "export"))["observations"]
+
+
+def export_patient_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each patient's current records as pages of bundles that another system can ingest."""
+    pages = extracts.patient_bundles(Dataset(spark, data_dir).clinical())
+    return Warehouse.scratch(spark).publish("patient_bundles", pages)
+
+
+def pseudonymized_extract(spark: SparkSession, data_dir: str, secret: str = "study-1") -> DataFrame:
+    """Rehearse a research copy with pseudonyms and shifted dates, under an example secret."""
+    tables = Dataset(spark, data_dir).clinical()
+    shown = {
+        "patients": ("birth_date AS start_date", "deceased_date AS end_date"),
+        "conditions": ("onset_date AS start_date", "abatement_date AS end_date", "code"),
+        "observations": ("date(effective_date) AS start_date", "code", "value_quantity"),
+    }
+    return record_sets.per_table(
+        reports.publish_extract(tables, Warehouse.scratch(spark), secret),
+        lambda table, rows: rows.selectExpr(
+            f"{schemas.id_column(table)} AS record_key", "patient_id AS patient_key", *shown[table]
+        ),
+    )
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The run ledger: starting, completing, listing and rolling back runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators import runs
 from chartlake.plans import ledger, maintenance
+from chartlake.queries import AS_OF
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.warehouse import Warehouse
 
@@ -23,11 +26,11 @@ def run_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.ledger()
 
 
-def run_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mark the runs that never finished as failed with nothing loaded, and show the ledger."""
     warehouse = Warehouse.scratch(spark, load_runs=Dataset(spark, data_dir)["load_runs"])
-    ledger.fail_unfinished_runs(warehouse)
-    return warehouse.ledger().drop("completed_at")
+    ledger.fail_unfinished_runs(warehouse, as_of)
+    return warehouse.ledger()
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

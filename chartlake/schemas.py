@@ -114,6 +114,9 @@ FILE_OUTCOMES = schema(object_name=TEXT, outcome=TEXT, run_id=TEXT)
 
 BUNDLE_FILES = schema(object_name=TEXT, source_prefix=TEXT, uploaded_at=TIME, content=TEXT)
 STAGED_RECORDS = schema(record_id=LONG, batch_id=LONG, table_name=TEXT, payload=TEXT)
+REFUSED_RECORDS = schema(
+    STAGED_RECORDS, problems=T.ArrayType(schema(column_name=TEXT, problem=TEXT)), run_id=TEXT
+)
 
 REFERENCE_RANGES = schema(
     range_id=LONG,
@@ -130,6 +133,8 @@ CODE_PARENTS = schema(code=TEXT, parent_code=TEXT)
 
 CLINICAL = {"patients": PATIENTS, "conditions": CONDITIONS, "observations": OBSERVATIONS}
 LINEAGE = ("run_id", "loaded_at")
+# Stored records also name their file if they were streamed in. Analyses do not see this column.
+ORIGIN = schema(source_file=TEXT)
 
 INPUTS = CLINICAL | {
     "bundle_files": BUNDLE_FILES,

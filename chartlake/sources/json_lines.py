@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default time format would cut microseconds down to milliseconds.
-_FORMAT = {
+LOSSLESS_FORMAT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -14,12 +14,12 @@ _FORMAT = {
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Write one UTF-8 JSON object per row into a folder that must not exist yet."""
-    rows.write.options(**_FORMAT).json(folder)
+    rows.write.options(**LOSSLESS_FORMAT).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read such a folder, failing on any line that does not fit `schema`."""
-    return spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").json(folder)
+    return spark.read.schema(schema).options(**LOSSLESS_FORMAT, mode="FAILFAST").json(folder)
 
 
 def stage_json_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A table that takes updates, inserts and deletes by key."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
-from chartlake.sources.table import Batch
+from chartlake.sources.table import Batch, Buckets, Table, bucket_of
 from chartlake.sources.warehouse import Warehouse
 
 MAX_PENDING_MERGES = 32
+MOST_BUCKETS = 256
 
 
 class KeyedTable:
-    """One row per value of `keys`.
+    """One row per value of `keys`, in buckets of the first key.
 
-    The keys of a micro-batch are scattered over all files, so rewriting files would rewrite the
-    table every time. A merge appends just the changed rows, reading takes the newest of each key,
-    and the table is rewritten only once `max_pending` merges have piled up.
+    The keys of a micro-batch are scattered over many files, so rewriting files would rewrite much
+    of the table every time. A merge appends just the changed rows, reading takes the newest of each
+    key, and a bucket is rewritten only once `max_pending` merges have piled up in it. A new table
+    gets a bucket per shuffle partition, up to `MOST_BUCKETS`.
     """
 
     def __init__(
@@ -29,27 +32,33 @@ class KeyedTable:
         keys: Sequence[str],
         max_pending: int = MAX_PENDING_MERGES,
     ):
+        spark = warehouse.spark
         stored = schemas.schema(schema.toNullable(), is_deleted=schemas.FLAG, merge=schemas.LONG)
-        self._changes = warehouse.table(name, stored)
+        count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
+        buckets = Buckets(keys[0], count, sort_by=keys)
+        self._changes = Table(spark, f"{warehouse.root}/{name}", stored, buckets)
         self._columns = schema.names
         self._keys = list(keys)
         self._max_pending = max_pending
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match a row of `matching`, made of key columns."""
-        changes = self._changes.read()
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "semi")
-        values = [column for column in self._columns if column not in self._keys]
-        newest = F.max_by(F.struct(*values, "is_deleted"), "merge").alias("newest")
-        current = changes.groupBy(*self._keys).agg(newest).selectExpr(*self._keys, "newest.*")
-        return current.where("NOT is_deleted").selectExpr(*self._columns)
+        """The current rows: all, or those whose first key is in the one column of `matching`."""
+        changes = self._changes
+        return self._newest(changes.read() if matching is None else changes.matching(matching))
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Update or insert `rows`, at most one per key. A row with `is_deleted` removes its key."""
         self._changes.append(self._numbered(rows), batch)
-        if len(self._changes.version().folders) > self._max_pending:
-            self._changes.replace(self._numbered(self.read()))
+        folders = self._changes.version().folders
+        pending = Counter(map(bucket_of, folders))
+        if piled_up := [f for f in folders if pending[bucket_of(f)] > self._max_pending]:
+            self._changes.rewrite(piled_up, lambda old: self._numbered(self._newest(old)))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = [column for column in self._columns if column not in self._keys]
+        newest = F.max_by(F.struct(*values, "is_deleted"), "merge").alias("newest")
+        current = changes.groupBy(*self._keys).agg(newest).selectExpr(*self._keys, "newest.*")
+        return current.where("NOT is_deleted").selectExpr(*self._columns)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         if "is_deleted" not in rows.columns:

@@ -15,6 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -23,10 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names_in(self, name: str) -> list[str]:
+    def names_in(self, name: str, starting_with: str = "") -> list[str]:
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        entries = self._files.listStatus(self._at(name), self._new_filter(f"{starting_with}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))

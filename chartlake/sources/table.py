@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses rows if the job stops halfway. So Spark always writes to a new
 folder, and a small numbered file then names the folders that make up the table:
 
-    <table>/data/write=<id>/run_id=<run>/part-*.parquet
+    <table>/data/write=<id>/bucket=<n>/part-*.parquet
     <table>/versions/0000000007.json
 
 Nothing is erased: folders that the newest version does not name are no longer part of the table
@@ -14,13 +14,12 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,9 +30,6 @@ _log = logging.getLogger(__name__)
 
 VERSIONS = "versions"
 
-# The folder name that Spark uses for a partition value of empty text.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -42,40 +38,49 @@ class Batch(NamedTuple):
     number: int
 
 
+class Buckets(NamedTuple):
+    """Every write is split into at most `count` folders, by a hash of `column`.
+
+    Files are sorted by `sort_by`, so that filters on it skip most pages. A table keeps the count
+    that it was created with.
+    """
+
+    column: str
+    count: int
+    sort_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    bucket_count: int | None = None
 
 
 def _version_file(number: int) -> str:
     return f"{VERSIONS}/{number:010d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    value = folder.rpartition("=")[2]
-    return "" if value == _EMPTY_PARTITION else unquote(value)
+def bucket_of(folder: str) -> int:
+    return int(folder.rpartition("/bucket=")[2])
 
 
 class Table:
-    """A table at `path`, optionally partitioned by a text column that is never null.
-
-    The files of a partition are sorted by `sort_by`, so that filters on it skip most pages.
-    """
+    """A table at `path`. Writers may leave out the `optional` columns, which are then null."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        optional: StructType | None = None,
     ):
         self.spark = spark
         self.schema = schema
-        self.partition_by = partition_by
-        self.sort_by = sort_by
+        self._buckets = buckets
+        self._stored = StructType([*schema, *(optional or [])])
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
@@ -93,48 +98,62 @@ class Table:
             return Version()
         return Version(**json.loads(self._folder.read_text(_version_file(newest))))
 
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.version().folders}
-
     def holds(self, batch: Batch) -> bool:
         """Whether a micro-batch has been written, so that a replay of it must be skipped."""
         return self.version().last_batches.get(batch.stream, -1) >= batch.number
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows as they are now, unaffected by later changes. A missing table has none."""
-        folders = self._current_folders(partitions)
-        if not folders:
-            return local_rows(self.spark, [], self.schema)
-        data = f"{self._folder.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
-        if self.partition_by:
-            rows = rows.fillna("", [self.partition_by])
-        return rows.selectExpr(*self.schema.names)
+        return self._read(self.version().folders)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in its columns. Only their buckets are read."""
+        rows = self._read(self._folders_for(keys))
+        return rows.join(keys, keys.columns, "semi").selectExpr(*rows.columns)
 
     def create(self) -> None:
         """Make the table exist, keeping any rows that it has."""
         self._publish()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows and return their number. A `batch` that was added before adds nothing."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> int:
+        """Add rows and return their number. A `batch` that was added before adds nothing.
+
+        The `shuffle` gives few, well-sized files. It is needless if a task has few buckets anyway.
+        """
         if batch and self.holds(batch):
             return 0
-        folders, count = self._write(rows)
+        folders, count = self._write(rows, shuffle)
         self._publish(added=folders, batch=batch)
         return count
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
-        """Put `rows` in place of the table, or of some partitions. They may be computed from it."""
-        outdated = self._current_folders(partitions)
-        folders, count = self._write(rows)
+    def replace(self, rows: DataFrame) -> int:
+        """Put `rows` in place of the table. They may be computed from it."""
+        outdated = self.version().folders
+        folders, count = self._write(rows, shuffle=True)
         self._publish(added=folders, removed=outdated)
         return count
 
-    def drop_partitions(self, partitions: Collection[str]) -> None:
-        """Delete the rows of the named partitions without rewriting any others."""
-        if folders := self._current_folders(partitions):
-            self._publish(removed=folders)
+    def rewrite(
+        self, folders: list[str], change: Callable[[DataFrame], DataFrame], shuffle: bool = True
+    ) -> None:
+        """Replace the rows of some current folders by what `change` makes of them."""
+        added, _ = self._write(change(self._read(folders)), shuffle)
+        self._publish(added=added, removed=folders)
+
+    def delete(self, keys: DataFrame, insert: DataFrame | None = None) -> None:
+        """Delete the `matching` rows, and `insert` others in the same step.
+
+        Only the folders that hold a matching row are rewritten.
+        """
+        hits = self._scan(self._folders_for(keys)).join(keys, keys.columns, "semi")
+        folders = [row.folder for row in hits.select("folder").distinct().collect()]
+
+        def change(rows: DataFrame) -> DataFrame:
+            rows = rows.join(keys, keys.columns, "anti")
+            return rows if insert is None else rows.unionByName(insert.to(self._stored))
+
+        if folders or insert is not None:
+            self.rewrite(folders, change, shuffle=False)
 
     def unused_folders(self) -> list[str]:
         """Paths of data that was replaced, rolled back, or not published (yet)."""
@@ -142,33 +161,51 @@ class Table:
         current = set(self.version().folders)
         return [f"{self._folder.path}/data/{f}" for f in written if f not in current]
 
-    def _current_folders(self, partitions: Collection[str] | None) -> list[str]:
+    def _bucket_count(self, version: Version) -> int | None:
+        return version.bucket_count or (self._buckets and self._buckets.count)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._buckets.column), self._bucket_count(self.version()))
+
+    def _folders_for(self, keys: DataFrame) -> list[str]:
         folders = self.version().folders
-        if partitions is None:
+        if not (folders and self._buckets and self._buckets.column in keys.columns):
             return folders
-        wanted = set(partitions)
-        return [folder for folder in folders if _partition_of(folder) in wanted]
+        wanted = keys.agg(F.collect_set(self._bucket())).first()[0]
+        return [folder for folder in folders if bucket_of(folder) in wanted]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows of some folders, each with the name of its `folder`."""
+        if not folders:
+            return local_rows(self.spark, [], self._stored).withColumn("folder", F.lit(""))
+        data = f"{self._folder.path}/data"
+        reader = self.spark.read.schema(self._stored).option("basePath", data)
+        name = "'write=' || write" + (" || '/bucket=' || bucket" if self._buckets else "")
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        return rows.withColumn("folder", F.expr(name))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).selectExpr(*self._stored.names)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, shuffle: bool) -> tuple[list[str], int]:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"Rows for {self._folder.path} lack the columns {sorted(missing)}")
-        rows, write, written = rows.to(self.schema), f"write=w{uuid.uuid4().hex}", Observation()
-        if self.partition_by:
-            # Gives few, well-sized files per partition, and splits a partition that is large.
-            rows = rows.hint("rebalance", self.partition_by)
+        rows, write, written = rows.to(self._stored), f"write=w{uuid.uuid4().hex}", Observation()
+        if self._buckets:
+            rows = rows.withColumn("bucket", self._bucket())
+            rows = rows.hint("rebalance", "bucket") if shuffle else rows
         rows = rows.observe(written, F.expr("count(*) AS row_count"))
-        if self.partition_by:
-            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        rows.write.parquet(f"{self._folder.path}/data/{write}", partitionBy=self.partition_by)
+        if self._buckets:
+            rows = rows.sortWithinPartitions("bucket", *self._buckets.sort_by)
+        partition_by = "bucket" if self._buckets else None
+        rows.write.parquet(f"{self._folder.path}/data/{write}", partitionBy=partition_by)
         count = written.get["row_count"]
         _log.info("Wrote %d rows for %s", count, self._folder.path)
         return (self._folders_of(write) if count else []), count
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = self._folder.names_in(f"data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        buckets = self._folder.names_in(f"data/{write}", starting_with="bucket=")
+        return [f"{write}/{bucket}" for bucket in buckets] or [write]
 
     def _publish(
         self, added: Collection[str] = (), removed: Collection[str] = (), batch: Batch | None = None
@@ -181,6 +218,7 @@ class Table:
                 old.number + 1,
                 sorted(set(old.folders).difference(removed).union(added)),
                 old.last_batches | ({batch.stream: batch.number} if batch else {}),
+                self._bucket_count(old),
             )
             # If another job took the number first, the change is applied on top of theirs.
             with suppress(FileExistsError):

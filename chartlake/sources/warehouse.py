@@ -9,14 +9,22 @@ from chartlake import schemas
 from chartlake.operators.runs import apply_completions
 from chartlake.session import configure, in_parallel, scratch_folder
 from chartlake.sources.storage import Folder
-from chartlake.sources.table import VERSIONS, Table
+from chartlake.sources.table import VERSIONS, Buckets, Table
 
-_SCHEMAS = schemas.INPUTS | {"qc_summary": schemas.QC_SUMMARY, "quarantine": schemas.QUARANTINE}
+RUN_BUCKETS = 16
+
+_BY_PRODUCTS = {
+    "qc_summary": schemas.QC_SUMMARY,
+    "quarantine": schemas.QUARANTINE,
+    "file_outcomes": schemas.FILE_OUTCOMES,
+    "refused_records": schemas.REFUSED_RECORDS,
+}
+_SCHEMAS = schemas.INPUTS | _BY_PRODUCTS
 _USUAL_FILTERS = {"conditions": ("clinical_status",), "observations": ("category", "code")}
 
 
 class Warehouse:
-    """Clinical tables partitioned by run, with the run ledger, quality rows and quarantine."""
+    """Clinical tables in buckets of runs, with the ledger, quality rows and what was set aside."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -33,11 +41,12 @@ class Warehouse:
         """A standard table by name, or any other table given its schema."""
         path, schema = f"{self.root}/{name}", _SCHEMAS[name] if schema is None else schema
         if name in schemas.CLINICAL:
-            return Table(self.spark, path, schema, "run_id", _USUAL_FILTERS.get(name, ()))
+            buckets = Buckets("run_id", RUN_BUCKETS, (*_USUAL_FILTERS.get(name, ()), "run_id"))
+            return Table(self.spark, path, schema, buckets, optional=schemas.ORIGIN)
         return Table(self.spark, path, schema)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read().drop(*schemas.ORIGIN.names)
 
     def clinical(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in schemas.CLINICAL}
@@ -48,13 +57,15 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the standard tables, as they are now, available to `spark.sql` by name."""
-        tables = {name: self[name] for name in (*schemas.CLINICAL, "qc_summary", "quarantine")}
+        tables = {name: self[name] for name in (*schemas.CLINICAL, *_BY_PRODUCTS)}
         for name, rows in (tables | {"load_runs": self.ledger()}).items():
             rows.createOrReplaceTempView(name)
 
-    def append(self, rows: Mapping[str, DataFrame]) -> dict[str, int]:
+    def append(self, rows: Mapping[str, DataFrame], shuffle: bool = True) -> dict[str, int]:
         """Append to several tables side by side, and return the rows written to each."""
-        return in_parallel(self.spark, lambda name: self.table(name).append(rows[name]), rows)
+        return in_parallel(
+            self.spark, lambda name: self.table(name).append(rows[name], None, shuffle), rows
+        )
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table in place of its previous version, and return it as stored."""

@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.clinical import STANDARD_RISK, RiskRules, is_living
 from chartlake.operators.cohorts import current_patients
 from chartlake.operators.joins import broadcast_if_small
-from chartlake.operators.record_sets import RecordSet
 from chartlake.operators.versions import latest_rows
-from chartlake.session import in_parallel
+from chartlake.session import checkpoint, in_parallel
 from chartlake.sources.keyed_table import KeyedTable
 from chartlake.sources.table import Batch
 from chartlake.sources.warehouse import Warehouse
@@ -36,42 +36,47 @@ def risk_tiers(
     """Keep the tier of every living patient, counting only the last load of each condition.
 
     A reload can resolve a condition or move it to another patient, and a streaming aggregate
-    cannot take a count back. So the arrivals are stored, and each batch recomputes the tiers of
-    just the patients whom it touches.
+    cannot take a count back. So the latest rows are kept in tables, the conditions both by id and
+    by patient, and each batch reads and recomputes just the buckets of the patients it touches.
     """
-    seen = {
-        name: warehouse.table(f"risk_tier_{name}", schemas.CLINICAL[name])
-        for name in ("patients", "conditions")
-    }
+
+    def keyed(name: str, table: str, *keys: str) -> KeyedTable:
+        return KeyedTable(warehouse, f"risk_tier_{name}", schemas.CLINICAL[table], keys)
+
+    people = keyed("patients", "patients", "patient_id")
+    by_id = keyed("conditions", "conditions", "condition_id")
+    by_patient = keyed("holdings", "conditions", "patient_id", "condition_id")
     tiers = KeyedTable(warehouse, "risk_tiers", RISK_TIERS, ["patient_id"])
     either = patients.selectExpr("struct(*) AS patients").unionByName(
         conditions.selectExpr("struct(*) AS conditions"), allowMissingColumns=True
     )
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        new = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in seen}
-        in_parallel(warehouse.spark, lambda name: seen[name].append(new[name], batch), seen)
-        touched = _touched(seen["patients"].read(), seen["conditions"].read(), new)
+        _, new_people = _before_and_after(people, rows, "patients")
+        old, new = _before_and_after(by_id, rows, "conditions")
+        moved_away = old.join(new, ["patient_id", "condition_id"], "anti")
+        holdings = new.withColumn("is_deleted", F.lit(False)).unionByName(
+            moved_away.withColumn("is_deleted", F.lit(True))
+        )
+        changes = {people: new_people, by_patient: holdings}
+        in_parallel(warehouse.spark, lambda table: table.merge(changes[table], batch), changes)
+
+        affected = _ids(holdings.unionByName(new_people, allowMissingColumns=True), "patient_id")
+        current = current_patients(people.read(affected), by_patient.read(affected), as_of)
         verdicts = {"risk_tier": rules.tier(), "is_deleted": ~is_living()}
-        tiers.merge(current_patients(*touched, as_of).withColumns(verdicts), batch)
+        tiers.merge(current.withColumns(verdicts), batch)
+        # Last, so that a replay of this batch still finds the previous owners.
+        by_id.merge(new, batch)
 
     return StreamJob(for_each_batch(either, warehouse, "risk_tiers", update), tiers.read)
 
 
-def _touched(
-    patients: DataFrame, conditions: DataFrame, new: RecordSet
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the patients whom `new` rows may affect, and their current conditions."""
-    all_versions = _matching(conditions, _ids(new["conditions"], "condition_id"))
-    owners = all_versions.select("patient_id")
-    affected = _ids(owners.union(new["patients"].select("patient_id")), "patient_id")
-    ever_theirs = _ids(_matching(conditions, affected), "condition_id")
-    return _matching(patients, affected), latest_rows(_matching(conditions, ever_theirs))
+def _before_and_after(state: KeyedTable, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The latest rows of the ids that arrive for a table, without and with the arrivals."""
+    arrived = rows.where(f"{name} IS NOT NULL").select(f"{name}.*")
+    before = state.read(_ids(arrived, schemas.id_column(name)))
+    return before, checkpoint(latest_rows(before.unionByName(arrived)))
 
 
 def _ids(rows: DataFrame, column: str) -> DataFrame:
     return broadcast_if_small(rows.select(column).distinct())
-
-
-def _matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, ids.columns, "semi").selectExpr(*rows.columns)

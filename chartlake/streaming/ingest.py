@@ -13,16 +13,10 @@ from chartlake.operators.record_sets import RecordSet, stamp_lineage
 from chartlake.plans.ingest import parsed_once
 from chartlake.plans.ledger import now
 from chartlake.session import in_parallel
-from chartlake.sources.table import Batch, Table
+from chartlake.sources.table import Batch
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming.jobs import StreamJob, for_each_batch, keep_current
 
-# Stored records also name their file, and every file gets a row that says what became of it.
-_SCHEMAS = {
-    name: schemas.schema(schema, source_file=schemas.TEXT)
-    for name, schema in schemas.CLINICAL.items()
-} | {"file_outcomes": schemas.FILE_OUTCOMES}
-
 _OUTCOME = """CASE
     WHEN reason IS NOT NULL THEN 'failed'
     WHEN violation IS NOT NULL THEN 'rejected'
@@ -39,13 +33,9 @@ def ingest_bundles(warehouse: Warehouse, files: DataFrame) -> StreamJob:
     return StreamJob(writer, partial(_rows_per_file, warehouse))
 
 
-def _table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, _SCHEMAS.get(name))
-
-
 def _append_once(warehouse: Warehouse, rows: RecordSet, batch: Batch) -> None:
     def append(name: str) -> int:
-        return _table(warehouse, name).append(rows[name], batch)
+        return warehouse.table(name).append(rows[name], batch)
 
     in_parallel(warehouse.spark, append, rows)
 
@@ -91,9 +81,9 @@ def _run_rows(files: DataFrame, run_id: str, started_at: datetime) -> RecordSet:
 
 
 def _rows_per_file(warehouse: Warehouse) -> DataFrame:
-    clinical = {name: _table(warehouse, name).read() for name in schemas.CLINICAL}
+    clinical = {name: warehouse.table(name).read() for name in schemas.CLINICAL}
     stored = runs.stored_rows(clinical, "source_file")
-    outcomes = _table(warehouse, "file_outcomes").read()
+    outcomes = warehouse["file_outcomes"]
     return outcomes.join(stored, F.expr("object_name = source_file"), "left").selectExpr(
         "object_name",
         "outcome",

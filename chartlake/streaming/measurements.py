@@ -66,7 +66,8 @@ def visit_sessions(warehouse: Warehouse, observations: DataFrame) -> StreamJob:
     """Keep a table of visits, which late observations may extend or join together.
 
     Spark's session windows either drop late rows or emit every session with every batch. Here a
-    batch is merged with the stored visits of its own patients, and only changes are written.
+    batch reads the buckets of its own patients, is merged with their visits, and writes only the
+    changes.
     """
     arrivals = as_visits(observations)
     keys = ["patient_id", "visit_start"]

@@ -7,7 +7,7 @@ import pytest
 
 from chartlake.cli import main
 from tests.awkward import CONDITION, PATIENT, bundle
-from tests.support import arrow_table, column
+from tests.support import arrow_table, column, rows_of
 
 
 @pytest.fixture
@@ -48,7 +48,7 @@ def test_ingest_report_and_roll_back(run, warehouse, tmp_path, monkeypatch):
 
     run("rollback", outcome["run_id"])
     assert warehouse["patients"].isEmpty()
-    assert run("unused").count(outcome["run_id"]) == 2
+    assert run("unused").count("/bucket=") == 2
 
 
 def test_a_failed_run_sets_the_exit_status(run, tmp_path):
@@ -63,17 +63,26 @@ def test_load_merge_and_export(run, warehouse, tmp_path):
     record["payload"] = '{"patient_id": "a"}'
     staged = parquet(tmp_path / "staged.parquet", "staged_records", [record])
 
-    assert json.loads(run("load", staged))["patients"]["rows_written"] == 1
+    assert "success" in run("load", staged)
+    [first] = column(warehouse["patients"], "run_id")
     assert "not empty" in run("load", staged, "--mode", "if-empty", status=1)
-    run("merge", "patients", staged, "--run-id", "fix")
-    assert column(warehouse["patients"], "run_id") == ["fix"]
+    run("merge", staged)
+    [fix] = column(warehouse["patients"], "run_id")
+    assert fix != first and fix in run("history")
     run("export", tmp_path / "export")
-    assert any('"fix"' in file.read_text() for file in tmp_path.glob("export/patients/*.json"))
+    assert any(fix in file.read_text() for file in tmp_path.glob("export/patients/*.json"))
 
     # A deliberately broken file is refused as a batch of its own.
     (tmp_path / "export/patients/broken.json").write_text('{"patient_id": "b"}\n{"patient_id"\n')
-    run("load", tmp_path / "export", "--lines")
+    assert "malformed" in run("load", tmp_path / "export", "--lines", status=1)
     assert column(warehouse["patients"], "patient_id") == ["a", "a"]
+    refused = {r["payload"]: len(r["problems"]) for r in rows_of(warehouse["refused_records"])}
+    assert refused == {'{"patient_id": "b"}': 0, '{"patient_id"': 1}
+
+    run("rollback", fix)
+    assert column(warehouse["patients"], "patient_id") == ["a"]
+    assert "malformed" in run("merge", tmp_path / "export", "--lines", status=1)
+    assert "unknown_run" not in run("query", "run_reconciliation", warehouse.root)
 
 
 def test_the_source_is_required(run):

@@ -8,6 +8,8 @@ import pytest
 from chartlake import schemas
 from chartlake.plans import ingest, ledger, maintenance, reports
 from chartlake.queries import AS_OF
+from chartlake.session import local_rows
+from chartlake.sources import bundle_tree
 from chartlake.sources.bundle_tree import list_bundles, read_bundles
 from chartlake.sources.table import Table
 from tests import by_hand
@@ -131,11 +133,34 @@ def test_a_tree_is_listed_and_read_whole(spark, tmp_path):
     listed = {"a.json": "{\n}", "s/deep er/_b.json": "é", "s/.c*[1]:%.json": "", "s2.json": "1"}
     root = write_tree(tmp_path, listed | {"d.JSON": "{}", "e.json.tmp": "{}", "f.json/g": "{}"})
     files = read_bundles(list_bundles(spark, root), root)
-    assert sorted(files.collect()) == sorted((n, len(c.encode()), c) for n, c in listed.items())
+    expected = [(name, len(content.encode()), content, None) for name, content in listed.items()]
+    assert sorted(files.collect()) == sorted(expected)
     assert column(list_bundles(spark, root, "s/de"), "object_name") == ["s/deep er/_b.json"]
     assert list_bundles(spark, root, "nowhere/").isEmpty()
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(spark, tmp_path, monkeypatch):
+    names = {f"{n}.json": "" for n in range(250)}
+    frame_type, map_in_arrow = type(spark.range(0)), type(spark.range(0)).mapInArrow
+
+    def only_small_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda it: (b for b in function(it) if len(b) <= 99), schema)
+
+    monkeypatch.setattr(bundle_tree, "LISTING_BATCH", 99)
+    monkeypatch.setattr(frame_type, "mapInArrow", only_small_batches)
+    listing = list_bundles(spark, write_tree(tmp_path, names))
+    assert sorted(column(listing, "object_name")) == sorted(names)
+
+
+def test_a_lasting_read_error_fails_only_its_file(spark, warehouse, tmp_path):
+    root = write_tree(tmp_path / "in", {"1.json": GOOD, "2.json/is a folder": "", "3.json": GOOD})
+    sizes_by_name = [("1.json", 9), ("2.json", 9)]
+    manifest = local_rows(spark, sizes_by_name, "object_name string, size_bytes long")
+    run = ingest.ingest_folder(warehouse, root, manifest=manifest)
+    assert (run.status, run.files_processed, run.files_failed) == ("success", 1, 1)
+    assert "directory" in warehouse["quarantine"].first().reason
+
+
 def test_a_folder_is_ingested_with_lineage_quarantine_and_quality(warehouse, tmp_path):
     # Deliberately corrupted files; the last file is invalid too, but lies beyond the cap.
     bad = {"d/2.json": "", "d/3.json": b"\xff", "d/4.json": GOOD[:-9]}

@@ -1,18 +1,20 @@
 """Validation of flat records, the write modes, merging, compaction and export."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators import record_sets
+from chartlake.operators import conform, record_sets
 from chartlake.plans import load, maintenance
 from chartlake.plans.load import TableLoad, TableNotEmptyError, WriteMode
 from chartlake.queries import AS_OF
 from chartlake.queries.loads import table_counts
 from chartlake.sources.dataset import Dataset
-from chartlake.sources.json_lines import read_json_lines
+from chartlake.sources.json_lines import write_json_lines
+from chartlake.sources.warehouse import RUN_BUCKETS
 from tests import by_hand
 from tests.support import assert_same_rows, column, frame, rows_of
 
@@ -66,17 +68,57 @@ def test_schema_problems(snapshot):
     assert_same_rows(snapshot.query("conform_schema"), expected)
 
 
-@pytest.mark.parametrize(
-    ("name", "tables"), [("stamp_lineage", staged), ("merge_record_sets", stored_and_staged)]
-)
-def test_lineage(snapshot, name, tables):
+def test_a_number_beyond_the_range_of_a_double_is_still_a_number(spark):
+    line = '{"observation_id": "o", "patient_id": "p", "value_quantity": %s}'
+    sent = ["1e999", '"1e999"', "-1e999", '"Infinity"']
+    records = [{"table_name": "observations", "payload": line % value} for value in sent]
+    valid = conform.valid_records(frame(spark, "staged_records", records), "observations")
+    assert column(valid, "value_quantity") == [math.inf, math.inf, -math.inf]
+
+
+def test_lineage(snapshot):
     expected = [
         {"table_name": table, "resource_id": row[schemas.id_column(table)]}
         | {key: row[key] for key in ("patient_id", *schemas.LINEAGE)}
-        for table, rows in tables(snapshot).items()
+        for table, rows in staged(snapshot).items()
         for row in rows
     ]
-    assert_same_rows(snapshot.query(name), expected)
+    assert_same_rows(snapshot.query("stamp_lineage"), expected)
+
+
+def test_merged_record_sets_hold_whole_records(snapshot):
+    blank = {name: None for schema in schemas.CLINICAL.values() for name in schema.names}
+    tables = stored_and_staged(snapshot).items()
+    expected = [{"table_name": table} | blank | row for table, rows in tables for row in rows]
+    assert_same_rows(snapshot.query("merge_record_sets"), expected)
+
+
+def test_each_batch_is_a_run_that_is_stored_or_set_aside(snapshot):
+    batches, expected = defaultdict(list), []
+    for row in snapshot["staged_records"]:
+        batches[row["batch_id"]].append(row)
+    for batch_id, rows in batches.items():
+        problems = sum(len(by_hand.staged_problems(row)) for row in rows)
+        loaded = Counter(row["table_name"] for row in rows if not problems)
+        expected.append(
+            {"batch_id": batch_id, "status": "failed" if problems else "success"}
+            | {f"{table}_loaded": loaded[table] for table in schemas.CLINICAL}
+            | {"rows_stored": loaded.total(), "records_refused": len(rows) - loaded.total()}
+            | {"problem_count": problems}
+        )
+    result = snapshot.query("ingest_flat_batches")
+    assert len({row.pop("run_id") for row in result}) == len(result)
+    assert all(bool(row.pop("error_message")) == (row["status"] == "failed") for row in result)
+    assert_same_rows(result, expected)
+
+
+def test_ten_thousand_runs_share_a_few_folders(spark, warehouse):
+    rows = frame(spark, "patients", ({"run_id": f"batch_{n}"} for n in range(10_000)))
+    load.load_tables(warehouse, {"patients": rows})
+    before = warehouse.table("patients").version().folders
+    assert sum(column(maintenance.roll_back(warehouse, ["batch_7"]), "rows_remaining")) == 9_999
+    after = warehouse.table("patients").version().folders
+    assert len(before) == len(after) == RUN_BUCKETS and len(set(before) - set(after)) == 1
 
 
 def test_append(snapshot):
@@ -113,12 +155,18 @@ def test_upsert(snapshot):
 
 
 def test_every_table_survives_export(spark, snapshot, tmp_path):
-    folders = load.export_tables(Dataset(spark, snapshot.folder).clinical(), str(tmp_path))
-    for table, folder in folders.items():
-        loaded = read_json_lines(spark, folder, schemas.CLINICAL[table])
+    exported = load.export_tables(Dataset(spark, snapshot.folder).clinical(), str(tmp_path))
+    assert list(exported) == list(schemas.CLINICAL)
+    for table, loaded in exported.items():
         assert sorted(map(str, rows_of(loaded))) == sorted(map(str, snapshot[table]))
 
 
+def test_an_export_that_loses_a_line_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "write_json_lines", lambda r, to: write_json_lines(r.limit(1), to))
+    with pytest.raises(OSError, match="conditions"):
+        load.export_tables({"conditions": frame(spark, "conditions", [{}, {}])}, str(tmp_path))
+
+
 def test_missing_tables_count_as_empty(spark, warehouse):
     warehouse.append({"conditions": frame(spark, "conditions", [{}, {}])})
     counts = dict(table_counts(spark, warehouse.root).collect())
@@ -156,20 +204,21 @@ def test_a_merge_is_atomic_repeatable_and_rewrites_only_affected_runs(spark, war
     old = [{"observation_id": key, "run_id": run} for key, run in ("a1", "a1", "b1", "c2")]
     warehouse.append({"observations": frame(spark, "observations", old)})
     before = rows_of(warehouse["observations"])
-    other_run = warehouse.table("observations").read(["2"]).inputFiles()
+    run_2 = spark.sql("SELECT '2' AS run_id")
+    other_run = warehouse.table("observations").matching(run_2).inputFiles()
     new = frame(spark, "observations", [{"observation_id": "a"}, {"observation_id": "d"}])
-    new = new.withColumn("record_id", F.lit(1))
+    new = new.withColumns({"record_id": F.lit(1), "run_id": F.lit("merge")})
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("chartlake.sources.storage.Folder.create_text", lambda *_: 1 / 0)
-        load.upsert(warehouse, "observations", new, "merge", AS_OF)
+        load.upsert(warehouse, "observations", new)
     assert_same_rows(rows_of(warehouse["observations"]), before)
 
     for _ in range(2):
-        load.upsert(warehouse, "observations", new, "merge", AS_OF)
+        load.upsert(warehouse, "observations", new)
         runs = sorted(warehouse["observations"].select("observation_id", "run_id").collect())
         assert runs == [("a", "merge"), ("b", "1"), ("c", "2"), ("d", "merge")]
-    assert warehouse.table("observations").read(["2"]).inputFiles() == other_run
+    assert other_run and set(other_run) <= set(warehouse["observations"].inputFiles())
 
 
 def test_compacting_again_drops_nothing(spark, warehouse):

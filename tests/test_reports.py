@@ -2,8 +2,10 @@
 
 from datetime import date, timedelta
 
+from chartlake import schemas
 from chartlake.operators import cohorts, labs, measurements, population
 from chartlake.queries import AS_OF
+from chartlake.sources.warehouse import Warehouse
 from tests.support import column, frame, frame_of_code_sets, rows_of, utc
 
 
@@ -81,3 +83,13 @@ def test_tiers_and_order_of_the_risk_cohort(spark):
     )
     shown = cohort.select("condition_count", "risk_tier").collect()
     assert shown == [(count or None, tier) for count, _, tier in cases]
+
+
+def test_the_funnel_stores_its_cohort(open_snapshot, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    snapshot = open_snapshot("sf0.01")
+    last_step = max(snapshot.query("cohort_funnel"), key=lambda row: row["step"])
+    stored = warehouse.table("study_cohort", schemas.schema(patient_id=schemas.TEXT)).read()
+    high_risk = {r["patient_id"] for r in snapshot.query("risk_tiers") if r["risk_tier"] == "HIGH"}
+    members = column(stored, "patient_id")
+    assert 0 < len(members) == len(high_risk.intersection(members)) == last_step["patient_count"]

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import graphs
 from chartlake.operators.cooccurrence import tile_cells
+from chartlake.operators.flatten import resolve_subjects
 from chartlake.operators.joins import broadcast_if_small, join_groups
 from chartlake.operators.running import Running, with_rank, with_running
+from chartlake.operators.versions import latest_observations, latest_rows
 from chartlake.queries.catalog import QUERIES
 from chartlake.session import local_rows
-from tests.support import AS_IF_HUGE, settings
+from chartlake.sources.dataset import Dataset
+from tests.support import AS_IF_HUGE, frame, settings, utc
 
 
 @pytest.fixture
@@ -116,5 +119,36 @@ def test_filters_and_columns_reach_the_scan(spark, open_snapshot, plan_of):
 )
 def test_json_is_parsed_once_and_without_python(spark, open_snapshot, plan_of, name):
     plan = plan_of(QUERIES[name](spark, open_snapshot("sf0.001").folder))
-    assert plan.count("parseJson") == 1
+    retries_without_attachments = plan.count("regexp_replace(content")
+    assert plan.count("parseJson") - retries_without_attachments == 1
     assert "Python" not in plan
+
+
+def test_subjects_are_resolved_without_a_shuffle(spark, open_snapshot, plan_of):
+    files = Dataset(spark, open_snapshot("sf0.01").folder)["bundle_files"]
+    assert "Exchange" not in plan_of(resolve_subjects(files))
+
+
+def test_values_of_other_categories_are_not_read(spark, open_snapshot, plan_of):
+    trends = QUERIES["measurement_trends"](spark, open_snapshot("sf0.01").folder)
+    scans = [line for line in plan_of(trends, "formatted").splitlines() if "ReadSchema" in line]
+    assert sorted("value_string" in scan for scan in scans) == [False, True]
+
+
+def test_a_reload_may_change_the_category(spark):
+    rng = random.Random(1)
+    rows = [
+        {"observation_id": str(n % 80), "category": rng.choice(["a", "b", "c", None])}
+        | {"value_quantity": rng.random(), "loaded_at": utc(2024, rng.randint(1, 2), 1)}
+        for n in range(300)
+    ]
+    observations = frame(spark, "observations", rows)
+    expected = latest_rows(observations).where("category = 'b'").collect()
+    assert expected and sorted(latest_observations(observations, "b").collect()) == sorted(expected)
+
+
+def test_risk_tiers_are_planned_without_a_job(spark, open_snapshot):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    QUERIES["risk_tiers"](spark, open_snapshot("sf0.01").folder)
+    assert scheduler.numTotalJobs() == jobs_before

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartlake import schemas
+from chartlake.plans import load, maintenance
 from chartlake.queries import AS_OF
-from chartlake.sources.table import Table
+from chartlake.sources.table import Table, bucket_of
 from chartlake.streaming.catalog import build_job
 from tests import by_hand
 from tests.awkward import CONDITION, OBSERVATION, PATIENT, bundle
-from tests.support import arrow_table, assert_same_rows, column, rows_of, utc
+from tests.support import arrow_table, assert_same_rows, column, frame, rows_of, utc
 
 
 @pytest.fixture
@@ -169,3 +170,32 @@ def test_tiers_follow_both_streams(arrive, crash):
     assert tiers(patients=patients) == {"a": "HIGH", "b": "LOW"}
     crash("risk_tiers", "condition_id", conditions=[conditions[0] | later | {"patient_id": "b"}])
     assert tiers(patients=[patients[1] | later | {"deceased": True}]) == {"a": "MEDIUM"}
+
+
+def test_records_keep_their_file_through_compaction_and_merges(spark, warehouse, arrive):
+    content = bundle(PATIENT, CONDITION, OBSERVATION, OBSERVATION | {"id": "other"})
+    arrive("ingest_bundles", bundle_files=[{"object_name": "a.json", "content": content}])
+    maintenance.compact(warehouse)
+    assert arrive("ingest_bundles").collect() == [("a.json", "loaded", 1, 1, 2)]
+    corrected = frame(spark, "observations", [{"observation_id": "other"}])
+    load.upsert(warehouse, "observations", corrected.selectExpr("*", "1 AS record_id"))
+    assert arrive("ingest_bundles").collect() == [("a.json", "loaded", 1, 1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job_name", "tables"),
+    [("visit_sessions", ["observations"]), ("risk_tiers", ["patients", "conditions"])],
+)
+def test_a_batch_about_one_patient_reads_one_bucket(arrive, monkeypatch, job_name, tables):
+    rows = [{"patient_id": str(n), "effective_date": utc(2024, 1, 1)} for n in range(100)]
+    arrive(job_name, **dict.fromkeys(tables, rows))
+    scan, buckets_read = Table._scan, []
+
+    def counting_scan(table, folders):
+        buckets_read.append(len(set(map(bucket_of, folders))))
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", counting_scan)
+    result = arrive(job_name, **dict.fromkeys(tables, rows[:1]))
+    *by_the_batch, by_the_result = buckets_read
+    assert set(by_the_batch) == {1} and by_the_result == 8 and result.count() == 100

@@ -1,4 +1,4 @@
-"""Stored tables: atomic changes, partitions, replayed batches and merges by key."""
+"""Stored tables: atomic changes, buckets, replayed batches and merges by key."""
 
 from pathlib import Path
 
@@ -9,38 +9,43 @@ from chartlake import schemas
 from chartlake.session import local_rows
 from chartlake.sources.keyed_table import KeyedTable
 from chartlake.sources.storage import Folder
-from chartlake.sources.table import Batch, Table
+from chartlake.sources.table import Batch, Buckets, Table
 
 SCHEMA = schemas.schema(part=schemas.TEXT, number=schemas.INT)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, partition_by="part")
+    return Table(spark, str(tmp_path / "a table"), SCHEMA, Buckets("part", 4))
 
 
 def rows(spark, *values):
     return local_rows(spark, values, SCHEMA)
 
 
-def test_any_text_can_name_a_partition(spark, table):
+def parts(spark, *names):
+    return local_rows(spark, zip(names), "part string")
+
+
+def test_any_text_can_be_stored_and_deleted(spark, table):
     names = ["", "007", "7", "a/b", "..", "a=b", "100%", "%2F", "a b ", "*", "[a]", "{a,b}", "a+b"]
     table.append(rows(spark, *((name, n) for n, name in enumerate(names))))
-    assert table.partitions() == set(names)
-    table.drop_partitions(names[::2])
+    assert sorted(row.part for row in table.read().collect()) == sorted(names)
+    table.delete(parts(spark, *names[::2]))
     assert sorted(row.part for row in table.read().collect()) == sorted(names[1::2])
 
 
-def test_a_filter_on_the_partition_column_prunes_folders(spark, table, capsys):
-    table.append(rows(spark, ("a", 1), ("b", 2)))
-    table.read().where("part = 'a'").explain("formatted")
-    assert "PartitionFilters: [" in capsys.readouterr().out
+def test_a_lookup_reads_one_bucket_of_the_count_that_the_table_began_with(spark, table, tmp_path):
+    table.append(rows(spark, *((str(n), n) for n in range(50))))
+    reopened = Table(spark, str(tmp_path / "a table"), SCHEMA, Buckets("part", 99))
+    found = reopened.matching(parts(spark, "7"))
+    assert found.collect() == [("7", 7)] and len(found.inputFiles()) == 1
 
 
 def test_files_are_sorted(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA, partition_by="part", sort_by=["number"])
+    table = Table(spark, str(tmp_path), SCHEMA, Buckets("part", 1, sort_by=["number"]))
     assert table.append(rows(spark, *(("ab"[n % 2], n * 37 % 100) for n in range(100)))) == 100
-    assert [row.number for row in table.read(["a"]).collect()] == list(range(0, 100, 2))
+    assert [row.number for row in table.read().collect()] == list(range(100))
 
 
 def test_rows_that_lack_a_column_are_refused(spark, table):
@@ -86,7 +91,7 @@ def test_an_append_that_is_overtaken_lands_on_top(spark, table, monkeypatch):
 
     monkeypatch.setattr(Folder, "create_text", overtaken)
     table.append(rows(spark, ("slow", 2)))
-    assert table.partitions() == {"quick", "slow"}
+    assert sorted(table.read().collect()) == [("quick", 1), ("slow", 2)]
 
 
 def test_the_newest_version_is_found(table):
