@@ -6,7 +6,6 @@ time and the rule that gets the blame, never the verdict.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -86,9 +85,8 @@ class Rule(NamedTuple):
     measures: Sequence[str]
     rejects: Callable[..., Column]
 
-    def on_columns(self) -> Column:
-        """The verdict for rows that have the measures as columns."""
-        return self.rejects(*map(F.col, self.measures))
+    def verdict(self, values: Mapping[str, Column]) -> Column:
+        return self.rejects(*(values[name] for name in self.measures))
 
 
 def share_above(name: str, part: str, whole: str, percent: int) -> Rule:
@@ -115,85 +113,81 @@ DEFAULT_RULES = (
 
 
 class RuleProfile(NamedTuple):
-    """What a sample showed: nanoseconds per rule, and the rows that each set of rules rejects."""
+    """From a sample: nanoseconds per measure, and the rows that each set of rules rejects."""
 
     costs: Mapping[str, int]
     outcomes: Mapping[frozenset[str], int]
 
 
-def _measure(name: str, text: Column) -> Column:
-    return MEASURES[name](text).cast("long")
-
-
-def _with_measures(documents: DataFrame, names: Collection[str]) -> DataFrame:
-    return documents.withColumns({name: _measure(name, or_empty("text")) for name in names})
-
-
-def _verdict(rule: Rule, text: Column, reported: Collection[str]) -> Column:
-    return rule.rejects(*(F.col(n) if n in reported else _measure(n, text) for n in rule.measures))
+def _measure(name: str) -> Column:
+    return MEASURES[name](or_empty("text")).cast("long")
 
 
 def profile_rules(
-    documents: DataFrame,
-    rules: Sequence[Rule],
-    report: Collection[str] = (),
-    sample_rows: int = 2000,
+    documents: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000
 ) -> RuleProfile:
     """Run every rule on about `sample_rows` rows from the whole table, timed in the executors."""
 
-    def trial(rule: Rule, text: Column) -> Column:
+    def timed(name: str) -> Column:
         clock = "CAST(java_method('java.lang.System', 'nanoTime') AS long)"
-        return F.struct(
-            F.lit(rule.name).alias("name"),
-            F.expr(clock).alias("began"),
-            _verdict(rule, text, report).alias("rejects"),
-            F.expr(clock).alias("ended"),
-        )
-
-    sample = documents.select("text").sample(sample_rows / max(documents.count(), sample_rows), 0)
-    trials = let(or_empty("text"), lambda text: F.array(*(trial(rule, text) for rule in rules)))
+
+        # Inside a lambda, Spark cannot hoist what two measures have in common out of the timing.
+        def between_readings(text: Column) -> Column:
+            value = MEASURES[name](text).cast("long").alias("value")
+            return F.struct(F.expr(clock).alias("began"), value, F.expr(clock).alias("ended"))
+
+        return let(or_empty("text"), between_readings).alias(name)
+
+    names = list(dict.fromkeys(name for rule in rules for name in rule.measures))
+    values = {name: F.col(name)["value"] for name in names}
+    objections = F.array(*(F.when(rule.verdict(values), rule.name) for rule in rules))
+    elapsed = (F.expr(f"sum({name}.ended - {name}.began) AS {name}") for name in names)
     totals = (
-        _with_measures(sample, report)
-        .select(trials.alias("trials"))
-        .groupBy(F.expr("filter(trials, trial -> trial.rejects).name"))
-        .agg(
-            F.count("*"),
-            *(F.expr(f"sum(trials[{i}].ended - trials[{i}].began)") for i in range(len(rules))),
-        )
+        documents.select("text")
+        .sample(sample_rows / max(documents.count(), sample_rows), seed=0)
+        .select(*map(timed, names))
+        .groupBy(F.array_compact(objections).alias("objections"))
+        .agg(F.count("*").alias("rows"), *elapsed)
         .collect()
     )
     return RuleProfile(
-        costs={rule.name: sum(row[i] for row in totals) for i, rule in enumerate(rules, 2)},
-        outcomes={frozenset(row[0]): row[1] for row in totals},
+        costs={name: sum(total[name] for total in totals) for name in names},
+        outcomes={frozenset(total.objections): total.rows for total in totals},
     )
 
 
-def order_rules(rules: Sequence[Rule], profile: RuleProfile) -> list[Rule]:
-    """Repeatedly take the rule that rejects most of the surviving sample for what it costs."""
-    waiting, surviving, ordered = list(rules), dict(profile.outcomes), []
+def order_rules(
+    rules: Sequence[Rule], profile: RuleProfile, free: Collection[str] = ()
+) -> list[Rule]:
+    """Repeatedly take the rule that rejects most of the surviving sample for what it costs.
+
+    A rule costs those of its measures that are not `free` and that no earlier rule has paid for.
+    """
+    waiting, surviving, paid, ordered = list(rules), dict(profile.outcomes), set(free), []
 
     def merit(rule: Rule) -> tuple[float, int]:
-        cost = max(profile.costs[rule.name], 1)
+        cost = 1 + sum(profile.costs[name] for name in rule.measures if name not in paid)
         return sum(rows for names, rows in surviving.items() if rule.name in names) / cost, -cost
 
     while waiting:
         ordered.append(best := max(waiting, key=merit))
         waiting.remove(best)
+        paid.update(best.measures)
         surviving = {names: rows for names, rows in surviving.items() if best.name not in names}
     return ordered
 
 
-def first_rejection(rules: Sequence[Rule], reported: Collection[str] = ()) -> Column:
-    """The name of the first rule that rejects `text`, or null. Later rules are not evaluated."""
+def first_rejection(rules: Sequence[Rule], known: Mapping[str, Column]) -> Column:
+    """The name of the first rule that rejects `text`, or null.
 
-    def cascade(text: Column) -> Column:
-        def then(earlier: Column, rule: Rule) -> Column:
-            return earlier.when(_verdict(rule, text, reported), rule.name)
-
-        return reduce(then, rules, F.when(F.lit(False), ""))
-
-    # Inside a lambda, Spark does not hoist what the rules have in common ahead of the first.
-    return let(or_empty("text"), cascade)
+    A measure that is not `known` is computed once, when the first rule that needs it is reached.
+    """
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+    if name := next((name for name in rule.measures if name not in known), None):
+        return let(_measure(name), lambda value: first_rejection(rules, {**known, name: value}))
+    return F.when(rule.verdict(known), rule.name).otherwise(first_rejection(later, known))
 
 
 def judge_quality(
@@ -204,10 +198,10 @@ def judge_quality(
     A null text counts as empty, and so has too few words. Long texts are measured whole. Every row
     stays and is judged by itself, without a shuffle. No rows give no rows.
     """
-    ordered = order_rules(rules, profile_rules(documents, rules, report))
+    ordered = order_rules(rules, profile_rules(documents, rules), free=report)
     return (
-        _with_measures(documents, report)
-        .withColumn("rejected_by", first_rejection(ordered, report))
+        documents.withColumns({name: _measure(name) for name in report})
+        .withColumn("rejected_by", first_rejection(ordered, {name: F.col(name) for name in report}))
         .withColumn("kept", F.col("rejected_by").isNull())
     )
 
@@ -215,4 +209,4 @@ def judge_quality(
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The rows, unchanged, that `judge_quality` keeps."""
     ordered = order_rules(rules, profile_rules(documents, rules))
-    return documents.where(first_rejection(ordered).isNull())
+    return documents.where(first_rejection(ordered, {}).isNull())

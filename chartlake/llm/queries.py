@@ -94,7 +94,8 @@ def nearest_neighbours(spark: SparkSession, folder: str, k: int = 5, every: int
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's basic counts, whether it fails a base rule, and whether all rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    base_failed = reduce(or_, (rule.on_columns() for rule in quality.BASE_RULES))
+    values = {name: F.col(name) for name in counts}
+    base_failed = reduce(or_, (rule.verdict(values) for rule in quality.BASE_RULES))
     judged = quality.judge_quality(_texts(spark, folder), report=counts)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 

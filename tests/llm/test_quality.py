@@ -76,24 +76,26 @@ def test_each_kind_of_junk_is_dropped(spark):
 
 
 def test_rules_are_ordered_by_rejection_of_the_survivors_per_cost():
-    rules = [Rule(name, (), F.lit) for name in ("idle", "dear", "shadowed", "cheap")]
+    rules = [Rule(name, [name], F.lit) for name in ("idle", "dear", "shadowed", "cheap")]
+    rules.append(Rule("prepaid", ["dear"], F.lit))
     profile = RuleProfile(
         costs={"idle": 5, "dear": 100, "shadowed": 2, "cheap": 1},
         outcomes={frozenset(["cheap", "shadowed"]): 10, frozenset(["dear"]): 50, frozenset(): 40},
     )
     ordered = quality.order_rules(rules, profile)
-    assert [rule.name for rule in ordered] == ["cheap", "dear", "shadowed", "idle"]
+    assert [rule.name for rule in ordered] == ["cheap", "dear", "prepaid", "shadowed", "idle"]
+    assert quality.order_rules(rules, profile, free=["dear"])[0].name == "dear"
 
 
-def test_the_sample_tells_dear_rules_from_free_ones(spark):
+def test_the_sample_tells_dear_rules_from_cheap_ones(spark):
     documents = corpus(spark, [(1, "short"), (2, f"{prose(1, 20_000)} " * 2)])
-    profile = quality.profile_rules(documents, quality.BASE_RULES, report=["n_words"])
+    profile = quality.profile_rules(documents, quality.BASE_RULES)
     assert profile.outcomes == {frozenset(["few_words"]): 1, frozenset(["repeated_words"]): 1}
-    assert profile.costs["repeated_words"] > profile.costs["few_words"]
+    assert profile.costs["n_repeat_words"] > profile.costs["n_words"] > 0
 
 
-def test_a_rejected_document_never_reaches_later_rules(spark):
-    trap = Rule("trap", ("n_words",), lambda words: F.assert_true(words >= 20).isNotNull())
-    documents = corpus(spark, [(1, "short"), (2, prose(1, 20))])
-    blamed = documents.select(quality.first_rejection([quality.BASE_RULES[0], trap]).alias("rule"))
-    assert column(blamed, "rule") == ["few_words", None]
+def test_a_rejected_document_never_reaches_later_measures(spark, monkeypatch):
+    monkeypatch.setitem(quality.MEASURES, "trap", lambda text: F.assert_true(text != "short"))
+    cascade = quality.first_rejection([quality.BASE_RULES[0], Rule("x", ["trap"], F.isnotnull)], {})
+    documents = corpus(spark, [(1, "short"), (2, prose(1, 20))]).repartition(1)
+    assert column(documents.select(cascade.alias("rule")), "rule") == ["few_words", None]
