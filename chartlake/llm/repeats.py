@@ -52,6 +52,31 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     long ones are read whole. Null ids rank last, and equal ids rank by a hash of the text. Rows
     with the same id and text are one document and get the same result. No rows give no rows.
     """
+    removed_chars = F.expr("aggregate(cut.removed_spans, 0L, (n, s) -> n + s.end - s.start)")
+    result = (
+        F.col("row")
+        .withField("text", F.coalesce("cut.text", "row.text"))
+        .withField("removed_spans", F.col("cut.removed_spans"))
+        .withField("removed_chars", removed_chars)
+    )
+    return _with_cuts(documents, rules).select(result.alias("row")).select("row.*")
+
+
+def keep_unrepeated(documents: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
+    """Like `remove_repeats`, but with the columns given and without the texts that were cut whole.
+
+    A column `n_chars` is corrected where the text changes.
+    """
+    result = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
+    if "n_chars" in documents.columns:
+        result = result.withField("n_chars", F.coalesce(F.length("cut.text"), "row.n_chars"))
+    # A filter would be pushed below the cutting, which would then run twice.
+    remaining = F.when(F.col("cut.text").rlike(r"\A\s*\z"), None).otherwise(F.array(result))
+    return _with_cuts(documents, rules).select(F.inline(remaining))
+
+
+def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each whole `row` beside its `cut`, whose text is null if nothing is removed."""
     keys = [rank_of("doc_id").alias("rank"), F.hash("text").alias("text_hash")]
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,20 +100,8 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
 
     # Texts without a repeated unit need not travel to Python.
     outcome = cut(F.when(F.col("units").isNotNull(), F.col("row.text")), "units")
-    removed_chars = F.expr("aggregate(cut.removed_spans, 0L, (n, s) -> n + s.end - s.start)")
-    result = (
-        F.col("row")
-        .withField("text", F.coalesce("cut.text", "row.text"))
-        .withField("removed_spans", F.col("cut.removed_spans"))
-        .withField("removed_chars", removed_chars)
-    )
-    return (
-        documents.select(F.struct("*").alias("row"), *keys)
-        .join(repeats, ["rank", "text_hash"], "left")
-        .select("row", outcome.alias("cut"))
-        .select(result.alias("row"))
-        .select("row.*")
-    )
+    rows = documents.select(F.struct("*").alias("row"), *keys)
+    return rows.join(repeats, ["rank", "text_hash"], "left").select("row", outcome.alias("cut"))
 
 
 def _whole_units(words: Words, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

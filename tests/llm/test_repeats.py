@@ -4,8 +4,8 @@ import random
 from collections import Counter
 
 from chartlake.llm.queries import repeated_passages
-from chartlake.llm.repeats import RepeatRules, remove_repeats
-from tests.llm.support import WORD, corpus, data_folder, prose, stored
+from chartlake.llm.repeats import RepeatRules, keep_unrepeated, remove_repeats
+from tests.llm.support import WORD, corpus, data_folder, plan_of, prose, stored
 from tests.support import rows_of
 
 EVERY_LINE = RepeatRules(min_words=1, stride=None)
@@ -66,6 +66,14 @@ def test_odd_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 
 
+def test_texts_that_are_cut_whole_can_be_dropped_in_the_same_pass(spark):
+    kept = [(1, "a"), (3, ""), (4, None)]
+    documents = corpus(spark, [*kept, (2, " A\n"), (5, "a\nb")])
+    result = keep_unrepeated(documents, EVERY_LINE)
+    assert result.columns == documents.columns and plan_of(result).count("ArrowEvalPython") == 1
+    assert sorted(row[:2] for row in result.collect()) == [*kept, (5, "b")]
+
+
 def test_no_long_passage_stays_twice_and_only_repeats_are_cut(spark):
     def windows(text, width):
         words = WORD.findall(text.lower())
