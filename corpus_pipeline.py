@@ -7,7 +7,6 @@ tables are treated as the operator of each stage describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlake.llm.bpe import BytePairCodec
 from chartlake.llm.corpus import configure_for_text, read_table
@@ -15,7 +14,7 @@ from chartlake.llm.language import keep_identified, train_language_model
 from chartlake.llm.near_duplicates import drop_near_duplicates
 from chartlake.llm.packing import pack_documents
 from chartlake.llm.quality import keep_good
-from chartlake.llm.repeats import remove_repeats
+from chartlake.llm.repeats import keep_unrepeated
 from chartlake.session import scratch_table
 
 
@@ -40,13 +39,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages, correct `n_chars`, and drop the texts of which nothing is left."""
     configure_for_text(spark)
-    rest = F.struct("*").dropFields("text").alias("rest")
-    cut = remove_repeats(docs.select("doc_id", "text", rest))
-    row = F.col("rest").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("if(removed_chars > 0, length(text), rest.n_chars)"))
-    left = cut.where("removed_chars = 0 OR text <> ''").select(row.alias("row"))
-    return left.select(*(F.col("row")[name].alias(name) for name in docs.columns))
+    return keep_unrepeated(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
