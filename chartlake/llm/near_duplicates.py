@@ -29,10 +29,10 @@ from chartlake.llm.arrays import (
     scramble,
     working_slices,
 )
+from chartlake.llm.components import label_components
 from chartlake.llm.expressions import LAST_RANK, rank_of
 from chartlake.llm.linking import spanning_links
 from chartlake.llm.words import hash_windows, split_words
-from chartlake.operators.graphs import connected_components
 from chartlake.session import scratch_table
 
 _SYMBOL = np.dtype("<u2")
@@ -183,7 +183,7 @@ def _with_leaders(documents: DataFrame, likeness: Likeness) -> DataFrame:
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
     )
 
-    neighbourhoods = connected_components(hamming_links(nodes, likeness)).toDF("node", "group")
+    neighbourhoods = label_components(hamming_links(nodes, likeness)).toDF("node", "group")
     candidates = scratch_table(
         neighbourhoods.join(nodes, "node")
         .join(texts, _ROW_KEY)
@@ -191,7 +191,7 @@ def _with_leaders(documents: DataFrame, likeness: Likeness) -> DataFrame:
         .dropDuplicates(["node"])
     )
     load = F.greatest(F.octet_length("text") / likeness.block_bytes, F.lit(1 / likeness.block_rows))
-    components = connected_components(spanning_links(candidates, likeness.confirmed, load))
+    components = label_components(spanning_links(candidates, likeness.confirmed, load))
 
     labelled = scratch_table(
         nodes.join(components, "node", "left").select(

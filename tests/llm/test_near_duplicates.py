@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chartlake.llm.components import label_components
 from chartlake.llm.near_duplicates import (
     Likeness,
     drop_near_duplicates,
@@ -85,6 +86,15 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(spark):
     assert links == {frozenset([2 * n, 2 * n + 1]) for n in range(likeness.chunks)}
 
 
+def test_components_that_span_many_tasks(spark):
+    rng = random.Random(1)
+    links = [tuple(rng.sample(range(400), 2)) for _ in range(220)]
+    labelled = label_components(local_rows(spark, links, "a long, b long"), task_links=50).collect()
+    expected = least_reachable({node for link in links for node in link}, links)
+    assert len(labelled) == len(expected) and least_reachable(expected, labelled) == expected
+    assert len({component for _, component in labelled}) == len(set(expected.values()))
+
+
 def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
     long, short = prose(1, 200_000), prose(2, 50)
     kept = [(1, long), (3, short), (3, "same id"), (None, "no id"), (5, None), (6, None)]
