@@ -81,7 +81,8 @@ def cut_documents(
     return (
         encode(documents.select("doc_id", "text"), codec)
         .select("doc_id", F.concat("ids", separator).alias("ids"), stops.alias("stops"))
-        .select("doc_id", "ids", F.posexplode("stops").alias("piece", "stop"))
+        # A plain explode would add a filter on `stops`, and encode every text again to evaluate it.
+        .select("doc_id", "ids", F.posexplode_outer("stops").alias("piece", "stop"))
         .withColumn("start", F.expr(f"greatest(stop - {piece_tokens}, 0)"))
         .selectExpr(
             "doc_id",

@@ -11,7 +11,7 @@ import pytest
 from chartlake.llm.packing import Capacity, OpenSequences, assemble_sequences, pack_documents
 from chartlake.llm.queries import packed_sequences
 from chartlake.session import scratch_table
-from tests.llm.support import corpus, data_folder, prose, stored
+from tests.llm.support import corpus, data_folder, plan_of, prose, stored
 from tests.support import rows_of
 
 
@@ -58,7 +58,9 @@ def test_placement_against_brute_force():
 
 
 def test_all_documents_fill_nearly_the_fewest_sequences(spark, tokenizer):
-    rows = rows_of(packed_sequences(spark, data_folder()))
+    result = packed_sequences(spark, data_folder())
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    rows = rows_of(result)
     expected = [
         piece
         for row in stored("documents")
