@@ -1,16 +1,19 @@
 """Connecting the matching members of groups, exactly and without listing pairs.
 
 Only enough links to span each connected set are emitted, and members that are connected already
-are not compared. A group that is too large for one task is dealt into blocks, each with a copy of
-a few anchors. Whatever connects to the anchors' core is settled at a cost linear in the group.
-The strays that remain are then compared with the whole group, two blocks at a time.
+are not compared. A group that is too large for one task takes three passes:
+
+1. It is dealt into blocks, each of which links its own members and so reveals their hubs.
+2. The best hubs are copied into every block. Whatever connects to the first is settled, at a cost
+   linear in the group, even if many copies resemble only their original and not each other.
+3. The strays that remain are compared with the whole group, two blocks at a time.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import sorted_groups
@@ -19,7 +22,7 @@ from chartlake.session import loop_state, scratch_table
 # From the members of a block, makes a test of one member against many, by their positions.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
-_ANCHORS = 16
+_HUBS = 8
 _OUTPUT_ROWS = 50_000
 
 
@@ -30,30 +33,36 @@ def spanning_links(members: DataFrame, matcher: Matcher, load: Column) -> DataFr
     reads. `load` is the share of a block that a member fills.
     """
     members = members.withColumn("load", F.least(load, F.lit(1.0)))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks("load", "blocks"))
+    sizes = members.groupBy("group").agg(_blocks("load", "blocks"))
     large, large_count = loop_state(sizes.where("blocks > 1"))
 
-    anchor = F.expr(f"coalesce(pmod(xxhash64(node), size) < {_ANCHORS}, false)")
-    home = F.expr("array(coalesce(pmod(xxhash64(node, group), blocks), 0))")
-    dealt = members.join(large, "group", "left").select(
-        *members.columns,
-        F.col("blocks").isNotNull().alias("in_large"),
-        anchor.alias("anchor"),
-        F.explode(F.when(anchor, F.expr("sequence(0, blocks - 1)")).otherwise(home)).alias("block"),
-    )
-    outcome = scratch_table(_per_block(dealt, lambda block: _link_block(block, matcher)))
-    links = outcome.where("node <> root").select("node", "root")
+    home = F.expr("coalesce(pmod(xxhash64(node, group), blocks), 0)")
+    dealt = members.join(large, "group", "left").withColumn("block", home)
+    local = scratch_table(_per_block(dealt, lambda block: _link_locally(block, matcher)))
     if large_count == 0:
-        return links
+        return local.select("node", "root")
+
+    by_following = Window.partitionBy("group").orderBy(F.desc("count"), "node")
+    hubs = (
+        local.join(large, "group", "semi")
+        .groupBy("group", F.col("root").alias("node"))
+        .count()
+        .select("group", "node", F.row_number().over(by_following).alias("hub"))
+        .where(F.col("hub") <= _HUBS)
+    )
+    everywhere = F.expr("explode(if(hub IS NULL, array(block), sequence(0, blocks - 1)))")
+    crowded = dealt.where("blocks IS NOT NULL")
+    with_hubs = crowded.join(hubs, ["group", "node"], "left").withColumn("block", everywhere)
+    central = scratch_table(_per_block(with_hubs, lambda block: _link_to_hubs(block, matcher)))
 
-    strays = outcome.where("stray").select("group", "node", "stray").distinct()
+    strays = central.where("stray").select("group", "node", "stray").distinct()
     marked = scratch_table(
-        members.join(large, "group", "semi")
-        .join(strays, ["group", "node"], "left")
-        .withColumn("stray", F.col("stray").isNotNull())
+        crowded.join(strays, ["group", "node"], "left").select(
+            *members.columns, F.isnotnull("stray").alias("stray")
+        )
     )
     rest = _per_block(_block_pairs(marked), lambda block: _link_strays(block, matcher))
-    return links.union(rest.select("node", "root"))
+    return local.union(central).union(rest).where("node <> root").select("node", "root")
 
 
 def _blocks(load: str, name: str) -> Column:
@@ -108,38 +117,43 @@ def _as_batch(found: list[list[np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["group", "node", "root", "stray"])
 
 
-def _flood(roots: np.ndarray, frontier: list[int], unreached: np.ndarray, matches) -> None:
-    """Spread the roots of `frontier` over `unreached`, starting a new set whenever it runs dry."""
+def _flood(block: pa.RecordBatch, matcher: Matcher, connected: np.ndarray) -> np.ndarray:
+    """The hub of each member's connected set, which is the member that reached most others.
+
+    The search starts from the `connected` members, which count as one set without being compared.
+    """
+    matches, everyone = matcher(block), np.arange(len(block))
+    sets, reached = everyone.copy(), np.zeros(len(block), np.int64)
+    sets[connected] = connected[:1]
+    frontier, unreached = connected.tolist(), np.delete(everyone, connected)
     while len(unreached):
         if not frontier:
             frontier, unreached = [unreached[0]], unreached[1:]
             continue
         member = frontier.pop()
         found = matches(member, unreached)
-        roots[unreached[found]] = roots[member]
+        sets[unreached[found]], reached[member] = sets[member], np.count_nonzero(found)
         frontier += unreached[found].tolist()
         unreached = unreached[~found]
+    best = np.zeros(len(block), np.int64)
+    np.maximum.at(best, sets, reached * len(block) + everyone)
+    return best[sets] % len(block)
+
 
+def _link_locally(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    return _flood(block, matcher, np.array([0])), np.zeros(len(block), bool)
 
-def _link_block(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    matches, roots = matcher(block), np.arange(len(block))
-    _flood(roots, [], np.arange(len(block)), matches)
-    if not block["in_large"][0].as_py():
-        return roots, np.zeros(len(block), bool)
 
-    # The core is the largest set among the anchors alone, so all blocks agree on it.
-    anchors = np.flatnonzero(block["anchor"].to_numpy(zero_copy_only=False))
-    if not len(anchors):
-        return roots, np.ones(len(block), bool)
-    anchor_roots = np.arange(len(block))
-    _flood(anchor_roots, [], anchors, matches)
-    return roots, roots != roots[np.bincount(anchor_roots[anchors]).argmax()]
+def _link_to_hubs(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    first_hub = np.flatnonzero(block["hub"].fill_null(0).to_numpy() == 1)
+    roots = _flood(block, matcher, first_hub)
+    return roots, ~np.isin(roots, roots[first_hub])
 
 
 def _link_strays(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    stray = block["stray"].to_numpy(zero_copy_only=False)
-    roots, settled = np.arange(len(block)), np.flatnonzero(~stray)
-    roots[settled] = settled[:1]
-    _flood(roots, settled.tolist(), np.flatnonzero(stray), matcher(block))
+    settled = np.flatnonzero(~block["stray"].to_numpy(zero_copy_only=False))
+    roots = _flood(block, matcher, settled)
+    # The settled members need no further links, but those that join them need one to any of them.
+    roots[np.isin(roots, roots[settled[:1]])] = settled[:1]
     roots[settled] = settled
     return roots, np.zeros(len(block), bool)

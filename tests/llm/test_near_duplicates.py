@@ -6,8 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.llm.components import label_components
+from chartlake.llm.linking import spanning_links
 from chartlake.llm.near_duplicates import (
     Likeness,
     drop_near_duplicates,
@@ -86,6 +88,24 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(spark):
     assert links == {frozenset([2 * n, 2 * n + 1]) for n in range(likeness.chunks)}
 
 
+def test_a_crowd_that_matches_only_its_original_is_not_compared_pairwise(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def only_with_seven(block):
+        is_original = block["node"].to_numpy() == 7
+
+        def matches(one, others):
+            comparisons.add(len(others))
+            return is_original[others] | is_original[one]
+
+        return matches
+
+    members = spark.range(3000).selectExpr("1L AS group", "id AS node")
+    links = spanning_links(members, only_with_seven, F.lit(1 / 20)).collect()
+    assert set(least_reachable(range(3000), map(reversed, links)).values()) == {0}
+    assert comparisons.value < 20 * 3000
+
+
 def test_components_that_span_many_tasks(spark):
     rng = random.Random(1)
     links = [tuple(rng.sample(range(400), 2)) for _ in range(220)]
