@@ -139,7 +139,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     nothing. A null id names no component, so rows whose component has no id get null and are kept.
     Repeated rows get the same result, and no rows give no rows.
     """
-    component_id = F.nullif("leader.rank", F.lit(LAST_RANK))
+    component_id = F.expr(f"if(leader.rank < {LAST_RANK}, leader.rank, doc_id)")
     return _with_leaders(documents, likeness).select(
         "doc_id",
         "n_shingles",

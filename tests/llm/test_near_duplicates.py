@@ -125,6 +125,13 @@ def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
     assert Counter(row[:2] for row in result.collect()) == Counter(kept)
 
 
+def test_missing_and_extreme_ids(spark):
+    ids = [None, None, 2**63 - 1, -(2**63), 4, 4]
+    result = near_duplicate_groups(corpus(spark, zip(ids, "abcdbb"))).drop("n_shingles").collect()
+    expected = [(None, None, True), (None, 4, False), *((n, n, True) for n in ids[2:])]
+    assert Counter(map(tuple, result)) == Counter(expected)
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
 
