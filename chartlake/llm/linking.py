@@ -15,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartlake.llm.arrays import sorted_groups
+from chartlake.llm.arrays import WORKING_BYTES, sorted_groups
 from chartlake.session import loop_state, scratch_table
 
 # From the members of a block, makes a test of one member against many, by their positions.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _HUBS = 8
-_OUTPUT_ROWS = 50_000
 
 
 def spanning_links(members: DataFrame, matcher: Matcher, load: Column) -> DataFrame:
@@ -32,37 +32,44 @@ def spanning_links(members: DataFrame, matcher: Matcher, load: Column) -> DataFr
     `members` is a stored table of distinct `group` and `node` numbers, and of what the matcher
     reads. `load` is the share of a block that a member fills.
     """
+    payload = [name for name in members.columns if name not in ("group", "node")]
     members = members.withColumn("load", F.least(load, F.lit(1.0)))
     sizes = members.groupBy("group").agg(_blocks("load", "blocks"))
     large, large_count = loop_state(sizes.where("blocks > 1"))
 
     home = F.expr("coalesce(pmod(xxhash64(node, group), blocks), 0)")
     dealt = members.join(large, "group", "left").withColumn("block", home)
-    local = scratch_table(_per_block(dealt, lambda block: _link_locally(block, matcher)))
-    if large_count == 0:
-        return local.select("node", "root")
-
-    by_following = Window.partitionBy("group").orderBy(F.desc("count"), "node")
-    hubs = (
-        local.join(large, "group", "semi")
-        .groupBy("group", F.col("root").alias("node"))
-        .count()
-        .select("group", "node", F.row_number().over(by_following).alias("hub"))
-        .where(F.col("hub") <= _HUBS)
+    # The members of large groups are carried from pass to pass whole, the others as links only.
+    crowded = F.isnotnull("blocks")
+    local = scratch_table(
+        _per_block(dealt, lambda block: _link_locally(block, matcher))
+        .where(crowded | (F.col("node") != F.col("root")))
+        .withColumns({name: F.when(crowded, F.col(name)) for name in payload})
     )
-    everywhere = F.expr("explode(if(hub IS NULL, array(block), sequence(0, blocks - 1)))")
-    crowded = dealt.where("blocks IS NOT NULL")
-    with_hubs = crowded.join(hubs, ["group", "node"], "left").withColumn("block", everywhere)
+    if large_count == 0:
+        return _links(local)
+
+    with_hubs = _with_hubs(local.where(crowded), members.columns)
     central = scratch_table(_per_block(with_hubs, lambda block: _link_to_hubs(block, matcher)))
+    pairs = _block_pairs(central.where("hub = 0").select(*members.columns, "stray"))
+    rest = _per_block(pairs, lambda block: _link_strays(block, matcher))
+    return _links(local).union(_links(central)).union(_links(rest))
+
 
-    strays = central.where("stray").select("group", "node", "stray").distinct()
-    marked = scratch_table(
-        crowded.join(strays, ["group", "node"], "left").select(
-            *members.columns, F.isnotnull("stray").alias("stray")
-        )
+def _links(linked: DataFrame) -> DataFrame:
+    return linked.where("node <> root").select("node", "root")
+
+
+def _with_hubs(crowded: DataFrame, columns: list[str]) -> DataFrame:
+    """The members as `hub` 0, and in every block a copy of the best hubs, numbered from 1."""
+    by_following = Window.partitionBy("group").orderBy(F.desc("following"), "node")
+    copies = (
+        crowded.where("following > 1")
+        .withColumn("hub", F.row_number().over(by_following))
+        .where(F.col("hub") <= _HUBS)
+        .selectExpr(*columns, "explode(sequence(0, blocks - 1))", "hub")
     )
-    rest = _per_block(_block_pairs(marked), lambda block: _link_strays(block, matcher))
-    return local.union(central).union(rest).where("node <> root").select("node", "root")
+    return crowded.selectExpr(*columns, "block", "0 AS hub").union(copies)
 
 
 def _blocks(load: str, name: str) -> Column:
@@ -84,37 +91,38 @@ def _block_pairs(marked: DataFrame) -> DataFrame:
         .withColumn("own", F.expr(own))
         .withColumn("partner", F.expr(partners))
         .where("own <> partner")
-        .selectExpr(*marked.columns, pair)
+        .selectExpr(*marked.drop("stray").columns, "NOT stray AS settled", pair)
     )
 
 
 def _per_block(
     dealt: DataFrame, link: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
-    """Apply `link` to every block, and report the members that got another root or are strays."""
+    """Apply `link` to every block. Adds each member's `root`, `following` and `stray`."""
 
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = [], 0
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, findings, held = [], [], 0
         for _, parts in sorted_groups(batches, ["group", "block"]):
-            block = pa.concat_batches(list(parts))
-            group, node = block["group"].to_numpy(), block["node"].to_numpy()
+            blocks.append(block := pa.concat_batches(list(parts)))
             roots, stray = link(block)
-            news = stray | (node[roots] != node)
-            found.append([column[news] for column in (group, node, node[roots], stray)])
-            rows += len(block)
-            if rows >= _OUTPUT_ROWS:
-                yield _as_batch(found)
-                found, rows = [], 0
-        if found:
-            yield _as_batch(found)
-
+            following = np.bincount(roots, minlength=len(block))
+            findings.append((block["node"].to_numpy()[roots], following, stray))
+            held += block.get_total_buffer_size()
+            if held >= WORKING_BYTES:
+                yield _as_batch(blocks, findings)
+                blocks, findings, held = [], [], 0
+        if blocks:
+            yield _as_batch(blocks, findings)
+
+    added = StructType.fromDDL("root long, following long, stray boolean")
     ordered = dealt.repartition("group", "block").sortWithinPartitions("group", "block", "node")
-    return ordered.mapInArrow(reports, "group long, node long, root long, stray boolean")
+    return ordered.mapInArrow(linked, StructType([*dealt.schema, *added]))
 
 
-def _as_batch(found: list[list[np.ndarray]]) -> pa.RecordBatch:
-    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    return pa.record_batch(columns, ["group", "node", "root", "stray"])
+def _as_batch(blocks: list[pa.RecordBatch], findings: list[tuple]) -> pa.RecordBatch:
+    members, added = pa.concat_batches(blocks), map(np.concatenate, zip(*findings, strict=True))
+    names = [*members.column_names, "root", "following", "stray"]
+    return pa.record_batch([*members.columns, *added], names)
 
 
 def _flood(block: pa.RecordBatch, matcher: Matcher, connected: np.ndarray) -> np.ndarray:
@@ -145,13 +153,13 @@ def _link_locally(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray,
 
 
 def _link_to_hubs(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    first_hub = np.flatnonzero(block["hub"].fill_null(0).to_numpy() == 1)
+    first_hub = np.flatnonzero(block["hub"].to_numpy() == 1)
     roots = _flood(block, matcher, first_hub)
     return roots, ~np.isin(roots, roots[first_hub])
 
 
 def _link_strays(block: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    settled = np.flatnonzero(~block["stray"].to_numpy(zero_copy_only=False))
+    settled = np.flatnonzero(block["settled"].to_numpy(zero_copy_only=False))
     roots = _flood(block, matcher, settled)
     # The settled members need no further links, but those that join them need one to any of them.
     roots[np.isin(roots, roots[settled[:1]])] = settled[:1]
