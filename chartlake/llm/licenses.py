@@ -11,8 +11,10 @@ from chartlake.llm.license_templates import TEMPLATES
 from chartlake.session import local_rows
 
 _COPYRIGHT_CLAIM = (
-    r"(?:copyright|\(c\)|©)[ (c)©]{1,8}[0-9]{4}[^\n]{0,80}?(?=all rights reserved|\n|$)"
+    r"(?:copyright|\(c\)|©)[ (c)©]{1,8}[0-9]{4}[^\n]{0,80}?(?=all rights reserved|[.!?]\s|\n|$)"
 )
+# What separates sentences, lines and paragraphs. A line of only comment signs counts as blank.
+_PASSAGE_BREAKS = (r"(?<=[.!?])\s+|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 
 
 def _words(text: Column) -> Column:
@@ -22,14 +24,17 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    followed = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.transform(followed, lambda word, i: F.concat(word, F.lit(" "), words[i + 1]))
+def _bigrams(text: Column) -> Column:
+    def paired(words: Column) -> Column:
+        followed = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.transform(followed, lambda word, i: F.concat(word, F.lit(" "), words[i + 1]))
+
+    return let(_words(text), paired)
 
 
 def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple]:
     """Each licence with the distinct bigrams of its wording, normalised just as documents are."""
-    bigrams = F.array_distinct(let(_words(F.col("wording")), _bigrams))
+    bigrams = F.array_distinct(_bigrams(F.col("wording")))
     rows = local_rows(spark, templates, "license string, wording string")
     sets = rows.select("license", bigrams).collect()
     if not sets or not all(bigrams for _, bigrams in sets):
@@ -37,36 +42,52 @@ def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
     return sets
 
 
-def _best_match(passage: Column, sets: list[tuple], min_percent: int) -> Column:
-    """The `dice` and `license` of the closest template, or null if none is close enough."""
+def _reaches(common: Column, size: Column, template: Column, percent: int) -> Column:
+    """Whether a set of `size` that shares `common` with a template has that Dice coefficient."""
+    return 200 * common.cast("long") >= percent * (size.cast("long") + F.size(template["set"]))
+
+
+def _common(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template["set"]))
+
+
+def _possible_templates(text: Column, sets: list[tuple], percent: int) -> Column:
+    """The templates of which a text holds enough bigrams for some passage of it to match."""
     as_json = json.dumps([{"license": key, "set": bigrams} for key, bigrams in sets])
     templates = F.from_json(F.lit(as_json), "array<struct<license: string, set: array<string>>>")
     vocabulary = sorted({bigram for _, bigrams in sets for bigram in bigrams})
 
-    def reaches(common: Column, total: Column) -> Column:
-        return 200 * common.cast("long") >= min_percent * total.cast("long")
+    def among(known: Column) -> Column:
+        def possible(template: Column) -> Column:
+            def suffice(count: Column) -> Column:
+                return _reaches(count, count, template, percent)
 
-    def compare(known: Column, size: Column) -> Column:
-        def within_bounds(template: Column) -> Column:
-            wanted = F.size(template["set"])
-            return reaches(F.least(F.size(known), wanted), size + wanted)
+            return suffice(F.size(known)) & let(_common(known, template), suffice)
 
-        def scored(template: Column) -> Column:
-            common = F.size(F.array_intersect(known, template["set"]))
-            total = size + F.size(template["set"])
-            dice, key = (2 * common / total).alias("dice"), template["license"].alias("license")
-            return F.when(reaches(common, total), F.struct(dice, key))
+        return F.filter(templates, possible)
 
-        return F.array_max(F.transform(F.filter(templates, within_bounds), scored))
+    in_any_template = F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary))
+    return let(F.array_distinct(in_any_template), among)
 
-    def from_bigrams(bigrams: Column) -> Column:
-        def if_any(known: Column) -> Column:
-            size = F.size(F.array_distinct(bigrams))
-            return F.when(F.size(known) > 0, let(size, lambda size: compare(known, size)))
 
-        return let(F.array_distinct(F.filter(bigrams, lambda pair: pair.isin(vocabulary))), if_any)
+def _best_match(passage: Column, templates: Column, percent: int) -> Column:
+    """The `dice` and `license` of the closest template, or null if none is close enough."""
+
+    def closest(bigrams: Column) -> Column:
+        size = F.size(bigrams)
 
-    return let(let(_words(passage), _bigrams), from_bigrams)
+        def within_size_bounds(template: Column) -> Column:
+            return _reaches(F.least(size, F.size(template["set"])), size, template, percent)
+
+        def scored(template: Column) -> Column:
+            common = _common(bigrams, template)
+            dice = 2 * common / (size + F.size(template["set"]))
+            match = F.struct(dice.alias("dice"), template["license"].alias("license"))
+            return F.when(_reaches(common, size, template, percent), match)
+
+        return F.array_max(F.transform(F.filter(templates, within_size_bounds), scored))
+
+    return let(F.array_distinct(_bigrams(passage)), closest)
 
 
 def scan_licenses(
@@ -74,11 +95,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the `matches` of each `text`, best first, and the `license` and `dice` of the best.
 
-    Every line, every paragraph and the whole text is compared with the templates, which are pairs
-    of licence and wording. A match needs a Dice coefficient of `min_percent`, and has the `start`
-    from 0 and the `length` of the passage, in characters. Two sets share no more than the smaller
-    holds, nor more than the passage shares with all templates together. That bound rules out most
-    templates by their size, before anything is intersected. Nothing is shuffled or joined.
+    Every sentence, line and paragraph and the whole text is compared with the templates, which are
+    pairs of licence and wording. A match needs a Dice coefficient of `min_percent`, and has the
+    `start` from 0 and the `length` of the passage, in characters. Two sets share no more than the
+    smaller holds, so templates of too different a size are ruled out before anything is
+    intersected, first for the text and then for each passage. Nothing is shuffled or joined.
 
     Texts without a match, null and empty ones included, get no matches and null for the best. Long
     texts are read whole. A repeated passage is reported where its text first occurs, and ties go
@@ -86,15 +107,19 @@ def scan_licenses(
     """
     sets, text = _template_sets(documents.sparkSession, templates), or_empty("text")
 
-    def located(passage: Column) -> Column:
-        def with_place(best: Column) -> Column:
-            start, length = F.position(passage, text) - 1, F.length(passage)
-            return best.withField("start", start).withField("length", length)
+    def matches_among(possible: Column) -> Column:
+        def located(passage: Column) -> Column:
+            def with_place(best: Column) -> Column:
+                start, length = F.position(passage, text) - 1, F.length(passage)
+                return best.withField("start", start).withField("length", length)
+
+            return let(_best_match(passage, possible, min_percent), with_place)
 
-        return let(_best_match(passage, sets, min_percent), with_place)
+        passages = F.concat(*(F.split(text, pattern) for pattern in _PASSAGE_BREAKS), F.array(text))
+        worth_comparing = F.when(F.size(possible) > 0, passages).otherwise(F.array())
+        return F.array_compact(F.transform(F.array_distinct(worth_comparing), located))
 
-    passages = F.concat(F.split(text, "\n"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.array(text))
-    found = F.filter(F.transform(F.array_distinct(passages), located), lambda m: m.isNotNull())
+    found = let(_possible_templates(text, sets, min_percent), matches_among)
     best = F.get("matches", 0)
     return documents.withColumn("matches", F.sort_array(found, asc=False)).withColumns(
         {"license": best["license"], "dice": best["dice"]}

@@ -20,13 +20,17 @@ def bigrams(text):
 def test_pruning_loses_no_match(spark):
     rng, texts = random.Random(1), []
     for _, wording in TEMPLATES:
-        words = [word for word in wording.split() if rng.random() > 0.07]
+        words = [word for word in wording.split() if rng.random() > 0.12]
         texts.append(" ".join([*words, prose(len(texts), rng.randrange(1 + len(words) // 2))]))
     templates = [(key, bigrams(wording)) for key, wording in TEMPLATES]
     result = rows_of(scan_licenses(corpus(spark, enumerate(texts))))
 
-    for row, found in zip(result, map(bigrams, texts), strict=True):
-        best = max((2 * len(found & t) / (len(found) + len(t)), key) for key, t in templates)
+    for row, text in zip(result, texts, strict=True):
+        best = max(
+            (2 * len(found & template) / (len(found) + len(template)), key)
+            for found in map(bigrams, [text, *text.split(". ")])
+            for key, template in templates
+        )
         assert (row["dice"], row["license"]) == (best if best[0] >= 0.8 else (None, None))
     assert 20 < sum(row["dice"] is None for row in result) < len(texts) - 20
 
@@ -39,6 +43,8 @@ def test_notices_are_found_whatever_surrounds_them(spark):
         f"{as_comment}\n\n{prose(1, 900)}": "MIT",
         f"{prose(2, 200_000)}\n// RELEASED under the  ISC licence!": "ISC",
         "© 2019-2024 Some Body Ltd. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        f"{prose(3, 30)}. Released under the MIT License. {prose(4, 30)}": "MIT",
+        "Copyright 2020 Some Body. Licensed under the Apache 2.0 License.": "Apache-2.0",
         "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
         "She lost her license under the bridge near MIT.": None,
         "license": None,
