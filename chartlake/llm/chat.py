@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.expressions import or_empty
-from chartlake.operators.joins import join_groups
 
 INVALID = "invalid"
 
@@ -96,9 +95,9 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `text` as `segments` of `text` and `loss`.
 
     There is a row per conversation and `part`, which covers `part_turns` turn numbers, so a
-    conversation of any length is spread over tasks. `valid` tells whether all turns of the whole
-    conversation came in an allowed order, and `complete` whether it also ended in a final state.
-    Invalid conversations are still formatted in full.
+    conversation of any length is spread over tasks. Of the whole conversation, each row tells the
+    number of `parts`, whether the order of its turns is `valid`, and whether it is also `complete`
+    by ending in a final state. Invalid conversations are still formatted in full.
 
     Null texts and roles count as empty, and the empty role is out of order. Null turn numbers come
     last. Tied and repeated turns all stay, ordered by role and text. Rows without a `conv_id` are
@@ -106,7 +105,8 @@ def format_conversations(
     """
     position = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turns = turns.select(
-        "conv_id",
+        # In a struct a null id matches itself. A null-safe join would shuffle the texts again.
+        F.struct("conv_id").alias("key"),
         F.floor(position / part_turns).alias("part"),
         position.alias("turn"),
         or_empty("role").alias("role"),
@@ -114,10 +114,11 @@ def format_conversations(
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     segments = F.flatten(F.transform(in_order, lambda turn: template.segments(turn)))
-    parts = turns.groupBy("conv_id", "part").agg(segments.alias("segments"))
-    return join_groups(parts, _last_states(turns, template), ["conv_id", "part"]).select(
-        "conv_id",
+    parts = turns.groupBy("key", "part").agg(segments.alias("segments"))
+    return parts.join(_last_states(turns, template), ["key", "part"]).select(
+        "key.conv_id",
         "part",
+        "parts",
         "segments",
         (F.col("state") != INVALID).alias("valid"),
         F.col("state").isin(*template.final_states).alias("complete"),
@@ -125,7 +126,7 @@ def format_conversations(
 
 
 def _last_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For every part, the `state` in which its conversation ends.
+    """For every part, the `state` in which its conversation ends, and the number of `parts`.
 
     Each part runs the machine from every state, and these small maps are then composed in order.
     """
@@ -139,19 +140,22 @@ def _last_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.coalesce(F.try_element_at(moves, state), F.lit(INVALID))
 
     return (
-        turns.groupBy("conv_id", "part")
+        turns.groupBy("key", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles"))
         .withColumn("ends", F.transform(states, run_from))
-        .groupBy("conv_id")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("part", "ends"))).alias("parts"))
         .withColumn("state", F.aggregate("parts", states[0], compose))
-        .select("conv_id", "state", F.explode("parts.part").alias("part"))
+        .selectExpr("key", "state", "size(parts) AS parts", "explode(parts.part) AS part")
     )
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
     """One row per conversation, for uses that need it whole. Each must fit into a Spark row."""
     in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))
-    return parts.groupBy("conv_id", "valid", "complete").agg(
-        F.flatten(in_order["segments"]).alias("segments")
+    joined = (
+        parts.where("parts > 1")
+        .groupBy("conv_id", "valid", "complete")
+        .agg(F.flatten(in_order["segments"]).alias("segments"))
     )
+    return parts.where("parts = 1").select(*joined.columns).union(joined)
