@@ -51,6 +51,8 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     Every row stays, even if its text becomes empty. Null and wordless texts are unchanged, and
     long ones are read whole. Null ids rank last, and equal ids rank by a hash of the text. Rows
     with the same id and text are one document and get the same result. No rows give no rows.
+
+    Pass a stored table: it is read twice, and a task that is rerun must meet the same batches.
     """
     removed_chars = F.expr("aggregate(cut.removed_spans, 0L, (n, s) -> n + s.end - s.start)")
     result = (
@@ -91,7 +93,7 @@ def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
         .withColumn("place", place)
         .where("beaten OR place > 1")
         .groupBy("rank", "text_hash")
-        .agg(F.collect_list(F.struct("first", "stop")).alias("units"))
+        .agg(F.collect_set(F.struct("first", "stop")).alias("units"))
     )
 
     @F.arrow_udf(_CUT)

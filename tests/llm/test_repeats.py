@@ -66,6 +66,16 @@ def test_odd_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 
 
+def test_copies_without_an_id_do_not_pile_up_their_units(spark):
+    lines = "\n".join(prose(n, 3) for n in range(40))
+    result = remove_repeats(corpus(spark, [(1, lines)] + [(None, lines)] * 6000))
+    assert "collect_list" not in plan_of(result)
+    assert set(result.groupBy("doc_id", "text").count().collect()) == {
+        (1, lines, 1),
+        (None, "", 6000),
+    }
+
+
 def test_texts_that_are_cut_whole_can_be_dropped_in_the_same_pass(spark):
     kept = [(1, "a"), (3, ""), (4, None)]
     documents = corpus(spark, [*kept, (2, " A\n"), (5, "a\nb")])
