@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,18 @@ _COPYRIGHT_CLAIM = (
 )
 # What separates sentences, lines and paragraphs. A line of only comment signs counts as blank.
 _PASSAGE_BREAKS = (r"(?<=[.!?])\s+|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+_FOREIGN_LINE = "\x00"
+# Templates become part of the query plan, which every task receives.
+MOST_TEMPLATE_BYTES = 1 << 20
+
+
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Templates from a folder of `<licence>.txt` files, of `MOST_TEMPLATE_BYTES` at most."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    if (files.agg(F.sum(F.octet_length("value"))).first()[0] or 0) > MOST_TEMPLATE_BYTES:
+        raise ValueError(f"The templates in {folder} exceed {MOST_TEMPLATE_BYTES} bytes.")
+    named = files.select("_metadata.file_name", "value").collect()
+    return sorted((unquote(name).removesuffix(".txt"), wording) for name, wording in named)
 
 
 def _words(text: Column) -> Column:
@@ -32,14 +45,15 @@ def _bigrams(text: Column) -> Column:
     return let(_words(text), paired)
 
 
-def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple]:
+def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """Each licence with the distinct bigrams of its wording, normalised just as documents are."""
     bigrams = F.array_distinct(_bigrams(F.col("wording")))
     rows = local_rows(spark, templates, "license string, wording string")
-    sets = rows.select("license", bigrams).collect()
-    if not sets or not all(bigrams for _, bigrams in sets):
+    wrapped = F.col("wording").rlike(r"\n\s*\S")
+    sets = rows.select("license", bigrams.alias("set"), wrapped.alias("wrapped")).collect()
+    if not sets or not all(row["set"] for row in sets):
         raise ValueError("There must be templates, each of at least two words.")
-    return sets
+    return [row.asDict() for row in sets]
 
 
 def _reaches(common: Column, size: Column, template: Column, percent: int) -> Column:
@@ -51,11 +65,11 @@ def _common(bigrams: Column, template: Column) -> Column:
     return F.size(F.array_intersect(bigrams, template["set"]))
 
 
-def _possible_templates(text: Column, sets: list[tuple], percent: int) -> Column:
+def _possible_templates(text: Column, sets: list[dict], percent: int) -> Column:
     """The templates of which a text holds enough bigrams for some passage of it to match."""
-    as_json = json.dumps([{"license": key, "set": bigrams} for key, bigrams in sets])
-    templates = F.from_json(F.lit(as_json), "array<struct<license: string, set: array<string>>>")
-    vocabulary = sorted({bigram for _, bigrams in sets for bigram in bigrams})
+    schema = "array<struct<license: string, set: array<string>, wrapped: boolean>>"
+    templates = F.from_json(F.lit(json.dumps(sets)), schema)
+    vocabulary = sorted({bigram for template in sets for bigram in template["set"]})
 
     def among(known: Column) -> Column:
         def possible(template: Column) -> Column:
@@ -70,6 +84,19 @@ def _possible_templates(text: Column, sets: list[tuple], percent: int) -> Column
     return let(F.array_distinct(in_any_template), among)
 
 
+def _stretches(text: Column, template: Column) -> Column:
+    """The runs of lines, across paragraphs, that each have half their bigrams in the template."""
+
+    def unless_foreign(line: Column) -> Column:
+        def belongs(bigrams: Column) -> Column:
+            return 2 * _common(bigrams, template) >= F.size(bigrams)
+
+        return F.when(let(F.array_distinct(_bigrams(line)), belongs), line).otherwise(_FOREIGN_LINE)
+
+    marked = F.array_join(F.transform(F.split(text, "\n"), unless_foreign), "\n")
+    return F.split(marked, rf"\n?{_FOREIGN_LINE}\n?")
+
+
 def _best_match(passage: Column, templates: Column, percent: int) -> Column:
     """The `dice` and `license` of the closest template, or null if none is close enough."""
 
@@ -96,7 +123,8 @@ def scan_licenses(
     """Add the `matches` of each `text`, best first, and the `license` and `dice` of the best.
 
     Every sentence, line and paragraph and the whole text is compared with the templates, which are
-    pairs of licence and wording. A match needs a Dice coefficient of `min_percent`, and has the
+    pairs of licence and wording. So are the runs of lines that resemble a longer template, which
+    finds a whole licence amid other text. A match needs a coefficient of `min_percent`, and has the
     `start` from 0 and the `length` of the passage, in characters. Two sets share no more than the
     smaller holds, so templates of too different a size are ruled out before anything is
     intersected, first for the text and then for each passage. Nothing is shuffled or joined.
@@ -115,7 +143,12 @@ def scan_licenses(
 
             return let(_best_match(passage, possible, min_percent), with_place)
 
-        passages = F.concat(*(F.split(text, pattern) for pattern in _PASSAGE_BREAKS), F.array(text))
+        wrapped = F.filter(possible, lambda template: template["wrapped"])
+        passages = F.concat(
+            *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS),
+            F.flatten(F.transform(wrapped, lambda template: _stretches(text, template))),
+            F.array(text),
+        )
         worth_comparing = F.when(F.size(possible) > 0, passages).otherwise(F.array())
         return F.array_compact(F.transform(F.array_distinct(worth_comparing), located))
 

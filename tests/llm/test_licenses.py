@@ -6,7 +6,7 @@ import re
 import pytest
 
 from chartlake.llm.license_templates import TEMPLATES
-from chartlake.llm.licenses import scan_licenses
+from chartlake.llm.licenses import MOST_TEMPLATE_BYTES, read_templates, scan_licenses
 from chartlake.llm.queries import license_matches
 from tests.llm.support import assert_native, corpus, data_folder, plan_of, prose, stored
 from tests.support import column, rows_of
@@ -56,6 +56,33 @@ def test_notices_are_found_whatever_surrounds_them(spark):
     assert scan_licenses(corpus(spark, [])).isEmpty()
 
 
+def test_a_licence_of_several_paragraphs_is_found_amid_other_text(spark):
+    keys = ["BSD-2-Clause", "BSD-3-Clause", "Zlib"]
+    wordings = [max((text for name, text in TEMPLATES if name == key), key=len) for key in keys]
+    headers = [re.sub("(?m)^", "// ", w.replace("the copyright holder", "Acme")) for w in wordings]
+    texts = [f"{prose(1, 300)}\n{header}\n{prose(2, 900)}\n{header}" for header in headers]
+    result = rows_of(scan_licenses(corpus(spark, enumerate(texts))))
+    assert [row["license"] for row in result] == keys
+    for row, text, header in zip(result, texts, headers, strict=True):
+        best = row["matches"][0]
+        assert (best["start"], best["length"]) == (text.index(header), len(header))
+
+
+def test_long_templates_come_from_a_folder(spark, tmp_path):
+    long = "\n\n".join(prose(n, 30) for n in range(40))
+    (tmp_path / "Long 1.0+.txt").write_text(long)
+    (tmp_path / "README.md").write_text("not a licence")
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == [("Long 1.0+", long)]
+    texts = [f"{prose('before', 5000)}\n{long}", long[: len(long) // 2]]
+    found = column(scan_licenses(corpus(spark, enumerate(texts)), templates), "license")
+    assert found == ["Long 1.0+", None]
+
+    (tmp_path / "Huge.txt").write_text("x" * MOST_TEMPLATE_BYTES)
+    with pytest.raises(ValueError, match="exceed"):
+        read_templates(spark, str(tmp_path))
+
+
 def test_the_notices_of_all_documents_are_located(spark):
     result = license_matches(spark, data_folder())
     assert_native(result)
