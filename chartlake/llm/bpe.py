@@ -241,7 +241,9 @@ def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     def byte_pair_ids(texts: pa.Array) -> pa.Array:
         return codec.encode(texts)
 
-    encoded = documents.withColumn("ids", byte_pair_ids(F.col("text").cast("string")))
+    # Spark would otherwise copy the call into every use of `ids`, and encode a text for each.
+    once = byte_pair_ids.asNondeterministic()
+    encoded = documents.withColumn("ids", once(F.col("text").cast("string")))
     return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_TYPE.itemsize}"))
 
 

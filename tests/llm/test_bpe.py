@@ -63,6 +63,10 @@ def test_odd_rows_survive_the_round_trip(spark, codec):
     assert decode(encode(corpus(spark, []), codec), codec).isEmpty()
 
 
+def test_the_round_trip_encodes_each_text_once(spark):
+    assert plan_of(token_round_trip(spark, data_folder())).count("byte_pair_ids(") == 1
+
+
 def test_digests_of_all_documents(spark, tokenizer):
     documents = stored("documents")
     expected = [
