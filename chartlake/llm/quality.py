@@ -17,8 +17,13 @@ _BLANKS = r"\x20\x09-\x0D"
 _WINDOW_WORDS = 8
 
 
+def _spaced(text: Column) -> Column:
+    """With every blank as a space, at which a text splits without a regular expression."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]+"), 0)
+    return F.array_remove(F.split(_spaced(text), " "), "")
 
 
 def _counter(pattern: str) -> Callable[[Column], Column]:
@@ -33,8 +38,14 @@ def _surplus(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
-def _per_window(words: Column, value: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), value)
+def _window_hashes(parts: Column, width: int = 1) -> Column:
+    """A hash of every window, from `parts` that stand for `width` words each, by doubling."""
+    if width == _WINDOW_WORDS:
+        return parts
+    step = min(width, _WINDOW_WORDS - width)
+    halves = (F.slice(parts, first, F.size(parts) - step) for first in (1, 1 + step))
+    wider = F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+    return let(wider, lambda bound: _window_hashes(bound, width + step))
 
 
 def _covered_by_repeats(words: Column) -> Column:
@@ -54,13 +65,13 @@ def _covered_by_repeats(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    return let(let(F.sort_array(_per_window(words, window_at)), repeated_starts), covered)
+    every_window = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_at)
+    return let(let(F.sort_array(every_window), repeated_starts), covered)
 
 
 def _repeat_words(words: Column) -> Column:
     """The words in windows that occur twice. Texts whose window hashes all differ need no sort."""
-    hashes = _per_window(words, lambda start: F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS)))
-    may_repeat = (F.size(words) > _WINDOW_WORDS) & (_surplus(hashes) > 0)
+    may_repeat = (F.size(words) > _WINDOW_WORDS) & (_surplus(_window_hashes(words)) > 0)
     return F.when(may_repeat, _covered_by_repeats(words)).otherwise(0)
 
 
@@ -68,7 +79,7 @@ def _repeat_words(words: Column) -> Column:
 # only lines with a word count.
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": lambda text: F.size(_words(text)),
-    "word_chars": _counter(f"[^{_BLANKS}]"),
+    "word_chars": lambda text: F.length(F.replace(_spaced(text), F.lit(" "))),
     "n_symbols": _counter("[#*$%&|<>]"),
     "n_letters": _counter(r"[\p{L}\p{M}]"),
     "n_capitals": _counter(r"\p{Lu}"),
