@@ -2,7 +2,8 @@
 
 Every unit is normalised and digested, the digests are grouped over the whole corpus, and all but
 the earliest occurrence are cut out. A passage that was pasted into the middle of a line equals no
-line anywhere, so a few windows of words, chosen by their content, go through as further units.
+line anywhere, so windows of words go through as further units. Most windows are unique, and a first
+pass over a few short seeds rules those out: equal windows hold equal seeds, so no repeat is lost.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import GOLDEN_RATIO, hash_sequences, scramble, working_slices
+from chartlake.llm.arrays import GOLDEN_RATIO, hash_sequences, ranges, scramble, working_slices
 from chartlake.llm.expressions import rank_of
 from chartlake.llm.words import Words, hash_windows, split_words
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
-_OCCURRENCE = "digest long, rank long, text_hash int, first int, stop int, beaten boolean"
+_KEYS = ["rank", "text_hash"]
+_OCCURRENCE = "digest long, rank long, text_hash int, span long, repeated boolean"
 _CUT = "text string, removed_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -31,9 +33,9 @@ class RepeatRules:
     """What counts as a repeat.
 
     Repeated units are cut where they add up to a run of `min_words`, so that a common short phrase
-    does not damage a document. Of any `stride` consecutive windows of that many words, one at
-    least is a unit. So every repeated passage of `min_words + stride - 1` words is found, and less
-    than `stride` words remain at either end. With a `stride` of None, only whole units are cut.
+    does not damage a document. Every window of that many words is a unit, so every repeated
+    passage of that length or more is cut from end to end. Seeds are at most `stride` words apart,
+    which affects only the cost. With a `stride` of None, only lines or paragraphs are cut.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -52,7 +54,7 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     long ones are read whole. Null ids rank last, and equal ids rank by a hash of the text. Rows
     with the same id and text are one document and get the same result. No rows give no rows.
 
-    Pass a stored table: it is read twice, and a task that is rerun must meet the same batches.
+    Pass a stored table: it is read more than once, and a rerun task must meet the same batches.
     """
     removed_chars = F.expr("aggregate(cut.removed_spans, 0L, (n, s) -> n + s.end - s.start)")
     result = (
@@ -80,21 +82,22 @@ def keep_unrepeated(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
 def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     """Each whole `row` beside its `cut`, whose text is null if nothing is removed."""
     keys = [rank_of("doc_id").alias("rank"), F.hash("text").alias("text_hash")]
+    rows = documents.select(F.struct("*").alias("row"), *keys)
+    if rules.stride:
+        suspects = _suspects(documents.select(*keys, "text"), rules)
+        # Whole rows, so that both joins share one shuffle. Sorted, so that batches are repeatable.
+        searched = rows.join(suspects, _KEYS, "left").sortWithinPartitions(*_KEYS)
+    else:
+        searched = documents.select(F.struct("text").alias("row"), *keys)
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in working_slices(batch["text"]):
-                yield _occurrences(batch[part], rules)
-
-    place = F.rank().over(Window.partitionBy("digest").orderBy("rank", "text_hash"))
-    repeats = (
-        documents.select(*keys, "text")
-        .mapInArrow(digest_units, _OCCURRENCE)
-        .withColumn("place", place)
-        .where("beaten OR place > 1")
-        .groupBy("rank", "text_hash")
-        .agg(F.collect_set(F.struct("first", "stop")).alias("units"))
-    )
+            texts = batch["row"].field("text")
+            for part in working_slices(texts):
+                yield _occurrences(batch[part], split_words(texts[part]), rules)
+
+    place = F.rank().over(Window.partitionBy("digest").orderBy(*_KEYS))
+    repeats = _repeated_spans(searched.mapInArrow(digest_units, _OCCURRENCE), place > 1)
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, units: pa.Array) -> pa.Array:
@@ -102,8 +105,29 @@ def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
 
     # Texts without a repeated unit need not travel to Python.
     outcome = cut(F.when(F.col("units").isNotNull(), F.col("row.text")), "units")
-    rows = documents.select(F.struct("*").alias("row"), *keys)
-    return rows.join(repeats, ["rank", "text_hash"], "left").select("row", outcome.alias("cut"))
+    return rows.join(repeats, _KEYS, "left").select("row", outcome.alias("cut"))
+
+
+def _suspects(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The stretches of each text whose windows have a seed that occurs again, earlier or later."""
+
+    def digest_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in working_slices(batch["text"]):
+                yield _seed_occurrences(batch[part], rules)
+
+    copies = F.count("*").over(Window.partitionBy("digest"))
+    return _repeated_spans(texts.mapInArrow(digest_seeds, _OCCURRENCE), copies > 1)
+
+
+def _repeated_spans(occurrences: DataFrame, repeated_in_corpus: Column) -> DataFrame:
+    """The `units` of each text that are repeated within their batch or in the whole corpus."""
+    return (
+        occurrences.withColumn("in_corpus", repeated_in_corpus)
+        .where("repeated OR in_corpus")
+        .groupBy(*_KEYS)
+        .agg(F.collect_set("span").alias("units"))
+    )
 
 
 def _whole_units(words: Words, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,28 +138,35 @@ def _whole_units(words: Words, unit: str) -> tuple[np.ndarray, np.ndarray, np.nd
     return hash_sequences(words.hashes, np.diff(edges)), edges[:-1], edges[1:]
 
 
-def _windows(words: Words, width: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same for windows, which are picked alike wherever a passage occurs.
+def _seeds(words: Words, width: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digest of each seed, with the first and stop word of the windows that share it.
 
-    Those that seem to open or close a sentence are always picked, so that a passage of whole
-    sentences is usually cut to its very ends. The gaps get the window with the least digest.
+    A window holds `stride` shorter ones, and its seed is the one with the least digest. That
+    depends on nothing outside the window, so it is the same wherever the window occurs.
     """
-    digests = hash_windows(words.hashes, width)
-    picked = np.isin(words.data[words.ends[width - 1 :] - 1], list(b".!?"))
-    if len(digests) >= stride:
-        least = sliding_window_view(np.where(picked, 0, digests), stride).argmin(axis=1)
-        picked[least + np.arange(len(least))] = True
-    capital = _capitalised(words)
-    picked |= (capital & ~np.append(capital[1:], False))[: len(digests)]
-    first = np.flatnonzero(picked)
-    first = first[first + width <= words.bounds[np.searchsorted(words.bounds, first, "right")]]
-    return digests[first], first, first + width
+    stride = min(stride, width)
+    digests = hash_windows(words.hashes, width - stride + 1)
+    first = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
+    if not len(first):
+        return digests[:0], first, first
+    seeds = first + sliding_window_view(digests, stride).argmin(axis=1)[first]
+    new = seeds[1:] != seeds[:-1]
+    opens, closes = np.append(True, new), np.append(new, True)
+    return digests[seeds[opens]], first[opens], first[closes] + width
+
 
+def _windows(words: Words, width: int, spans: pa.Array) -> tuple[np.ndarray, ...]:
+    """The digest, first word and stop word of every window inside the `spans` of each text."""
+    first, stop = _unpack(spans.flatten())
+    counts = spans.value_lengths().fill_null(0).to_numpy()
+    first = ranges(first + np.repeat(words.bounds[:-1], counts), stop - first - width + 1)
+    return hash_windows(words.hashes, width)[first], first, first + width
 
-def _capitalised(words: Words) -> np.ndarray:
-    """Whether each word starts with a capital of ASCII or Latin-1."""
-    lead, second = words.data[words.starts], words.data.take(words.starts + 1, mode="clip")
-    return ((lead >= ord("A")) & (lead <= ord("Z"))) | ((lead == 0xC3) & (second < 0x9F))
+
+def _unpack(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """First and stop words. The lower half of a span holds its length, which compresses well."""
+    first, length = np.divmod(spans.to_numpy(), 1 << 32)
+    return first, first + length
 
 
 def _least_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -145,32 +176,52 @@ def _least_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[codes]
 
 
-def _occurrences(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
-    """The units of a batch. Those with an earlier occurrence in the same batch are `beaten`.
-
-    A beaten unit needs no global group, so its digest is salted. However common a line is, its
-    group therefore gets only one document of each batch.
-    """
+def _seed_occurrences(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
+    """The seeds of a batch. All that occur twice in it are `repeated`, the first one too."""
     words = split_words(batch["text"])
+    digest, first, stop = _seeds(words, rules.min_words, rules.stride)
+    row = np.searchsorted(words.bounds, first, "right") - 1
+    beaten, repeated = (pd.Index(digest).duplicated(keep) for keep in ("first", False))
+    first, stop = first - words.bounds[row], stop - words.bounds[row]
+    return _records(batch.select(_KEYS).take(row), digest, first, stop, beaten, repeated)
+
+
+def _occurrences(batch: pa.RecordBatch, words: Words, rules: RepeatRules) -> pa.RecordBatch:
+    """The units of a batch. Those with an earlier occurrence in the same batch are `repeated`."""
     kinds = [_whole_units(words, rules.unit)]
     if rules.stride:
-        kinds.append(_windows(words, rules.min_words, rules.stride))
+        kinds.append(_windows(words, rules.min_words, batch["units"]))
     digest, first, stop = map(np.concatenate, zip(*kinds, strict=True))
     row = np.searchsorted(words.bounds, first, "right") - 1
-    rank, text_hash = batch["rank"].to_numpy()[row], batch["text_hash"].to_numpy()[row]
+    rank = batch["rank"].to_numpy()[row]
 
     in_text = digest + scramble(row.view(np.uint64))
     beaten = (rank > _least_by(digest, rank)) | (first >= _least_by(in_text, stop))
     first, stop = first - words.bounds[row], stop - words.bounds[row]
+    return _records(batch.select(_KEYS).take(row), digest, first, stop, beaten, beaten)
+
+
+def _records(
+    keys: pa.RecordBatch,
+    digest: np.ndarray,
+    first: np.ndarray,
+    stop: np.ndarray,
+    beaten: np.ndarray,
+    repeated: np.ndarray,
+) -> pa.RecordBatch:
+    """Occurrences to be grouped. One that is `beaten` within its batch gets a salted digest.
+
+    However common a line is, its group therefore gets only one document of each batch.
+    """
+    rank = keys["rank"].to_numpy()
     salt = scramble(rank.view(np.uint64) * GOLDEN_RATIO + stop.view(np.uint64))
     return pa.record_batch(
         {
             "digest": np.where(beaten, digest + salt, digest).view(np.int64),
             "rank": rank,
-            "text_hash": text_hash,
-            "first": first.astype(np.int32),
-            "stop": stop.astype(np.int32),
-            "beaten": beaten,
+            "text_hash": keys["text_hash"],
+            "span": first << 32 | (stop - first),
+            "repeated": repeated,
         }
     )
 
@@ -202,7 +253,7 @@ def _cut(words: Words, runs: list[tuple[int, int]]) -> tuple[str, list[dict]]:
 def _cut_all(texts: pa.Array, units: pa.Array, min_words: int) -> pa.Array:
     """The new text, null if unchanged, and the removed spans of each row."""
     offsets = units.offsets.to_numpy()
-    first, stop = (field.to_numpy() for field in units.values.flatten())
+    first, stop = _unpack(units.values)
     cleaned, spans = [None] * len(texts), [[]] * len(texts)
     for row in np.flatnonzero(np.diff(offsets)).tolist():
         own = slice(offsets[row], offsets[row + 1])

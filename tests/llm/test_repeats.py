@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from chartlake.llm.queries import repeated_passages
 from chartlake.llm.repeats import RepeatRules, keep_unrepeated, remove_repeats
 from tests.llm.support import WORD, corpus, data_folder, plan_of, prose, stored
@@ -56,6 +58,28 @@ def test_passages_inside_lines_are_cut_and_short_phrases_are_not(spark):
             assert len(texts[doc_id].split()) - len(row["text"].split()) >= 36
 
 
+@pytest.mark.parametrize("rules", [RepeatRules(), RepeatRules(stride=50)])
+def test_every_repeated_window_is_cut_to_its_ends(spark, rules):
+    rng, source, texts = random.Random(1), prose("source", 1500).split(), []
+    for n in range(150):
+        at, size = rng.randrange(1400), rng.choice([25, 35, 36, 37, 42, 49, 60, 100])
+        passage = " ".join(source[at : at + size])
+        hosts = [prose(f"{n} {part}", rng.randrange(1, 20)) for part in range(2 + (n % 5 == 0))]
+        texts.append(f" {passage} ".join(hosts))
+    result = rows_of(remove_repeats(corpus(spark, enumerate(texts)).repartition(5), rules))
+
+    seen = set()
+    for row, text in zip(sorted(result, key=lambda row: row["doc_id"]), texts, strict=True):
+        words, gone = text.split(), set()
+        for at in range(len(words) - 35):
+            window = tuple(words[at : at + 36])
+            if window in seen:
+                gone.update(range(at, at + 36))
+            seen.add(window)
+        assert row["text"].split() == [word for at, word in enumerate(words) if at not in gone]
+        assert_spans_explain(row, text)
+
+
 def test_odd_rows(spark):
     shared, long = prose(1, 60), prose(2, 400_000)
     rows = [(None, shared), (7, shared), (7, shared), (1, None), (2, ""), (3, " \n"), (8, long)]
