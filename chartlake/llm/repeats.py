@@ -32,15 +32,19 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 class RepeatRules:
     """What counts as a repeat.
 
-    Repeated units are cut where they add up to a run of `min_words`, so that a common short phrase
-    does not damage a document. Every window of that many words is a unit, so every repeated
-    passage of that length or more is cut from end to end. Seeds are at most `stride` words apart,
-    which affects only the cost. With a `stride` of None, only lines or paragraphs are cut.
+    Every window of `min_words` words is a unit, so every repeated passage of that length or more
+    is cut from end to end. Seeds are at most `stride` words apart, which affects only the cost.
+    With a `stride` of None, only lines or paragraphs are cut.
+
+    A repeated line or paragraph is cut if it has `min_unit_words` words, alone or together with
+    the repeats next to it. Shorter ones are equal by chance in unrelated texts. A `min_words`
+    below that applies to them too.
     """
 
     unit: Literal["line", "paragraph"] = "line"
     min_words: int = 36
     stride: int | None = 15
+    min_unit_words: int = 3
 
 
 def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -101,7 +105,7 @@ def _with_cuts(documents: DataFrame, rules: RepeatRules) -> DataFrame:
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, units: pa.Array) -> pa.Array:
-        return _cut_all(texts, units, rules.min_words)
+        return _cut_all(texts, units, min(rules.min_unit_words, rules.min_words))
 
     # Texts without a repeated unit need not travel to Python.
     outcome = cut(F.when(F.col("units").isNotNull(), F.col("row.text")), "units")

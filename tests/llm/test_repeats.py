@@ -80,6 +80,19 @@ def test_every_repeated_window_is_cut_to_its_ends(spark, rules):
         assert_spans_explain(row, text)
 
 
+def test_shared_lines_go_although_they_are_shorter_than_a_window(spark):
+    header, footer, phrase = prose("header", 3), prose("footer", 9), prose("phrase", 9)
+    bodies = [f"{prose(n, 8)} {phrase}\nYes.\n{prose(-n - 0.5, 8)}" for n in range(20)]
+    texts = [f"{header}\n{body}\n{footer}" for body in bodies]
+    texts += [f"{prose(name, 8)}\n{prose('rare', 5)}" for name in ("earlier", "later")]
+    result = rows_of(remove_repeats(corpus(spark, enumerate(texts)).repartition(3)))
+
+    result.sort(key=lambda row: row["doc_id"])
+    assert [row["text"] for row in result] == [texts[0], *bodies[1:], texts[-2], prose("later", 8)]
+    for row, text in zip(result, texts, strict=True):
+        assert_spans_explain(row, text)
+
+
 def test_odd_rows(spark):
     shared, long = prose(1, 60), prose(2, 400_000)
     rows = [(None, shared), (7, shared), (7, shared), (1, None), (2, ""), (3, " \n"), (8, long)]
