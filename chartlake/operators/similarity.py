@@ -1,26 +1,31 @@
 """For each patient, another with nearly the same active conditions, by Jaccard similarity.
 
 The search runs on distinct code sets. Each of many bands files a set under its first MinHash, its
-first two, and so on, so that a crowded bucket is split by further hashing and nothing is dropped
-(Bawa, Condie and Ganesan, 2005). Every bucket pairs its members with its smallest set, the one
-with the fewest codes that they might not share. So the pairs grow in proportion to the sets.
+first two, and so on, until its bucket holds at most `MAX_BUCKET` sets (Bawa, Condie and Ganesan,
+2005). There it is compared with every member, and paired with the best. The crowded buckets on the
+way add their smallest set, the one with the fewest codes that their members might not share. So the
+pairs grow about in proportion to the sets.
 """
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.comorbidity import code_sets
 from chartlake.operators.selections import active_codes
-from chartlake.session import scratch_table
+from chartlake.session import loop_state, scratch_table
 
 MIN_SIMILARITY = 0.5
+MAX_BUCKET = 32
 
 
 def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) -> DataFrame:
     """A partner for the patients with two or more codes who have one at least half alike.
 
     The `similarity` is exact for that pair. The search is approximate: more `bands` miss fewer
-    partners, and more `depth` keeps buckets small in a larger population.
+    partners. Each pass splits the crowded buckets by up to `depth` further hashes.
     """
     patients = scratch_table(code_sets(active_codes(conditions)).where("size(codes) > 1"))
     sets = scratch_table(
@@ -53,21 +58,62 @@ def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) ->
 
 
 def candidate_pairs(sets: DataFrame, bands: int, depth: int) -> DataFrame:
-    """Distinct (`set_id`, `partner`) worth comparing, at most `bands * depth` for each set."""
+    """Distinct (`set_id`, `partner`) worth verifying, from sets that all differ."""
+    hashed = sets.selectExpr("set_id", "transform(codes, code -> xxhash64(code)) AS hashes")
+    pending = hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band", "0L AS bucket")
+    pairs, settled = [], []
+    for start in count(0, depth):
+        filed = _split(pending, range(start, start + depth))
+        pairs.append(filed.where("crowded OR alike").select("set_id", "partner"))
+        # The first bucket that needs no splitting, or else the last one.
+        reached = scratch_table(
+            filed.groupBy("set_id", "band")
+            .agg(F.expr("min(struct(crowded, if(crowded, -level, level), bucket, alike)) AS last"))
+            .select("set_id", "band", "last.crowded", "last.bucket", "last.alike")
+        )
+        settled.append(reached.where("NOT (crowded OR alike)"))
+        crowd, remaining = loop_state(reached.where("crowded").select("set_id", "band", "bucket"))
+        if not remaining:
+            break
+        pending = crowd.join(hashed, "set_id")
+    pairs.append(_best_in_buckets(reduce(DataFrame.union, settled).join(hashed, "set_id")))
+    return reduce(DataFrame.union, pairs).where("set_id <> partner").distinct()
+
+
+def _split(pending: DataFrame, levels: range) -> DataFrame:
+    """The `bucket` of each set and band at further levels, with its smallest set as `partner`.
+
+    A bucket is `alike` if no hash can tell its members apart, as when it has only one.
+    """
     minhash = "array_min(transform(hashes, code -> xxhash64(code, band, {})))".format
-    minhashes = f"array({', '.join(map(minhash, range(depth)))}) AS minhashes"
-    prefixes = "transform(minhashes, (value, i) -> xxhash64(slice(minhashes, 1, i + 1)))"
+    minhashes = f"array({', '.join(map(minhash, levels))}) AS minhashes"
+    prefixes = "transform(minhashes, (value, i) -> xxhash64(bucket, slice(minhashes, 1, i + 1)))"
     filed = scratch_table(
-        sets.selectExpr("set_id", "transform(codes, code -> xxhash64(code)) AS hashes")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("set_id", "size(hashes) AS size", "hash(set_id, band) AS lot", minhashes)
-        .selectExpr("set_id", "size", "lot", f"explode({prefixes}) AS bucket")
+        pending.selectExpr("*", "size(hashes) AS size", "xxhash64(sort_array(hashes)) AS digest")
+        .selectExpr("set_id", "band", "size", "digest", "bucket", minhashes)
+        .selectExpr(
+            "set_id", "band", "size", "digest", f"posexplode({prefixes}) AS (level, bucket)"
+        )
     )
-    smallest = (
-        filed.groupBy("bucket")
-        .agg(F.expr("min(struct(size, lot, set_id)).set_id AS partner"), F.count("*").alias("sets"))
-        .where("sets > 1")
+    buckets = filed.groupBy("bucket").agg(
+        F.expr("min(struct(size, hash(set_id, band), set_id)).set_id AS partner"),
+        F.expr("min(digest) = max(digest) AS alike"),
+        F.expr(f"min(digest) < max(digest) AND count(*) > {MAX_BUCKET} AS crowded"),
     )
     # Stored, so that adaptive execution can split a crowded bucket in the join.
-    paired = filed.join(scratch_table(smallest), "bucket").where("set_id <> partner")
-    return paired.select("set_id", "partner").distinct()
+    return filed.join(scratch_table(buckets), "bucket")
+
+
+def _best_in_buckets(members: DataFrame) -> DataFrame:
+    """Pair each member of a small bucket with the most similar of the others."""
+    shared = "size(array_intersect(hashes, other.hashes))"
+    # This share orders partners as the similarity does, and needs only one intersection.
+    score = f"struct({shared} / (size(hashes) + size(other.hashes)), other.set_id AS partner)"
+    others = "filter(members, other -> other.set_id <> set_id)"
+    return (
+        members.groupBy("bucket")
+        .agg(F.expr("collect_list(struct(set_id, hashes)) AS members"))
+        .selectExpr("members", "inline(members)")
+        .selectExpr("set_id", f"array_max(transform({others}, other -> {score})) AS best")
+        .select("set_id", "best.partner")
+    )

@@ -100,6 +100,22 @@ def test_long_code_sets_find_their_partners_too(spark):
     assert_good_partners(rows_of(similar_patients(frame_of_code_sets(spark, sets))), sets)
 
 
+def test_near_twins_meet_in_a_crowd_of_smaller_sets_of_common_codes(spark):
+    rng = random.Random(1)
+
+    def draw(size):
+        return sorted(range(22), key=lambda code: rng.expovariate(1 / (code + 5)))[:size]
+
+    sets = {f"small-{n}": set(draw(9)) for n in range(1500)}
+    for family in range(15):
+        codes = draw(17)
+        sets |= {f"twin-{family}-a": set(codes[1:]), f"twin-{family}-b": set(codes[:-1])}
+    rows = rows_of(similar_patients(frame_of_code_sets(spark, sets)))
+    twins = [row["similarity"] for row in rows if row["patient_id"].startswith("twin")]
+    assert sum(found >= 15 / 17 for found in twins) == 30
+    assert_good_partners(rows, sets)
+
+
 def test_candidate_pairs_grow_in_proportion_to_the_sets(spark):
     rng = random.Random(1)
     sets = [(str(n), rng.sample(range(400), 35)) for n in range(16_000)]
