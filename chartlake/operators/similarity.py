@@ -5,6 +5,9 @@ first two, and so on, until its bucket holds at most `MAX_BUCKET` sets (Bawa, Co
 2005). There it is compared with every member, and paired with the best. The crowded buckets on the
 way add their smallest set, the one with the fewest codes that their members might not share. So the
 pairs grow about in proportion to the sets.
+
+A pass shuffles each set once per band, into a block of bounded size, and all the buckets below
+that block are searched in place.
 """
 
 from functools import reduce
@@ -13,12 +16,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.bucket_search import MAX_BUCKET, PASSED_ON, search_batches
 from chartlake.operators.comorbidity import code_sets
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.selections import active_codes
-from chartlake.session import loop_state, scratch_table
+from chartlake.session import loop_state, scratch_table, task_count
 
 MIN_SIMILARITY = 0.5
-MAX_BUCKET = 32
+BLOCK_FACTOR = 64
+
+_DIGEST = "xxhash64(sort_array(hashes)) AS digest"
 
 
 def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) -> DataFrame:
@@ -28,13 +35,16 @@ def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) ->
     partners. Each pass splits the crowded buckets by up to `depth` further hashes.
     """
     patients = scratch_table(code_sets(active_codes(conditions)).where("size(codes) > 1"))
+    # Numbers are far shorter than patient ids, and in the same order they break ties alike.
     sets = scratch_table(
-        patients.groupBy("codes").agg(
-            F.min("patient_id").alias("set_id"), F.max("patient_id").alias("last_id")
-        )
+        patients.groupBy("codes")
+        .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
+        .where("first_id IS NOT NULL")
+        .orderBy("first_id")
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
     verified = (
-        candidate_pairs(sets, bands, depth)
+        candidate_pairs(sets, bands, depth, name="first_id")
         .join(sets.select("set_id", "codes"), "set_id")
         .join(sets.selectExpr("set_id AS partner", "codes AS other"), "partner")
         .withColumn("shared", F.expr("size(array_intersect(codes, other))"))
@@ -43,77 +53,126 @@ def similar_patients(conditions: DataFrame, bands: int = 64, depth: int = 6) ->
             "shared / (size(codes) + size(other) - shared) AS similarity",
         )
     )
-    twins = sets.where("set_id < last_id").selectExpr("set_id", "last_id", "1D")
+    nearest = (
+        verified.where(f"similarity >= {MIN_SIMILARITY}")
+        .groupBy("set_id")
+        .agg(F.expr("max(struct(similarity, partner)) AS best"))
+        .select("set_id", "best.*")
+        .join(sets.selectExpr("set_id AS partner", "first_id"), "partner")
+        .selectExpr("set_id", "first_id AS partner", "similarity")
+    )
+    twins = sets.where("first_id < last_id").selectExpr("set_id", "last_id", "1D")
     closest = (
-        verified.union(twins)
+        nearest.union(twins)
         .groupBy("set_id")
         .agg(F.expr("max(struct(similarity, partner)) AS best"))
-        .where(f"best.similarity >= {MIN_SIMILARITY}")
     )
     return patients.join(closest.join(sets, "set_id"), "codes").selectExpr(
         "patient_id",
-        "if(patient_id = set_id, best.partner, set_id) AS similar_id",
+        "if(patient_id = first_id, best.partner, first_id) AS similar_id",
         "best.similarity",
     )
 
 
-def candidate_pairs(sets: DataFrame, bands: int, depth: int) -> DataFrame:
-    """Distinct (`set_id`, `partner`) worth verifying, from sets that all differ."""
-    hashed = sets.selectExpr("set_id", "transform(codes, code -> xxhash64(code)) AS hashes")
-    pending = hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band", "0L AS bucket")
-    pairs, settled = [], []
+def candidate_pairs(sets: DataFrame, bands: int, depth: int, name: str = "set_id") -> DataFrame:
+    """Distinct (`set_id`, `partner`) worth verifying, from sets that all differ.
+
+    Among equally small sets, each band prefers another, by a hash of the column `name`.
+    """
+    hashed = sets.selectExpr(
+        "set_id", f"{name} AS name", "transform(codes, code -> xxhash64(code)) AS hashes"
+    )
+    spark, remaining = sets.sparkSession, sets.count() * bands
+    tasks = task_count(spark, remaining)
+    pending = hashed.repartition(tasks, "set_id").selectExpr(
+        "*", f"explode(sequence(1, {bands})) AS band", "0L AS bucket"
+    )
+    pairs = []
     for start in count(0, depth):
-        filed = _split(pending, range(start, start + depth))
-        pairs.append(filed.where("crowded OR alike").select("set_id", "partner"))
-        # The first bucket that needs no splitting, or else the last one.
-        reached = scratch_table(
-            filed.groupBy("set_id", "band")
-            .agg(F.expr("min(struct(crowded, if(crowded, -level, level), bucket, alike)) AS last"))
-            .select("set_id", "band", "last.crowded", "last.bucket", "last.alike")
+        levels = range(start, start + depth)
+        blocks = _in_blocks(pending, levels).repartition(task_count(spark, remaining), "block")
+        searched = scratch_table(_search_blocks(blocks))
+        pairs.append(searched.selectExpr("set_id", "explode(partners) AS partner"))
+        pairs.append(_smallest_across_blocks(searched))
+        crowd, remaining = loop_state(
+            searched.where("crowd IS NOT NULL").select("set_id", "crowd.*")
         )
-        settled.append(reached.where("NOT (crowded OR alike)"))
-        crowd, remaining = loop_state(reached.where("crowded").select("set_id", "band", "bucket"))
         if not remaining:
             break
         pending = crowd.join(hashed, "set_id")
-    pairs.append(_best_in_buckets(reduce(DataFrame.union, settled).join(hashed, "set_id")))
-    return reduce(DataFrame.union, pairs).where("set_id <> partner").distinct()
+    found = reduce(DataFrame.union, pairs).where("set_id <> partner")
+    return found.repartition(tasks, "set_id").distinct()
 
 
-def _split(pending: DataFrame, levels: range) -> DataFrame:
-    """The `bucket` of each set and band at further levels, with its smallest set as `partner`.
+def _with_buckets(pending: DataFrame, levels: range) -> DataFrame:
+    """Add the `bucket_<level>` of each set and band at further levels."""
+    minhash = "array_min(transform(hashes, code -> xxhash64(code, band, {0}))) AS min_{0}".format
+    minhashes = [f"min_{level}" for level in levels]
+    return pending.selectExpr("*", *map(minhash, levels)).selectExpr(
+        *pending.columns,
+        *(
+            f"xxhash64(bucket, {', '.join(minhashes[:length])}) AS bucket_{level}"
+            for length, level in enumerate(levels, 1)
+        ),
+    )
+
+
+def _in_blocks(pending: DataFrame, levels: range) -> DataFrame:
+    """Give each set and band a `block`: its first bucket that is small enough for one task.
 
-    A bucket is `alike` if no hash can tell its members apart, as when it has only one.
+    The `wide_levels` before it are those that would be crowded with only one in `BLOCK_FACTOR` of
+    their members. This decides where a set is searched, and never what is found for it.
     """
-    minhash = "array_min(transform(hashes, code -> xxhash64(code, band, {})))".format
-    minhashes = f"array({', '.join(map(minhash, levels))}) AS minhashes"
-    prefixes = "transform(minhashes, (value, i) -> xxhash64(bucket, slice(minhashes, 1, i + 1)))"
-    filed = scratch_table(
-        pending.selectExpr("*", "size(hashes) AS size", "xxhash64(sort_array(hashes)) AS digest")
-        .selectExpr("set_id", "band", "size", "digest", "bucket", minhashes)
+    buckets = ", ".join(f"bucket_{level}" for level in levels)
+    thinned = pending.where(f"pmod(xxhash64(set_id, band), {BLOCK_FACTOR}) = 0")
+    wide = broadcast_if_small(
+        _with_buckets(thinned, levels)
+        .selectExpr(_DIGEST, f"explode(array({buckets})) AS bucket")
+        .groupBy("bucket")
+        .agg(F.expr(f"min(digest) < max(digest) AND count(*) > {MAX_BUCKET} AS crowded"))
+        .where("crowded")
+        .select("bucket")
+    )
+    filed = _with_buckets(pending, levels)
+    for level in levels:
+        marks = wide.selectExpr(f"bucket AS bucket_{level}", f"1 AS wide_{level}")
+        filed = filed.join(marks, f"bucket_{level}", "left")
+    wide_levels = " + ".join(f"coalesce(wide_{level}, 0)" for level in levels)
+    return filed.selectExpr(
+        "set_id",
+        "hashes",
+        "band",
+        "hash(name, band) AS draw",
+        f"array({buckets}) AS buckets",
+        f"{wide_levels} AS wide_levels",
+    ).selectExpr("*", "coalesce(get(buckets, wide_levels), xxhash64(set_id, band)) AS block")
+
+
+def _search_blocks(blocks: DataFrame) -> DataFrame:
+    """The `partners` of each set and band in its block, and the `crowd` it is left in, if any."""
+    found = blocks.selectExpr(
+        *PASSED_ON, "array(set_id, NULL) AS partners", "true AS crowded", "0 AS least_size"
+    )
+    return (
+        blocks.sortWithinPartitions("block", "buckets")
+        .selectExpr("*", _DIGEST)
+        .mapInArrow(search_batches, found.schema.toNullable())
         .selectExpr(
-            "set_id", "band", "size", "digest", f"posexplode({prefixes}) AS (level, bucket)"
+            "set_id",
+            "array_distinct(partners) AS partners",
+            "if(crowded, struct(band, element_at(buckets, -1) AS bucket), NULL) AS crowd",
+            "slice(buckets, 1, wide_levels) AS wide_buckets",
+            "if(least_size IS NULL, NULL, struct(least_size, draw, set_id)) AS smallest_in_block",
         )
     )
-    buckets = filed.groupBy("bucket").agg(
-        F.expr("min(struct(size, hash(set_id, band), set_id)).set_id AS partner"),
-        F.expr("min(digest) = max(digest) AS alike"),
-        F.expr(f"min(digest) < max(digest) AND count(*) > {MAX_BUCKET} AS crowded"),
-    )
-    # Stored, so that adaptive execution can split a crowded bucket in the join.
-    return filed.join(scratch_table(buckets), "bucket")
 
 
-def _best_in_buckets(members: DataFrame) -> DataFrame:
-    """Pair each member of a small bucket with the most similar of the others."""
-    shared = "size(array_intersect(hashes, other.hashes))"
-    # This share orders partners as the similarity does, and needs only one intersection.
-    score = f"struct({shared} / (size(hashes) + size(other.hashes)), other.set_id AS partner)"
-    others = "filter(members, other -> other.set_id <> set_id)"
-    return (
-        members.groupBy("bucket")
-        .agg(F.expr("collect_list(struct(set_id, hashes)) AS members"))
-        .selectExpr("members", "inline(members)")
-        .selectExpr("set_id", f"array_max(transform({others}, other -> {score})) AS best")
-        .select("set_id", "best.partner")
+def _smallest_across_blocks(searched: DataFrame) -> DataFrame:
+    """Pair the members of each bucket that spans several blocks with its smallest set."""
+    members = searched.selectExpr("set_id", "smallest_in_block", "explode(wide_buckets) AS bucket")
+    smallest = (
+        members.where("smallest_in_block IS NOT NULL")
+        .groupBy("bucket")
+        .agg(F.expr("min(smallest_in_block).set_id AS partner"))
     )
+    return members.join(broadcast_if_small(smallest), "bucket").select("set_id", "partner")

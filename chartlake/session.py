@@ -1,5 +1,6 @@
 """Session settings, checkpoints and scratch space in the cluster's shared folder."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 500_000
+
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -125,6 +128,11 @@ def loop_state(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many partitions keep every core busy, and are small enough to be sorted in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str | StructType) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow lets Spark scan it without Python workers."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns

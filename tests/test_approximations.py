@@ -8,10 +8,11 @@ from itertools import combinations
 
 import pytest
 
+from chartlake.operators import similarity
 from chartlake.operators.communities import comorbidity_communities
 from chartlake.operators.similarity import candidate_pairs, similar_patients
-from chartlake.session import local_rows
-from tests.support import code_sets, frame_of_code_sets, rows_of
+from chartlake.session import local_rows, scratch_table
+from tests.support import code_sets, frame_of_code_sets, rows_of, settings
 
 
 def values_near(ranked, position, slack):
@@ -126,6 +127,34 @@ def test_candidate_pairs_grow_in_proportion_to_the_sets(spark):
     assert many < 5.5 * few
 
 
+def crowded_sets(spark, count):
+    rng = random.Random(1)
+    sets = {tuple(sorted(rng.sample(range(14), rng.randint(2, 7)))) for _ in range(count)}
+    return local_rows(spark, enumerate(sorted(sets)), "set_id long, codes array<int>")
+
+
+def test_the_search_stores_about_one_row_per_set_and_band(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(scratch_table(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "scratch_table", recording)
+    sets, bands = crowded_sets(spark, 300), 4
+    assert candidate_pairs(sets, bands, 6).count() > sets.count()
+    assert sum(rows.count() for rows in stored) < 1.5 * bands * sets.count()
+
+
+def test_blocks_and_batches_do_not_change_the_candidates(spark, monkeypatch):
+    sets = crowded_sets(spark, 800)
+    monkeypatch.setattr(similarity, "BLOCK_FACTOR", 10**6)
+    in_large_blocks = sorted(candidate_pairs(sets, 2, 3).collect())
+    monkeypatch.setattr(similarity, "BLOCK_FACTOR", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert in_large_blocks and sorted(candidate_pairs(sets, 2, 3).collect()) == in_large_blocks
+
+
 def group_graph(edges, group):
     strengths, between = Counter(), Counter()
     for (a, b), weight in edges.items():
