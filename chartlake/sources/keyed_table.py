@@ -35,7 +35,7 @@ class KeyedTable:
         spark = warehouse.spark
         stored = schemas.schema(schema.toNullable(), is_deleted=schemas.FLAG, merge=schemas.LONG)
         count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
-        buckets = Buckets(keys[0], count, sort_by=keys)
+        buckets = Buckets(keys[0], count, sort_by=keys, even=True)
         self._changes = Table(spark, f"{warehouse.root}/{name}", stored, buckets)
         self._columns = schema.names
         self._keys = list(keys)

@@ -42,12 +42,14 @@ class Buckets(NamedTuple):
     """Every write is split into at most `count` folders, by a hash of `column`.
 
     Files are sorted by `sort_by`, so that filters on it skip most pages. A table keeps the count
-    that it was created with.
+    that it was created with. Buckets are `even` if a large write spreads over all of them, so that
+    one task can write a whole bucket.
     """
 
     column: str
     count: int
     sort_by: Sequence[str] = ()
+    even: bool = False
 
 
 @dataclass(frozen=True)
@@ -193,7 +195,7 @@ class Table:
         rows, write, written = rows.to(self._stored), f"write=w{uuid.uuid4().hex}", Observation()
         if self._buckets:
             rows = rows.withColumn("bucket", self._bucket())
-            rows = rows.hint("rebalance", "bucket") if shuffle else rows
+            rows = self._gather_buckets(rows) if shuffle else rows
         rows = rows.observe(written, F.expr("count(*) AS row_count"))
         if self._buckets:
             rows = rows.sortWithinPartitions("bucket", *self._buckets.sort_by)
@@ -203,6 +205,16 @@ class Table:
         _log.info("Wrote %d rows for %s", count, self._folder.path)
         return (self._folders_of(write) if count else []), count
 
+    def _gather_buckets(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a bucket together, or else every task writes a file for every bucket.
+
+        Spark ignores the hint without adaptive execution, as in the batches of a stateful stream.
+        """
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        if self._buckets.even and not adaptive:
+            return rows.repartitionById(self._bucket_count(self.version()), F.expr("int(bucket)"))
+        return rows.hint("rebalance", "bucket")
+
     def _folders_of(self, write: str) -> list[str]:
         buckets = self._folder.names_in(f"data/{write}", starting_with="bucket=")
         return [f"{write}/{bucket}" for bucket in buckets] or [write]

@@ -199,3 +199,8 @@ def test_a_batch_about_one_patient_reads_one_bucket(arrive, monkeypatch, job_nam
     result = arrive(job_name, **dict.fromkeys(tables, rows[:1]))
     *by_the_batch, by_the_result = buckets_read
     assert set(by_the_batch) == {1} and by_the_result == 8 and result.count() == 100
+
+
+def test_a_batch_of_conditions_writes_one_file_per_bucket(arrive):
+    current = arrive("current_conditions", conditions=[{"code": "c"}] * 400)
+    assert (current.count(), len(current.inputFiles())) == (400, 8)
