@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.joins import broadcast_if_small, join_groups
 from chartlake.operators.running import Running, with_running
+from chartlake.session import ROWS_PER_TASK, task_count
+
+VERSION_COUNTS = schemas.schema(row_count=schemas.LONG, version_count=schemas.LONG)
+ID_SLOTS = 4096
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,6 +63,34 @@ def count_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_with_counts(rows: DataFrame) -> DataFrame:
+    """The `latest_rows` with the columns of `count_versions`, from one shuffle of the rows.
+
+    Rows are first counted in `ID_SLOTS` slots, by a hash of the id. A slot that stands out holds a
+    hot id, and goes through aggregates that shrink it before any shuffle.
+    """
+    key = rows.columns[0]
+    slot = F.pmod(F.xxhash64(key), ID_SLOTS)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    hot_slots = [n for n, size in sizes.items() if size > ROWS_PER_TASK + 2 * total / ID_SLOTS]
+    same_id = Window.partitionBy(key)
+    usual = latest_rows(
+        rows.where(~slot.isin(hot_slots))
+        .repartition(task_count(rows.sparkSession, total), key)
+        .withColumn("version", F.dense_rank().over(same_id.orderBy(*_content_columns(rows))))
+        .select(
+            *rows.columns,
+            F.count("*").over(same_id).alias("row_count"),
+            F.max("version").over(same_id).cast("long").alias("version_count"),
+        )
+    )
+    if not hot_slots:
+        return usual
+    hot = rows.where(slot.isin(hot_slots))
+    return usual.unionByName(join_groups(latest_rows(hot), count_versions(hot), [key]))
+
+
 def patient_history(patients: DataFrame) -> DataFrame:
     """A versioned patient dimension: one row per stretch of loads that said the same thing."""
     attributes = _content_columns(patients)

@@ -8,7 +8,7 @@ from chartlake import schemas
 from chartlake.operators import runs
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.record_sets import RecordSet, per_table, table_counts
-from chartlake.operators.versions import count_versions, latest_rows
+from chartlake.operators.versions import VERSION_COUNTS, latest_with_counts
 from chartlake.session import in_parallel, local_rows
 from chartlake.sources.warehouse import Warehouse
 
@@ -46,14 +46,15 @@ def roll_back(warehouse: Warehouse, run_ids: Collection[str] | DataFrame) -> Dat
 def compact(warehouse: Warehouse, tables: RecordSet | None = None) -> DataFrame:
     """Rewrite the clinical tables with only the latest row of each id, and report on each id.
 
-    The rows come from the warehouse itself unless other `tables` are given.
+    The rows come from the warehouse itself unless other `tables` are given. The counts of an id are
+    stored beside its kept row, so the report is a plain scan of the rewritten tables.
     """
     tables = tables or {name: warehouse.table(name).read() for name in schemas.CLINICAL}
 
     def rewrite(name: str) -> DataFrame:
-        key, table = schemas.id_column(name), warehouse.table(name)
-        table.replace(latest_rows(tables[name]))
-        kept = table.read().join(count_versions(tables[name]), key)
+        key, table = schemas.id_column(name), warehouse.table(name).with_optional(VERSION_COUNTS)
+        table.replace(latest_with_counts(tables[name]), shuffle=False)
+        kept = table.read().where(f"{key} IS NOT NULL")
         return kept.selectExpr(
             f"{key} AS resource_id",
             "patient_id",

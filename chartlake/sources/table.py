@@ -85,6 +85,11 @@ class Table:
         self._stored = StructType([*schema, *(optional or [])])
         self._folder = Folder(spark, path)
 
+    def with_optional(self, columns: StructType) -> "Table":
+        """The same table with further optional columns, which its other readers do not see."""
+        optional = StructType([*self._stored.fields[len(self.schema) :], *columns])
+        return Table(self.spark, self._folder.path, self.schema, self._buckets, optional)
+
     def version(self) -> Version:
         """The newest version. Its number is 0 for a table that does not exist."""
 
@@ -128,10 +133,10 @@ class Table:
         self._publish(added=folders, batch=batch)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Put `rows` in place of the table. They may be computed from it."""
         outdated = self.version().folders
-        folders, count = self._write(rows, shuffle=True)
+        folders, count = self._write(rows, shuffle)
         self._publish(added=folders, removed=outdated)
         return count
 

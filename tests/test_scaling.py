@@ -7,12 +7,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.operators import graphs
+from chartlake.operators import graphs, versions
 from chartlake.operators.cooccurrence import tile_cells
 from chartlake.operators.flatten import resolve_subjects
 from chartlake.operators.joins import broadcast_if_small, join_groups
 from chartlake.operators.running import Running, with_rank, with_running
 from chartlake.operators.versions import latest_observations, latest_rows
+from chartlake.plans.maintenance import compact
 from chartlake.queries.catalog import QUERIES
 from chartlake.session import local_rows
 from chartlake.sources.dataset import Dataset
@@ -147,6 +148,32 @@ def test_a_reload_may_change_the_category(spark):
     assert expected and sorted(latest_observations(observations, "b").collect()) == sorted(expected)
 
 
+def test_a_compaction_is_reported_without_a_shuffle(spark, warehouse, plan_of):
+    loads = [{"patient_id": "a", "city": city} for city in ("X", "Y", "Y", None, None)]
+    report = compact(warehouse, {"patients": frame(spark, "patients", loads)})
+    assert report.select("rows_dropped", "version_count").collect() == [(4, 3)]
+    assert "Exchange" not in plan_of(report)
+    assert "version_count" not in warehouse["patients"].columns
+
+
+def test_versions_are_counted_in_one_shuffle_unless_an_id_is_hot(spark, plan_of, monkeypatch):
+    rng = random.Random(1)
+    rows = [
+        {"observation_id": "hot" if n % 2 else str(n % 120), "code": rng.choice(["a", "", None])}
+        | {"value_quantity": rng.choice([0.0, -0.0, 1.0, None]), "run_id": rng.choice("xy")}
+        | {"loaded_at": utc(2024, rng.randint(1, 2), 1)}
+        for n in range(600)
+    ]
+    observations = frame(spark, "observations", rows)
+    counts = versions.count_versions(observations)
+    expected = sorted(latest_rows(observations).join(counts, "observation_id").collect())
+    together = versions.latest_with_counts(observations)
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 100)
+    hot_apart = versions.latest_with_counts(observations)
+    assert plan_of(together).count("Exchange") == 1 < plan_of(hot_apart).count("Exchange")
+    assert sorted(together.collect()) == sorted(hot_apart.collect()) == expected
+
+
 def test_risk_tiers_are_planned_without_a_job(spark, open_snapshot):
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     jobs_before = scheduler.numTotalJobs()
