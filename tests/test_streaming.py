@@ -204,3 +204,13 @@ def test_a_batch_about_one_patient_reads_one_bucket(arrive, monkeypatch, job_nam
 def test_a_batch_of_conditions_writes_one_file_per_bucket(arrive):
     current = arrive("current_conditions", conditions=[{"code": "c"}] * 400)
     assert (current.count(), len(current.inputFiles())) == (400, 8)
+
+
+def test_every_batch_of_vitals_writes_one_file_per_bucket(arrive):
+    keys = [{"patient_id": str(n), "code": code} for n in range(100) for code in "abcd"]
+    for batches, year in enumerate((2024, 2023), 1):
+        reading = {"category": "vital-signs", "effective_date": utc(year, 1, 1)}
+        readings = [key | reading | {"value_quantity": float(year)} for key in keys]
+        latest = arrive("latest_vitals", observations=readings)
+        assert column(latest, "value_quantity") == [2024.0] * 400
+        assert len(latest.inputFiles()) == 8 * batches
