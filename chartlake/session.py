@@ -4,8 +4,9 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -33,7 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for progress reports would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On one machine, tasks and file listings are cheap and idle cores are the waste.
@@ -72,6 +74,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a while. A stream that starts meanwhile keeps the changed value."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from chartlake.session import overridden
 from chartlake.sources.keyed_table import KeyedTable
 from chartlake.sources.table import Batch
 from chartlake.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 64 * 1024**3
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,15 @@ class StreamJob:
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
     def follow(self, interval: str) -> None:
-        """Start from the saved progress and keep looking for arrivals, e.g. every `1 minute`."""
-        self.writer.trigger(processingTime=interval).start().awaitTermination()
+        """Start from the saved progress and keep looking for arrivals, e.g. every `1 minute`.
+
+        Only here is state saved as a log of changes, which Spark folds into snapshots in the
+        background. `catch_up` stops before that, so each restart would redo the whole log.
+        """
+        spark = SparkSession.active()
+        with overridden(spark, CHANGELOG_SETTING, spark.conf.get(CHANGELOG_SETTING, "true")):
+            query = self.writer.trigger(processingTime=interval).start()
+        query.awaitTermination()
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

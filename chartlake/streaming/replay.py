@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartlake.session import in_parallel
+from chartlake.session import in_parallel, overridden, task_count
 from chartlake.sources.storage import Folder
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming.jobs import StreamJob, read_inbox
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def replay(
     build_job: Callable[..., StreamJob], warehouse: Warehouse, waves: int = 3, **tables: DataFrame
@@ -18,24 +20,33 @@ def replay(
 
     `build_job` gets the warehouse and a stream per table, under the same names. The job is stopped
     after each wave and restarted from its saved progress for the next.
+
+    Every batch opens and saves a state store and writes a file per partition, however few rows it
+    has, and Spark never merges these partitions. So a new job gets only as many of the session's
+    shuffle partitions as the cores and the rows of `tables` call for.
     """
     spark = warehouse.spark
     with Folder.temporary(spark, "replay") as folder:
 
-        def split_into_waves(name: str) -> None:
+        def split_into_waves(name: str) -> int:
+            written = Observation()
             dealt = tables[name].withColumn("wave", F.floor(F.rand(seed=0) * waves))
+            dealt = dealt.observe(written, F.count("*").alias("rows"))
             dealt.write.partitionBy("wave").parquet(f"{folder.path}/waiting/{name}")
             folder.make(f"inbox/{name}")
+            return written.get["rows"]
 
-        in_parallel(spark, split_into_waves, tables)
+        row_count = sum(in_parallel(spark, split_into_waves, tables).values())
         streams = {
             name: read_inbox(spark, f"{folder.path}/inbox/{name}", rows.schema)
             for name, rows in tables.items()
         }
-        job = build_job(warehouse, **streams)
-        for wave in range(waves):
-            for name in tables:
-                if folder.exists(f"waiting/{name}/wave={wave}"):
-                    folder.move(f"waiting/{name}/wave={wave}", f"inbox/{name}/{wave}")
-            job.catch_up()
+        partitions = min(task_count(spark, row_count), int(spark.conf.get(PARTITIONS_SETTING)))
+        with overridden(spark, PARTITIONS_SETTING, partitions):
+            job = build_job(warehouse, **streams)
+            for wave in range(waves):
+                for name in tables:
+                    if folder.exists(f"waiting/{name}/wave={wave}"):
+                        folder.move(f"waiting/{name}/wave={wave}", f"inbox/{name}/{wave}")
+                job.catch_up()
     return job.result()

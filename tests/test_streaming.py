@@ -7,15 +7,19 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from chartlake import schemas
+from chartlake import schemas, session
 from chartlake.plans import load, maintenance
 from chartlake.queries import AS_OF
 from chartlake.sources.table import Table, bucket_of
 from chartlake.streaming.catalog import build_job
+from chartlake.streaming.jobs import StreamJob
+from chartlake.streaming.measurements import latest_vitals
+from chartlake.streaming.replay import replay
 from tests import by_hand
 from tests.awkward import CONDITION, OBSERVATION, PATIENT, bundle
-from tests.support import arrow_table, assert_same_rows, column, frame, rows_of, utc
+from tests.support import arrow_table, assert_same_rows, column, frame, rows_of, settings, utc
 
 
 @pytest.fixture
@@ -214,3 +218,43 @@ def test_every_batch_of_vitals_writes_one_file_per_bucket(arrive):
         latest = arrive("latest_vitals", observations=readings)
         assert column(latest, "value_quantity") == [2024.0] * 400
         assert len(latest.inputFiles()) == 8 * batches
+
+
+def vitals_of(patients, year):
+    reading = {"code": "a", "category": "vital-signs", "effective_date": utc(year, 1, 1)}
+    return [reading | {"patient_id": str(p), "value_quantity": float(year)} for p in patients]
+
+
+@pytest.mark.parametrize(("rows_per_task", "stores_per_core"), [(1000, 1), (10, 2), (1, 3)])
+def test_a_replay_opens_state_stores_by_its_rows(
+    spark, warehouse, tmp_path, monkeypatch, rows_per_task, stores_per_core
+):
+    cores, partitions = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    patients = range(10 * cores)
+    readings = frame(spark, "observations", vitals_of(patients, 2024) + vitals_of(patients, 2023))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+    with settings(spark, {partitions: str(3 * cores)}):
+        latest = replay(latest_vitals, warehouse, observations=readings)
+        assert spark.conf.get(partitions) == str(3 * cores)
+    stores = list(tmp_path.glob("warehouse/progress/latest_vitals/state/0/[0-9]*"))
+    assert len(stores) == stores_per_core * cores
+    assert column(latest, "value_quantity") == [2024.0] * len(patients)
+
+
+def test_only_a_job_that_keeps_running_leaves_changes_to_redo(arrive, tmp_path):
+    def saved(kind):
+        store = tmp_path / "warehouse/progress/latest_vitals/state/0/0"
+        return sorted(int(file.stem) for file in store.glob(f"*.{kind}"))
+
+    def stop_when_idle(query):
+        query.processAllAvailable()
+        query.stop()
+
+    arrive("latest_vitals", observations=vitals_of("ab", 2023))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "catch_up", lambda job: job.follow("1 second"))
+        patch.setattr(StreamingQuery, "awaitTermination", stop_when_idle)
+        arrive("latest_vitals", observations=vitals_of("b", 2024))
+    latest = arrive("latest_vitals", observations=vitals_of("abc", 2022)).orderBy("patient_id")
+    assert column(latest, "value_quantity") == [2023.0, 2024.0, 2022.0]
+    assert (saved("zip"), saved("changelog")) == ([1, 3], [2])
